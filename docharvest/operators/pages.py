@@ -55,9 +55,8 @@ LISTING_SCHEMA = StructType(
         StructField("tables", ArrayType(TABLE_TYPE)),
     ]
 )
-LINK_SCHEMA = StructType(
+LINK_TYPE = StructType(
     [
-        StructField("page_id", LongType()),
         StructField("order", IntegerType()),
         StructField("pos", IntegerType()),
         StructField("tag", StringType()),
@@ -66,6 +65,7 @@ LINK_SCHEMA = StructType(
         StructField("css_class", StringType()),
     ]
 )
+PAGE_LINKS_FIELDS = [StructField("links", ArrayType(LINK_TYPE))]
 
 
 def page_title(html: Column | str = "html") -> Column:
@@ -144,20 +144,25 @@ def explode_listings(pages: DataFrame, carry=("url",), spread: bool = True) -> D
     return narrow.mapInArrow(python_tasks.listing_batches(arrow_schema(out_schema)), out_schema)
 
 
-def extract_links(pages: DataFrame, extra_class: str | None = None, spread: bool = True) -> DataFrame:
-    """One row per anchor (and per element of class ``extra_class``) of each
-    page, outside comments and scripts.
+def extract_links(
+    pages: DataFrame, extra_class: str | None = None, carry=(), spread: bool = True
+) -> DataFrame:
+    """One row per page: ``page_id``, the ``carry`` columns and ``links``.
 
-    ``pos`` numbers anchors from 0 in document order (NULL for non-anchor
-    elements); ``order`` numbers all returned elements.  ``href`` has its
+    ``links`` holds every anchor, plus every element whose class attribute
+    holds the token ``extra_class``, outside comments and scripts, in
+    document order.  ``pos`` numbers anchors from 0 (NULL for other
+    elements); ``order`` numbers all listed elements.  ``href`` has its
     entities decoded; ``text`` is the descendant text, white space collapsed.
     """
-    narrow = pages.select("page_id", normalize_newlines("html").alias("html"))
+    keep = ["page_id", *carry]
+    narrow = pages.select(*keep, normalize_newlines("html").alias("html"))
     if spread:
         narrow = _spread(narrow)
     _limit_arrow_batches(pages)
-    fn = python_tasks.link_batches(arrow_schema(LINK_SCHEMA), extra_class)
-    return narrow.mapInArrow(fn, LINK_SCHEMA)
+    out_schema = StructType([narrow.schema[c] for c in keep] + PAGE_LINKS_FIELDS)
+    fn = python_tasks.link_batches(arrow_schema(out_schema), extra_class)
+    return narrow.mapInArrow(fn, out_schema)
 
 
 def arrow_schema(spark_schema: StructType) -> pa.Schema:

@@ -54,26 +54,18 @@ def listing_batches(schema: pa.Schema):
 
 
 def link_batches(schema: pa.Schema, extra_class):
-    """A ``mapInArrow`` function emitting the link rows of each page."""
+    """A ``mapInArrow`` function: one output row per page with its links."""
 
     def run(batches):
         names = schema.names
-        out = {n: [] for n in names}
         for batch in batches:
-            page_ids = batch.column("page_id").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            for page_id, html in zip(page_ids, htmls):
-                if html is None:
-                    continue
-                for link in scan_links(html, extra_class):
-                    out["page_id"].append(page_id)
-                    for n in names[1:]:
-                        out[n].append(link[n])
-                if len(out["page_id"]) >= OUTPUT_BATCH_ROWS:
-                    yield pa.RecordBatch.from_pydict(out, schema=schema)
-                    out = {n: [] for n in names}
-        if out["page_id"]:
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            carried = [n for n in batch.schema.names if n != "html"]
+            out = {n: batch.column(n).to_pylist() for n in carried}
+            out["links"] = [
+                None if html is None else scan_links(html, extra_class)
+                for html in batch.column("html").to_pylist()
+            ]
+            yield pa.RecordBatch.from_pydict({n: out[n] for n in names}, schema=schema)
 
     return run
 
