@@ -21,11 +21,12 @@ def numeric(name: str) -> Column:
 
 
 def daily_prices(history: DataFrame) -> DataFrame:
-    """``ml_num, snapshot_date, price, days_on_mkt, original_lp``: per listing
-    and day, the smallest numeric last_price, the largest numeric days on
-    market and the largest numeric original list price."""
+    """``ml_num, snapshot_date, price, top_price, days_on_mkt, original_lp``:
+    per listing and day, the smallest (and largest) numeric last_price, the
+    largest numeric days on market and the largest numeric original price."""
     return history.groupBy("ml_num", "snapshot_date").agg(
         F.min(numeric("last_price")).alias("price"),
+        F.max(numeric("last_price")).alias("top_price"),
         F.max(numeric("days_on_mkt")).alias("days_on_mkt"),
         F.max(numeric("original_lp")).alias("original_lp"),
     )

@@ -208,7 +208,7 @@ def listing_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min_by("price", priced).alias("first_price"),
         F.max_by("price", priced).alias("latest_price"),
         F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+        F.max("top_price").alias("max_price"),
     )
 
 
