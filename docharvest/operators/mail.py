@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from docharvest.operators import python_tasks
+from docharvest.operators.partitioning import spread
 from docharvest.operators.ranking import number_within_groups
 
 DEFAULT_SENDER = "<renve.dorri@brightkey-homes.example>"
@@ -54,7 +55,7 @@ def decode_messages(messages: DataFrame, keep=None, with_body: bool = True) -> D
     """
     if keep is None:
         keep = [c for c in messages.columns if c != "raw"]
-    narrow = messages.select(*keep, "raw")
+    narrow = spread(messages.select(*keep, "raw"))
     schema = StructType([narrow.schema[c] for c in keep] + DECODED_FIELDS)
     decoded = narrow.mapInArrow(python_tasks.mime_batches, schema)
     if not with_body:

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 
 from docharvest.functions.html import html_title, listing_span_ids, normalize_newlines
 from docharvest.operators import python_tasks
+from docharvest.operators.partitioning import spread as _spread
 
 REPORT_TITLE = "Customer Report"
 LANDING_TITLE = "Dashboard | Agent Hub"
@@ -102,23 +103,6 @@ def count_listings(pages: DataFrame) -> DataFrame:
     )
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the Python step enough tasks when the input has few partitions.
-
-    Large archives arrive in many file splits and are left alone; a small
-    input that lands in one split is spread round-robin over the default
-    parallelism so that several Python workers share the parsing.
-    """
-    try:
-        spark = df.sparkSession
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            return df.repartition(parallelism)
-    except Exception:
-        pass
-    return df
-
-
 def _limit_arrow_batches(df: DataFrame) -> None:
     conf = df.sparkSession.conf
     current = int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
