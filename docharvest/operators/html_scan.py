@@ -3,8 +3,10 @@
 These functions take one page's markup and return plain Python structures.
 They are the only place where markup is tokenised; everything that decides
 field values happens afterwards in Spark expressions.  The tokenizer is the
-standard library's ``html.parser``; on top of it we keep an element stack
-that applies the few HTML5 tree-building rules the report layout depends on:
+compiled regular expression below (one C-level match per tag or text run;
+attributes are parsed only for the tags the scanner reads).  On top of it
+we keep an element stack that applies the few HTML5 tree-building rules the
+report layout depends on:
 
 * void elements (``img``, ``br``, ...) never stay open;
 * a ``td``/``th`` start tag closes an open cell of the same table, a ``tr``
@@ -21,7 +23,7 @@ Callers normalise CR/LF line ends before scanning (see
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -29,7 +31,86 @@ VOID_TAGS = frozenset(
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 LISTING_ID = re.compile(r"L(\d+)")
 
+_ATTR = re.compile(
+    r"""([^\t\n\f\r />=][^\t\n\f\r />=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?""",
+    re.S,
+)
+_SELF_CLOSING = re.compile(r"(?:^|[\t\n\f\r \"'])/$")
+
+
+def parse_attrs(text: str) -> dict:
+    """Attribute text of a start tag to a dict (names lower-cased, values
+    with character references decoded; the last of repeated names wins)."""
+    out = {}
+    if not text:
+        return out
+    for m in _ATTR.finditer(text):
+        value = m.group(2)
+        if value is None:
+            out[m.group(1).lower()] = None
+            continue
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        out[m.group(1).lower()] = unescape(value) if "&" in value else value
+    return out
+
+
+# Script and style bodies are not markup: blank them before tokenising.
+_RAW_BLOCK = re.compile(
+    r"<(script|style)(?=[\t\n\f\r />])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>.*?"
+    r"(?:</\1(?=[\t\n\f\r />])[^>]*>|\Z)",
+    re.S | re.I,
+)
+# findall() form of the token grammar: (comment mark, comment, end slash,
+# tag, attribute text, text run); a declaration leaves all groups empty.
+_TOKENS = re.compile(
+    r"(<!--)(.*?)(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[!?][^>]*>"
+    r"|([^<]+|<)",
+    re.S,
+)
+
+
+def _blank_raw(m) -> str:
+    return f"<{m.group(1)}{m.group(2)}></{m.group(1)}>"
+
+
+def tokens(html: str):
+    """Yield ``("start", tag, attr_text, self_closing)``, ``("end", tag)``,
+    ``("text", data)`` and ``("comment", data)`` in document order.
+
+    Character references in text are decoded; adjacent text runs are merged;
+    ``script`` and ``style`` elements come back empty (their bodies are not
+    markup and carry no text).
+    """
+    pending = []
+    for mark, comment, slash, tag, attr_text, text in _TOKENS.findall(_RAW_BLOCK.sub(_blank_raw, html)):
+        if text:
+            pending.append(text)
+            continue
+        if pending:
+            run = "".join(pending)
+            pending = []
+            yield ("text", unescape(run) if "&" in run else run)
+        if tag:
+            tag = tag.lower()
+            if slash:
+                yield ("end", tag)
+            else:
+                yield ("start", tag, attr_text, _SELF_CLOSING.search(attr_text) is not None)
+        elif mark:
+            yield ("comment", comment)
+    if pending:
+        run = "".join(pending)
+        yield ("text", unescape(run) if "&" in run else run)
+
+
 _UNSET = object()
+_NO_ATTRS: dict = {}
+# Tags whose attributes the listing scan reads, and a substring that any
+# interesting attribute text of that tag must contain.
+_ATTR_TAGS = {"span": "id", "div": "id", "td": "55%", "img": "src"}
 
 
 class _Table:
@@ -65,7 +146,7 @@ class _Anchor:
         self.text = []
 
 
-class PageScanner(HTMLParser):
+class PageScanner:
     """Walks one page and collects listings and/or link elements.
 
     ``want_listings`` collects one record per ``span`` whose id is ``L<digits>``
@@ -75,7 +156,6 @@ class PageScanner(HTMLParser):
     """
 
     def __init__(self, want_listings=True, want_links=False, extra_class=None):
-        super().__init__(convert_charrefs=True)
         self.want_listings = want_listings
         self.want_links = want_links
         self.extra_class = extra_class
@@ -128,6 +208,7 @@ class PageScanner(HTMLParser):
 
     # -- parser callbacks ----------------------------------------------
     def handle_starttag(self, tag, attrs):
+        """``attrs`` is a dict, or the raw attribute text (parsed on demand)."""
         self._resolve_pending_as_element()
         if tag in ("td", "th"):
             i = self._find_open(("td", "th"))
@@ -142,9 +223,13 @@ class PageScanner(HTMLParser):
             if i >= 0:
                 self._pop_to(i)
 
-        attr = None
-        if self.want_links or tag in ("span", "div", "td", "img", "table"):
-            attr = dict(attrs)
+        attr = _NO_ATTRS
+        if attrs:
+            if isinstance(attrs, dict):
+                attr = attrs
+            elif self.want_links or (tag in _ATTR_TAGS and _ATTR_TAGS[tag] in attrs):
+                # cheap substring check first: most cells carry no width
+                attr = parse_attrs(attrs)
 
         if self.want_links:
             css = attr.get("class")
@@ -224,8 +309,7 @@ class PageScanner(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self._stack and self._stack[-1][0] == tag:
-            self._pop_to(len(self._stack) - 1)
+        self.handle_startendtag_close(tag)
 
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
@@ -253,16 +337,46 @@ class PageScanner(HTMLParser):
     def handle_comment(self, data):
         self._resolve_pending_as_element()
 
+    def feed(self, html: str) -> None:
+        """Tokenise ``html`` (see ``tokens``) and dispatch each token."""
+        start, end, data, comment = (
+            self.handle_starttag, self.handle_endtag, self.handle_data, self.handle_comment
+        )
+        closes = _SELF_CLOSING.search
+        pending = []
+        for mark, note, slash, tag, attr_text, text in _TOKENS.findall(_RAW_BLOCK.sub(_blank_raw, html)):
+            if text:
+                pending.append(text)
+                continue
+            if pending:
+                run = "".join(pending) if len(pending) > 1 else pending[0]
+                pending = []
+                data(unescape(run) if "&" in run else run)
+            if tag:
+                tag = tag.lower()
+                if slash:
+                    end(tag)
+                else:
+                    start(tag, attr_text)
+                    if attr_text and closes(attr_text) is not None:
+                        self.handle_startendtag_close(tag)
+            elif mark:
+                comment(note)
+        if pending:
+            run = "".join(pending)
+            data(unescape(run) if "&" in run else run)
+
+    def handle_startendtag_close(self, tag):
+        """A ``<tag/>`` start tag: the element closes at once."""
+        if tag not in VOID_TAGS and self._stack and self._stack[-1][0] == tag:
+            self._pop_to(len(self._stack) - 1)
+
     def close(self):
-        super().close()
         self._pop_to(0)
 
 
-def scan_listings(html: str):
-    """Return one dict per listing span of a report page, in document order."""
-    scanner = PageScanner(want_listings=True)
-    scanner.feed(html)
-    scanner.close()
+def listings_of(scanner: PageScanner):
+    """The listings a fed scanner collected, as plain dicts."""
     out = []
     for listing in scanner.listings:
         tables = []
@@ -287,17 +401,8 @@ def scan_listings(html: str):
     return out
 
 
-def scan_links(html: str, extra_class: str | None = None):
-    """Return the page's anchors, and elements carrying ``extra_class``.
-
-    Each item has ``pos`` (0-based among anchors, None for other elements),
-    ``order`` (document order over all returned elements), ``tag``, ``href``,
-    ``text`` (descendant text, white space collapsed and trimmed) and
-    ``css_class``.
-    """
-    scanner = PageScanner(want_listings=False, want_links=True, extra_class=extra_class)
-    scanner.feed(html)
-    scanner.close()
+def links_of(scanner: PageScanner):
+    """The link elements a fed scanner collected, as plain dicts."""
     return [
         {
             "order": i,
@@ -309,3 +414,25 @@ def scan_links(html: str, extra_class: str | None = None):
         }
         for i, a in enumerate(scanner.links)
     ]
+
+
+def scan_listings(html: str):
+    """Return one dict per listing span of a report page, in document order."""
+    scanner = PageScanner(want_listings=True)
+    scanner.feed(html)
+    scanner.close()
+    return listings_of(scanner)
+
+
+def scan_links(html: str, extra_class: str | None = None):
+    """Return the page's anchors, and elements carrying ``extra_class``.
+
+    Each item has ``pos`` (0-based among anchors, None for other elements),
+    ``order`` (document order over all returned elements), ``tag``, ``href``,
+    ``text`` (descendant text, white space collapsed and trimmed) and
+    ``css_class``.
+    """
+    scanner = PageScanner(want_listings=False, want_links=True, extra_class=extra_class)
+    scanner.feed(html)
+    scanner.close()
+    return links_of(scanner)

@@ -69,3 +69,75 @@ def test_links_in_document_order_with_icon_elements():
         (None, "span", None, "", "big icon-print-report"),
         (1, "a", None, "No href", "c"),
     ]
+
+
+# -- the regex tokenizer against the standard library's parser ---------------
+import glob
+import os
+from html.parser import HTMLParser
+
+import duckdb
+import pytest
+
+from docharvest.operators.html_scan import PageScanner, links_of, listings_of
+
+
+class _StdlibFeed(HTMLParser):
+    """Feeds a PageScanner from html.parser, as a reference tokenizer."""
+
+    def __init__(self, scanner):
+        super().__init__(convert_charrefs=True)
+        self.scanner = scanner
+
+    def handle_starttag(self, tag, attrs):
+        self.scanner.handle_starttag(tag, dict(attrs))
+
+    def handle_startendtag(self, tag, attrs):
+        self.scanner.handle_startendtag(tag, dict(attrs))
+
+    def handle_endtag(self, tag):
+        self.scanner.handle_endtag(tag)
+
+    def handle_data(self, data):
+        self.scanner.handle_data(data)
+
+    def handle_comment(self, data):
+        self.scanner.handle_comment(data)
+
+
+def _reference(html, **kw):
+    scanner = PageScanner(**kw)
+    feed = _StdlibFeed(scanner)
+    feed.feed(html)
+    feed.close()
+    scanner.close()
+    return scanner
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tokenizer_matches_stdlib_parser_on_archive_pages(data_root, folder):
+    path = os.path.join(data_root, folder, "portal_pages.parquet")
+    pages = duckdb.execute(f"SELECT html FROM '{path}' WHERE html IS NOT NULL").fetchall()
+    assert pages
+    for (html,) in pages:
+        html = html.replace("\r\n", "\n")
+        assert scan_listings(html) == listings_of(_reference(html, want_listings=True))
+        assert scan_links(html, "icon-print-report") == links_of(
+            _reference(html, want_listings=False, want_links=True, extra_class="icon-print-report")
+        )
+
+
+def test_tokenizer_edge_cases_match_stdlib():
+    html = (
+        '<a href=/foo/>x</a><br/><img src="a.jpg"/><p>1 < 2 &amp; 3 &lt; 4</p>'
+        "<script>if (a<b) { x = '</td>'; }</script><STYLE>td{}</STYLE>"
+        '<span id="L5" class=\'k\'><table><tr><td>&nbsp;</td></tr></table></span>'
+        "<!-- open comment"
+    )
+    for kw in ({"want_listings": True}, {"want_listings": False, "want_links": True, "extra_class": "k"}):
+        got = PageScanner(**kw)
+        got.feed(html)
+        got.close()
+        ref = _reference(html, **kw)
+        assert listings_of(got) == listings_of(ref)
+        assert links_of(got) == links_of(ref)
