@@ -42,18 +42,31 @@ def decode_basic_entities(c) -> Column:
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 
+def _title_source(c) -> Column:
+    """The part of a page that can hold its first title, comments removed.
+
+    Normally the prefix up to the first ``</title>``; the whole page only
+    when a comment opens before that point (it might hide a title tag).
+    """
+    head = F.regexp_extract(col_(c), r"(?is)^(.*?</title\s*>)", 1)
+    source = F.when(head.contains("<!--") | (head == ""), col_(c)).otherwise(head)
+    return F.regexp_replace(source, _COMMENT, "")
+
+
 def html_title(c) -> Column:
     """Text of the first ``title`` element outside comments, entities decoded,
     white space collapsed and trimmed; NULL when there is none."""
-    head = F.regexp_replace(col_(c), _COMMENT, "")
     pattern = r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>"
-    raw = F.regexp_extract(head, pattern, 1)
-    return F.when(head.rlike(pattern), collapse_ws(decode_basic_entities(raw)))
+    source = _title_source(c)
+    raw = F.regexp_extract(source, pattern, 1)
+    return F.when(source.rlike(pattern), collapse_ws(decode_basic_entities(raw)))
 
 
 def has_title_element(c) -> Column:
-    head = F.regexp_replace(col_(c), _COMMENT, "")
-    return F.coalesce(head.rlike(r"(?is)<title(?:\s[^>]*)?>"), F.lit(False))
+    """Whether the page has a ``title`` start tag outside comments."""
+    page = col_(c)
+    visible = F.when(page.contains("<!--"), F.regexp_replace(page, _COMMENT, "")).otherwise(page)
+    return F.coalesce(visible.rlike(r"(?is)<title(?:\s[^>]*)?>"), F.lit(False))
 
 
 def listing_span_ids(c) -> Column:

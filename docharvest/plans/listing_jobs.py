@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from docharvest.operators import fields, records
 from docharvest.operators.pages import LEGACY_REPORT_URL, count_listings, report_pages
 from docharvest.schemas import BUILDING_FIELDS, FEATURE_FIELDS, HEADER_FIELDS, ROOM_FIELDS
+from docharvest.operators.partitioning import spread
 from docharvest.sources.tables import read_portal_pages, table_path
 
 KEY = records.LISTING_KEY
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_portal_pages(spark, table_path(tables_dir, "portal_pages"))
+    return spread(read_portal_pages(spark, table_path(tables_dir, "portal_pages")))
 
 
 def _listings(spark, tables_dir, exempt_url=LEGACY_REPORT_URL, carry=("url",)):

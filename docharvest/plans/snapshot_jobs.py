@@ -161,7 +161,7 @@ def listing_current_upsert(spark: SparkSession, tables_dir: str, run_date=None)
         merged = merge_current(spark.read.parquet(version), source)
         version = f"{folder}/current/v{step}"
         merged.write.mode("overwrite").parquet(version)
-    return records.columns_to_fields(spark.read.parquet(version))
+    return records.columns_to_fields(spark.read.parquet(version), keep=("ml_num", "snapshot_date"))
 
 
 def snapshot_run_diff(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
