@@ -43,11 +43,24 @@ def _small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_AGENTS) -> DataFram
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def decoded_latest(spark: SparkSession, tables_dir: str, with_body: bool = False, keep=None) -> DataFrame:
-    """Each message once (its latest export), with decoded headers and hrefs."""
+# Decoded columns the token and volume jobs read; narrowing to them keeps
+# the de-duplication shuffle small.
+TOKEN_COLUMNS = ["decoded", "from_header", "date_header", "hrefs"]
+
+
+def decoded_latest(
+    spark: SparkSession, tables_dir: str, with_body: bool = False, keep=None, columns=TOKEN_COLUMNS
+) -> DataFrame:
+    """Each message once (its latest export), with decoded headers and hrefs.
+
+    ``columns`` selects the decoded columns carried through the de-dup
+    (all of them when None).
+    """
     if keep is None:
         keep = ["mailbox", "msg_id", "received_at", "exported_at"]
     decoded = decode_messages(_messages(spark, tables_dir), keep=keep, with_body=with_body)
+    if columns is not None:
+        decoded = decoded.select(*keep, *columns)
     return latest_exports(decoded)
 
 
@@ -106,7 +119,7 @@ def agent_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message once, with its decoded headers and HTML body."""
     keep = ["mailbox", "msg_id", "received_at", "exported_at", "snippet"]
-    latest = decoded_latest(spark, tables_dir, with_body=True, keep=keep)
+    latest = decoded_latest(spark, tables_dir, with_body=True, keep=keep, columns=None)
     return latest.select(
         "mailbox", "msg_id", "received_at", "decoded", "from_header", "subject",
         "date_header", "content_type", "body_html", "snippet",
