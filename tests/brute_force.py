@@ -291,3 +291,87 @@ def token_links(tables_dir, sender, base_url):
             token = token_of(d[2])
             out.append((box, m[1], no, d[1], token, None if token is None else base_url + token))
     return out
+
+
+# -- pages ---------------------------------------------------------------------
+class _Links(HTMLParser):
+    """Anchors and elements of one class, in document order."""
+
+    def __init__(self, extra_class=None):
+        super().__init__(convert_charrefs=True)
+        self.extra_class = extra_class
+        self.items = []
+        self.open_anchor = None
+        self.skip = 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style"):
+            self.skip += 1
+            return
+        a = dict(attrs)
+        classes = (a.get("class") or "").split()
+        if tag == "a":
+            if self.open_anchor is not None:
+                self.open_anchor = None
+            item = {"tag": "a", "href": a.get("href"), "class": a.get("class"), "text": []}
+            self.items.append(item)
+            self.open_anchor = item
+        elif self.extra_class in classes:
+            self.items.append({"tag": tag, "href": a.get("href"), "class": a.get("class"), "text": []})
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag == "a":
+            self.open_anchor = None
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style") and self.skip:
+            self.skip -= 1
+        elif tag == "a":
+            self.open_anchor = None
+
+    def handle_data(self, data):
+        if self.open_anchor is not None and not self.skip:
+            self.open_anchor["text"].append(data)
+
+
+def page_links(html, extra_class=None):
+    p = _Links(extra_class)
+    p.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
+    p.close()
+    for item in p.items:
+        item["text"] = " ".join("".join(item["text"]).split())
+    return p.items
+
+
+def distinct_pages(tables_dir):
+    return duckdb.execute(
+        f"SELECT DISTINCT page_id, session_id, account, url, captured_at, arrived_at, http_status, html "
+        f"FROM '{tables_dir}/portal_pages.parquet'"
+    ).fetchall()
+
+
+def report_link(items):
+    chosen, source = None, None
+    for it in items:
+        if it["tag"] == "a" and it["text"] == "Printable Reports":
+            chosen, source = it, "text"
+            break
+    if chosen is None:
+        for it in items:
+            if "icon-print-report" in (it["class"] or "").split():
+                chosen, source = it, "icon"
+                break
+    if chosen is None:
+        return None, None
+    href = chosen["href"]
+    if href is None or href.lower().startswith("javascript:"):
+        return None, source
+    return href, source
+
+
+def span_count(html):
+    body = re.sub(r"<!--.*?(?:-->|$)", "", html, flags=re.S)
+    body = re.sub(r"<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)", "", body, flags=re.S | re.I)
+    ids = re.findall(r"""<(?i:span)\s(?:[^>]*?\s)?(?i:id)\s*=\s*["']?(L[0-9]+)(?=["'\s/>])""", body)
+    return len(set(ids))
