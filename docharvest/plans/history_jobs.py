@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from docharvest.functions.rows import row_digest
 from docharvest.functions.text import collapse_ws
 from docharvest.operators.history import daily_prices, fields_array, latest_rows, numeric
+from docharvest.operators.ranking import number_within_groups
 from docharvest.schemas import SNAPSHOT_FIELDS
+from docharvest.session import ensure_checkpoint_dir
 from docharvest.sources.tables import read_listing_history, table_path
 
 
@@ -282,16 +284,18 @@ def top_towns_per_county(spark: SparkSession, tables_dir: str, top: int = 3) ->
 def listing_price_rank_in_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense rank of each listing's latest price within its town.
 
-    Ranks are computed over the town's distinct prices, then joined back,
-    so a town holding a large share of listings ranks its distinct prices,
-    not its rows.
+    A dense rank is the position of a price among the town's distinct
+    prices, so ranks are numbered over distinct (town, price) pairs with the
+    skew-safe numbering (a town holding a large share of listings is spread
+    over many tasks) and joined back to the listings.
     """
+    ensure_checkpoint_dir(spark)
     latest = latest_rows(_history(spark, tables_dir)).select(
         "ml_num", "town", numeric("last_price").alias("last_price")
     ).where(F.col("last_price").isNotNull())
     prices = latest.select("town", "last_price").distinct()
-    w = Window.partitionBy("town").orderBy(F.desc("last_price"))
-    ranks = prices.withColumn("price_rank", F.dense_rank().over(w).cast("int"))
+    ranks = number_within_groups(prices, ["town"], [F.col("last_price").desc()], name="position")
+    ranks = ranks.select("town", "last_price", (F.col("position") + 1).cast("int").alias("price_rank"))
     return latest.join(ranks, ["town", "last_price"]).select("ml_num", "town", "last_price", "price_rank")
 
 
