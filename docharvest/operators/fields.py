@@ -247,6 +247,16 @@ def photo_urls(lid: Column, count: Column, base_url: str = PHOTO_BASE_URL) -> Co
     )
 
 
+def expand_image_urls(listings: DataFrame, base_url: str = PHOTO_BASE_URL, key=("page_id", "listing_no")) -> DataFrame:
+    """Long form of ``photo_urls``: one row per photo with its 1-based
+    ``photo_no``; a listing with count 0 or no usable image gives no row."""
+    lid = listing_id()
+    urls = photo_urls(lid, photo_count(lid), base_url)
+    return listings.select(*key, F.posexplode(urls).alias("i", "url")).select(
+        *key, (F.col("i") + 1).cast("int").alias("photo_no"), "url"
+    )
+
+
 # -- whole records ---------------------------------------------------------------
 def typed_record_columns(base_url: str = PHOTO_BASE_URL) -> list[Column]:
     """All 70 fields with integers typed and photos as an array, plus errors."""

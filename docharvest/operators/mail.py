@@ -96,6 +96,12 @@ def number_messages(df: DataFrame, name: str = "msg_no") -> DataFrame:
     )
 
 
+def filter_by_sender(decoded: DataFrame, sender: str) -> DataFrame:
+    """Decoded messages whose whole ``From`` header equals ``sender`` exactly
+    (case, display name and angle brackets included)."""
+    return decoded.where(F.col("decoded") & (F.col("from_header") == F.lit(sender)))
+
+
 def with_token_link(df: DataFrame, base_url: Column) -> DataFrame:
     """Adds ``token`` (first token-bearing anchor) and ``link``."""
     token = first_token("hrefs")

@@ -56,19 +56,34 @@ def stored_fields_array() -> Column:
     return F.array(*[fields.stored_text(n) for n in SNAPSHOT_FIELDS])
 
 
-def snapshot_rows(records: DataFrame, snapshot_date: Column, keep=()) -> DataFrame:
+def stamp_snapshot_date(df: DataFrame, snapshot_date) -> DataFrame:
+    """Give every row the run's ``snapshot_date`` (a date, text or column)."""
+    value = snapshot_date if isinstance(snapshot_date, Column) else F.lit(snapshot_date)
+    return df.withColumn("snapshot_date", value.cast("date"))
+
+
+def snapshot_rows(records: DataFrame, snapshot_date, keep=()) -> DataFrame:
     """Error-free typed records as ``page_id, listing_no, snapshot_date,
     ml_num, fields`` with the stored text values."""
-    ok = records.where(F.size("errors") == 0)
+    ok = stamp_snapshot_date(records.where(F.size("errors") == 0), snapshot_date)
     return ok.select(
         *LISTING_KEY,
         *keep,
-        snapshot_date.cast("date").alias("snapshot_date"),
+        "snapshot_date",
         fields.stored_text("ml_num").alias("ml_num"),
         stored_fields_array().alias("fields"),
     )
 
 
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Bag union of batches aligned by column name; a column missing from a
+    batch is NULL there.  No de-duplication."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def quarantine_rows(records: DataFrame) -> DataFrame:
     """Records that cannot be stored whole, with the failed field names."""
     return records.where(F.size("errors") > 0).select(*LISTING_KEY, "ml_num", "errors")
@@ -97,6 +112,8 @@ __all__ = [
     "dedupe_listings",
     "typed_records",
     "snapshot_rows",
+    "stamp_snapshot_date",
+    "union_batches",
     "quarantine_rows",
     "fields_to_columns",
     "columns_to_fields",

@@ -51,13 +51,10 @@ def listing_photo_urls(
     spark: SparkSession, tables_dir: str, img_base: str = fields.PHOTO_BASE_URL
 ) -> DataFrame:
     """One row per full-size photo URL of each listing (1-based ``photo_no``)."""
-    lid = fields.listing_id()
-    urls = fields.photo_urls(lid, fields.photo_count(lid), img_base)
-    df = _listings(spark, tables_dir).select(*KEY, urls.alias("urls"))
-    df = records.dedupe_listings(df)
-    return df.select(*KEY, F.posexplode("urls").alias("photo_no", "url")).select(
-        *KEY, (F.col("photo_no") + 1).cast("int").alias("photo_no"), "url"
+    listings = records.dedupe_listings(
+        _listings(spark, tables_dir).select(*KEY, "url", "layout_offset", "tables", "divs", "first_img_src")
     )
+    return fields.expand_image_urls(listings, img_base)
 
 
 def listing_layout_offsets(

@@ -17,6 +17,7 @@ from docharvest.operators.mail import (
     DEFAULT_SENDER,
     MESSAGE_KEY,
     decode_messages,
+    filter_by_sender,
     first_token,
     latest_exports,
     number_messages,
@@ -74,7 +75,7 @@ def token_links(
     ensure_checkpoint_dir(spark)
     latest = decoded_latest(spark, tables_dir)
     numbered = number_messages(latest)
-    kept = numbered.where(F.col("decoded") & (F.col("from_header") == F.lit(sender)))
+    kept = filter_by_sender(numbered, sender)
     return with_token_link(kept, F.lit(base_url))
 
 

@@ -25,6 +25,7 @@ from docharvest.operators.mail import (
     DEFAULT_LOGIN_URL,
     DEFAULT_SENDER,
     decode_messages,
+    filter_by_sender,
     with_token_link,
 )
 from docharvest.operators.pages import LEGACY_REPORT_URL, explode_listings, report_pages
@@ -119,7 +120,7 @@ def start_mail_token_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch, keep=["mailbox", "msg_id", "received_at"], with_body=False)
-        kept = decoded.where(F.col("decoded") & (F.col("from_header") == F.lit(sender)))
+        kept = filter_by_sender(decoded, sender)
         linked = with_token_link(kept, F.lit(base_url)).select(
             "mailbox", "msg_id", "received_at", "date_header", "token", "link"
         )
