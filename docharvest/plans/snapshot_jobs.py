@@ -53,9 +53,9 @@ def extract_run_records(
     return spark.read.parquet(path)
 
 
-def default_run_date(recs: DataFrame) -> dt.date | None:
-    """The UTC capture day of the newest report page in the run."""
-    return recs.agg(F.max(utc_date("captured_at")).alias("d")).first()["d"]
+def default_run_date() -> dt.date:
+    """A run is dated by the day it runs, in UTC."""
+    return dt.datetime.now(dt.timezone.utc).date()
 
 
 def _run_rows(recs: DataFrame, run_date) -> DataFrame:
@@ -79,7 +79,7 @@ def listing_snapshot(
     folder = run_folder(spark, "listing_snapshot")
     recs = extract_run_records(spark, tables_dir, folder, exempt_url)
     if run_date is None:
-        run_date = default_run_date(recs) or dt.date.today()
+        run_date = default_run_date()
     rows = _run_rows(recs, run_date)
     write_quarantine(records.quarantine_rows(recs), f"{folder}/quarantine")
     append_snapshot(records.fields_to_columns(rows), table or f"{folder}/listing_snapshots", run_date)
@@ -104,7 +104,7 @@ def staging_reload(
     folder = run_folder(spark, "staging_reload")
     recs = extract_run_records(spark, tables_dir, folder)
     if run_date is None:
-        run_date = default_run_date(recs) or dt.date.today()
+        run_date = default_run_date()
     rows = _run_rows(recs, run_date)
     staged = records.fields_to_columns(rows, keep=("page_id", "listing_no", "snapshot_date"))
     path = staging or f"{folder}/staging"
@@ -129,7 +129,7 @@ def snapshot_partition_rerun(spark: SparkSession, tables_dir: str, run_date=None
     import_history(read_listing_history(spark, table_path(tables_dir, "listing_history")), table)
     recs = extract_run_records(spark, tables_dir, folder)
     if run_date is None:
-        run_date = default_run_date(recs) or dt.date.today()
+        run_date = default_run_date()
     new_rows = records.fields_to_columns(_run_rows(recs, run_date))
     overwrite_partitions(new_rows, table)
     overwrite_partitions(new_rows, table)  # rerunning changes nothing
@@ -148,7 +148,7 @@ def listing_current_upsert(spark: SparkSession, tables_dir: str, run_date=None)
     current_from_history(history).write.mode("overwrite").parquet(f"{folder}/current/v0")
     recs = extract_run_records(spark, tables_dir, folder)
     if run_date is None:
-        run_date = default_run_date(recs) or dt.date.today()
+        run_date = default_run_date()
     run_rows = _run_rows(recs, run_date)
     first = run_rows.groupBy("ml_num").agg(
         F.min_by(F.struct("snapshot_date", "fields"), F.struct("page_id", "listing_no")).alias("r")
@@ -170,7 +170,7 @@ def snapshot_run_diff(spark: SparkSession, tables_dir: str, run_date=None) -> Da
     folder = run_folder(spark, "snapshot_run_diff")
     recs = extract_run_records(spark, tables_dir, folder)
     if run_date is None:
-        run_date = default_run_date(recs) or dt.date.today()
+        run_date = default_run_date()
     history = read_listing_history(spark, table_path(tables_dir, "listing_history"))
     before = history.where(F.col("snapshot_date") < F.lit(run_date).cast("date"))
     previous_day = before.agg(F.max("snapshot_date").alias("d")).first()["d"]
