@@ -49,7 +49,7 @@ def extract_run_records(
     and read back, with each page's ``captured_at``."""
     rec = typed_listing_records(spark, tables_dir, exempt_url=exempt_url, carry=("url", "captured_at"))
     path = f"{folder}/records"
-    rec.write.mode("overwrite").parquet(path)
+    rec.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -145,7 +145,7 @@ def listing_current_upsert(spark: SparkSession, tables_dir: str, run_date=None)
     """Merge a day's snapshot into a one-row-per-listing current table."""
     folder = run_folder(spark, "listing_current_upsert")
     history = read_listing_history(spark, table_path(tables_dir, "listing_history"))
-    current_from_history(history).write.mode("overwrite").parquet(f"{folder}/current/v0")
+    current_from_history(history).write.parquet(f"{folder}/current/v0")
     recs = extract_run_records(spark, tables_dir, folder)
     if run_date is None:
         run_date = default_run_date()
@@ -160,7 +160,7 @@ def listing_current_upsert(spark: SparkSession, tables_dir: str, run_date=None)
     for step in (1, 2):  # the second merge of the same source is a no-op
         merged = merge_current(spark.read.parquet(version), source)
         version = f"{folder}/current/v{step}"
-        merged.write.mode("overwrite").parquet(version)
+        merged.write.parquet(version)
     return records.columns_to_fields(spark.read.parquet(version), keep=("ml_num", "snapshot_date"))
 
 
