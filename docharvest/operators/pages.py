@@ -69,6 +69,43 @@ LINK_TYPE = StructType(
 PAGE_LINKS_FIELDS = [StructField("links", ArrayType(LINK_TYPE))]
 
 
+# Duplicated page ids broadcast at most when removing copies at the scan
+# (16 bytes of identity plus the id each, well under 100 MB).
+MAX_COPY_KEYS = 2_000_000
+
+
+def drop_page_copies(pages: DataFrame, max_keys: int = MAX_COPY_KEYS) -> tuple[DataFrame, bool]:
+    """Keep one stored copy of each capture, without shuffling pages.
+
+    ``pages`` must come straight from a Parquet scan.  Copies share a
+    page_id and are identical, so any one will do: a narrow aggregation over
+    ``(page_id, file, row index)`` finds the ids stored more than once and
+    the physical copy to keep; that (checked, bounded) list is broadcast and
+    applied as a filter in the same scan.  Returns ``(pages, True)``, or
+    ``(pages, False)`` unchanged when more than ``max_keys`` ids have copies,
+    in which case callers remove copies after extraction instead.
+    """
+    ident = F.struct(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    copies = (
+        pages.select("page_id", ident.alias("ident"))
+        .groupBy("page_id")
+        .agg(F.count("*").alias("n"), F.min("ident").alias("keep"))
+        .where(F.col("n") > 1)
+        .select("page_id", "keep")
+    )
+    n = copies.count()
+    if n == 0:
+        return pages, True
+    if n > max_keys:
+        return pages, False
+    flagged = pages.withColumn("_ident", ident).join(F.broadcast(copies), "page_id", "left")
+    kept = flagged.where(F.col("keep").isNull() | (F.col("_ident") == F.col("keep")))
+    return kept.drop("_ident", "keep"), True
+
+
 def page_title(html: Column | str = "html") -> Column:
     """First title of a page, white space collapsed and trimmed."""
     return html_title(html)

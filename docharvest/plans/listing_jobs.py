@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.operators import fields, records
-from docharvest.operators.pages import LEGACY_REPORT_URL, count_listings, report_pages
+from docharvest.operators.pages import LEGACY_REPORT_URL, count_listings, drop_page_copies, report_pages
 from docharvest.schemas import BUILDING_FIELDS, FEATURE_FIELDS, HEADER_FIELDS, ROOM_FIELDS
 from docharvest.operators.partitioning import spread
 from docharvest.sources.tables import read_portal_pages, table_path
@@ -21,90 +21,107 @@ from docharvest.sources.tables import read_portal_pages, table_path
 KEY = records.LISTING_KEY
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_portal_pages(spark, table_path(tables_dir, "portal_pages")))
+def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bool]:
+    """Page archive with copies removed at the scan when that is cheap."""
+    pages, unique = drop_page_copies(read_portal_pages(spark, table_path(tables_dir, "portal_pages")))
+    return spread(pages), unique
 
 
-def _listings(spark, tables_dir, exempt_url=LEGACY_REPORT_URL, carry=("url",)):
-    return records.listing_frame(_pages(spark, tables_dir), exempt_url=exempt_url, carry=carry)
+class _Listings:
+    """Exploded listings plus whether page copies still need removing."""
+
+    def __init__(self, spark, tables_dir, exempt_url=LEGACY_REPORT_URL, carry=("url",)):
+        pages, self.unique = _pages(spark, tables_dir)
+        self.df = records.listing_frame(pages, exempt_url=exempt_url, carry=carry)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Remove copies on the final rows unless the scan already did."""
+        return df if self.unique else records.dedupe_listings(df)
 
 
 def listing_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listing span with the number of tables inside it."""
-    df = _listings(spark, tables_dir).select(*KEY, F.size("tables").cast("int").alias("table_count"))
-    return records.dedupe_listings(df)
+    ls = _Listings(spark, tables_dir)
+    return ls.finish(ls.df.select(*KEY, F.size("tables").cast("int").alias("table_count")))
 
 
 def listing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's portal id: the id of the first div in its photo table."""
-    df = _listings(spark, tables_dir).select(*KEY, fields.listing_id().alias("listing_id"))
-    return records.dedupe_listings(df)
+    ls = _Listings(spark, tables_dir)
+    return ls.finish(ls.df.select(*KEY, fields.listing_id().alias("listing_id")))
 
 
 def listing_photo_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's photo count, read from its ``CountDiv<id>`` label."""
-    df = _listings(spark, tables_dir).select(*KEY, fields.photo_count().alias("photo_count"))
-    return records.dedupe_listings(df)
+    ls = _Listings(spark, tables_dir)
+    return ls.finish(ls.df.select(*KEY, fields.photo_count().alias("photo_count")))
 
 
 def listing_photo_urls(
     spark: SparkSession, tables_dir: str, img_base: str = fields.PHOTO_BASE_URL
 ) -> DataFrame:
     """One row per full-size photo URL of each listing (1-based ``photo_no``)."""
-    listings = records.dedupe_listings(
-        _listings(spark, tables_dir).select(*KEY, "url", "layout_offset", "tables", "divs", "first_img_src")
+    ls = _Listings(spark, tables_dir)
+    lid = fields.listing_id()
+    urls = fields.photo_urls(lid, fields.photo_count(lid), img_base)
+    per_listing = ls.finish(ls.df.select(*KEY, urls.alias("urls")))
+    return per_listing.select(*KEY, F.posexplode("urls").alias("i", "url")).select(
+        *KEY, (F.col("i") + 1).cast("int").alias("photo_no"), "url"
     )
-    return fields.expand_image_urls(listings, img_base)
 
 
 def listing_layout_offsets(
     spark: SparkSession, tables_dir: str, exempt_url: str = LEGACY_REPORT_URL
 ) -> DataFrame:
     """Whether a virtual-tour table shifts each listing's field tables."""
-    df = _listings(spark, tables_dir, exempt_url).select(*KEY, F.col("layout_offset").cast("int"))
-    return records.dedupe_listings(df)
+    ls = _Listings(spark, tables_dir, exempt_url)
+    return ls.finish(ls.df.select(*KEY, F.col("layout_offset").cast("int")))
 
 
 def listing_box_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven labelled summary values of each listing."""
-    df = _listings(spark, tables_dir).select(*KEY, *fields.box_fields())
-    return records.dedupe_listings(df)
+    ls = _Listings(spark, tables_dir)
+    return ls.finish(ls.df.select(*KEY, *fields.box_fields()))
 
 
 def listing_header_fields(
     spark: SparkSession, tables_dir: str, exempt_url: str = LEGACY_REPORT_URL
 ) -> DataFrame:
     """The twelve header/value fields of each listing."""
-    df = _listings(spark, tables_dir, exempt_url).select(*KEY, *fields.header_fields())
+    ls = _Listings(spark, tables_dir, exempt_url)
+    df = ls.df.select(*KEY, *fields.header_fields())
     assert df.columns[2:] == HEADER_FIELDS
-    return records.dedupe_listings(df)
+    return ls.finish(df)
 
 
 def listing_room_fields(
     spark: SparkSession, tables_dir: str, exempt_url: str = LEGACY_REPORT_URL
 ) -> DataFrame:
     """The fifteen maintenance, floor, school and assessment cells."""
-    df = _listings(spark, tables_dir, exempt_url).select(*KEY, *fields.room_fields())
+    ls = _Listings(spark, tables_dir, exempt_url)
+    df = ls.df.select(*KEY, *fields.room_fields())
     assert df.columns[2:] == ROOM_FIELDS
-    return records.dedupe_listings(df)
+    return ls.finish(df)
 
 
 def listing_building_fields(
     spark: SparkSession, tables_dir: str, exempt_url: str = LEGACY_REPORT_URL
 ) -> DataFrame:
     """The thirteen building, unit and management cells."""
-    df = _listings(spark, tables_dir, exempt_url).select(*KEY, *fields.building_fields())
+    ls = _Listings(spark, tables_dir, exempt_url)
+    df = ls.df.select(*KEY, *fields.building_fields())
     assert df.columns[2:] == BUILDING_FIELDS
-    return records.dedupe_listings(df)
+    return ls.finish(df)
 
 
 def listing_feature_fields(
     spark: SparkSession, tables_dir: str, exempt_url: str = LEGACY_REPORT_URL
 ) -> DataFrame:
     """The eighteen feature and amenity cells."""
-    df = _listings(spark, tables_dir, exempt_url).select(*KEY, *fields.feature_fields())
+    ls = _Listings(spark, tables_dir, exempt_url)
+    df = ls.df.select(*KEY, *fields.feature_fields())
     assert df.columns[2:] == FEATURE_FIELDS
-    return records.dedupe_listings(df)
+    return ls.finish(df)
 
 
 def typed_listing_records(
@@ -115,9 +132,9 @@ def typed_listing_records(
     carry=("url",),
 ) -> DataFrame:
     """Every listing as a typed 70-field record with ``errors`` (copies removed)."""
-    listings = _listings(spark, tables_dir, exempt_url, carry=carry)
+    ls = _Listings(spark, tables_dir, exempt_url, carry=carry)
     keep = [c for c in carry if c != "url"]
-    return records.dedupe_listings(records.typed_records(listings, img_base, keep=keep))
+    return ls.finish(records.typed_records(ls.df, img_base, keep=keep))
 
 
 def listing_records_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,5 +159,6 @@ def listing_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def listing_count_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct listing spans on each report page (0 allowed)."""
-    counted = count_listings(report_pages(_pages(spark, tables_dir)))
-    return counted.dropDuplicates(["page_id"])
+    pages, unique = _pages(spark, tables_dir)
+    counted = count_listings(report_pages(pages))
+    return counted if unique else counted.dropDuplicates(["page_id"])

@@ -79,3 +79,19 @@ def test_merge_current_upserts_and_is_idempotent(spark):
     by_ml = {r.ml_num: r for r in once.collect()}
     assert len(by_ml) == 4 and by_ml["fresh"].snapshot_date == day2
     assert sum(1 for r in by_ml.values() if r.town == "New") == 1
+
+
+def test_page_copies_removed_at_the_scan_or_left_for_later(spark, data_root):
+    import os
+
+    from docharvest.operators.pages import drop_page_copies
+    from docharvest.sources.tables import read_portal_pages
+
+    pages = read_portal_pages(spark, os.path.join(data_root, "odd", "portal_pages.parquet"))
+    distinct_ids = pages.select("page_id").distinct().count()
+    assert pages.count() > distinct_ids  # the odd tables store a capture twice
+    kept, unique = drop_page_copies(pages)
+    assert unique and kept.count() == distinct_ids
+    assert sorted(kept.collect()) == sorted(pages.dropDuplicates(["page_id"]).collect())
+    untouched, unique = drop_page_copies(pages, max_keys=0)
+    assert not unique and untouched.count() == pages.count()
