@@ -65,3 +65,45 @@ def test_mail_token_links_match_plain_rules(spark, data_root, folder):
     want = sorted(bf.token_links(tables, sender, base))
     got = sorted(tuple(r) for r in mail_jobs.mail_token_links(spark, tables, sender, base).collect())
     assert got == want
+
+
+def _listings_with_url(tables):
+    out = {}
+    for page_id, url, _, _, html in bf.report_pages(tables):
+        for listing in bf.stdlib_listings(html):
+            out.setdefault((page_id, listing["listing_no"]), (listing, url))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_each_listing_job_matches_plain_rules(spark, data_root, folder):
+    from docharvest.schemas import BUILDING_FIELDS, FEATURE_FIELDS, HEADER_FIELDS, ROOM_FIELDS
+
+    tables = os.path.join(data_root, folder)
+    listings = _listings_with_url(tables)
+    recs = {k: bf.listing_record(l, url) for k, (l, url) in listings.items()}
+
+    def rows(job):
+        return {(r[0], r[1]): tuple(r[2:]) for r in job(spark, tables).collect()}
+
+    assert rows(listing_jobs.listing_spans) == {k: (len(l["tables"]),) for k, (l, _) in listings.items()}
+    ids = {k: (l["tables"][1]["first_div_id"] if len(l["tables"]) > 1 else None,) for k, (l, _) in listings.items()}
+    assert rows(listing_jobs.listing_ids) == ids
+    offsets = {}
+    for k, (l, url) in listings.items():
+        t = l["text"].lower()
+        offsets[k] = (int("virtual" in t and "tour" in t and url != bf.EXEMPT),)
+    assert rows(listing_jobs.listing_layout_offsets) == offsets
+    for job, names in (
+        (listing_jobs.listing_header_fields, HEADER_FIELDS),
+        (listing_jobs.listing_room_fields, ROOM_FIELDS),
+        (listing_jobs.listing_building_fields, BUILDING_FIELDS),
+        (listing_jobs.listing_feature_fields, FEATURE_FIELDS),
+        (listing_jobs.listing_box_fields, [n for n, _ in bf.BOX]),
+    ):
+        assert rows(job) == {k: tuple(r[n] for n in names) for k, r in recs.items()}, job.__name__
+    photos = set()
+    for k, r in recs.items():
+        for i, url in enumerate(r["image_urls"] or []):
+            photos.add((k[0], k[1], i + 1, url))
+    assert {tuple(r) for r in listing_jobs.listing_photo_urls(spark, tables).collect()} == photos
