@@ -76,36 +76,6 @@ def _blank_raw(m) -> str:
     return f"<{m.group(1)}{m.group(2)}></{m.group(1)}>"
 
 
-def tokens(html: str):
-    """Yield ``("start", tag, attr_text, self_closing)``, ``("end", tag)``,
-    ``("text", data)`` and ``("comment", data)`` in document order.
-
-    Character references in text are decoded; adjacent text runs are merged;
-    ``script`` and ``style`` elements come back empty (their bodies are not
-    markup and carry no text).
-    """
-    pending = []
-    for mark, comment, slash, tag, attr_text, text in _TOKENS.findall(_RAW_BLOCK.sub(_blank_raw, html)):
-        if text:
-            pending.append(text)
-            continue
-        if pending:
-            run = "".join(pending)
-            pending = []
-            yield ("text", unescape(run) if "&" in run else run)
-        if tag:
-            tag = tag.lower()
-            if slash:
-                yield ("end", tag)
-            else:
-                yield ("start", tag, attr_text, _SELF_CLOSING.search(attr_text) is not None)
-        elif mark:
-            yield ("comment", comment)
-    if pending:
-        run = "".join(pending)
-        yield ("text", unescape(run) if "&" in run else run)
-
-
 _UNSET = object()
 _NO_ATTRS: dict = {}
 # Tags whose attributes the listing scan reads, and a substring that any
@@ -338,7 +308,12 @@ class PageScanner:
         self._resolve_pending_as_element()
 
     def feed(self, html: str) -> None:
-        """Tokenise ``html`` (see ``tokens``) and dispatch each token."""
+        """Tokenise ``html`` and dispatch each token to the handlers.
+
+        Script and style bodies are blanked first (they are not markup and
+        carry no text); character references in text are decoded and
+        adjacent text runs merged before dispatch.
+        """
         start, end, data, comment = (
             self.handle_starttag, self.handle_endtag, self.handle_data, self.handle_comment
         )

@@ -1,6 +1,5 @@
 """The listing and mail jobs against plain-Python restatements of their rules."""
 
-import datetime as dt
 import os
 
 import pytest

@@ -1,6 +1,12 @@
 """The page scanner on small hand-written pages (no Spark)."""
 
-from docharvest.operators.html_scan import scan_links, scan_listings
+import os
+from html.parser import HTMLParser
+
+import duckdb
+import pytest
+
+from docharvest.operators.html_scan import PageScanner, links_of, listings_of, scan_links, scan_listings
 
 
 def _listing(n, tables):
@@ -72,14 +78,6 @@ def test_links_in_document_order_with_icon_elements():
 
 
 # -- the regex tokenizer against the standard library's parser ---------------
-import glob
-import os
-from html.parser import HTMLParser
-
-import duckdb
-import pytest
-
-from docharvest.operators.html_scan import PageScanner, links_of, listings_of
 
 
 class _StdlibFeed(HTMLParser):
