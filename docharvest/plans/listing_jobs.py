@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docharvest.functions.rows import utc_date
 from docharvest.operators import fields, records
 from docharvest.operators.pages import LEGACY_REPORT_URL, count_listings, drop_page_copies, report_pages
 from docharvest.schemas import BUILDING_FIELDS, FEATURE_FIELDS, HEADER_FIELDS, ROOM_FIELDS
@@ -162,3 +163,19 @@ def listing_count_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages, unique = _pages(spark, tables_dir)
     counted = count_listings(report_pages(pages))
     return counted if unique else counted.dropDuplicates(["page_id"])
+
+
+def listing_quarantine_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC capture day: listings extracted, listings quarantined for
+    extraction errors, and the quarantined share.
+
+    A rise in the share is the first sign that the portal's report layout
+    changed; this reads the page archive directly instead of waiting for
+    gaps in the stored history.
+    """
+    rec = typed_listing_records(spark, tables_dir, carry=("url", "captured_at"))
+    per_day = rec.groupBy(utc_date("captured_at").alias("day")).agg(
+        F.count("*").alias("listings"),
+        F.count_if(F.size("errors") > 0).alias("quarantined"),
+    )
+    return per_day.withColumn("quarantine_rate", F.col("quarantined") / F.col("listings"))

@@ -106,3 +106,18 @@ def test_each_listing_job_matches_plain_rules(spark, data_root, folder):
         for i, url in enumerate(r["image_urls"] or []):
             photos.add((k[0], k[1], i + 1, url))
     assert {tuple(r) for r in listing_jobs.listing_photo_urls(spark, tables).collect()} == photos
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_daily(spark, data_root, folder):
+    import collections
+
+    tables = os.path.join(data_root, folder)
+    counts = collections.defaultdict(lambda: [0, 0])
+    for key, (rec, captured_at) in _expected_records(tables).items():
+        day = counts[captured_at.date()]
+        day[0] += 1
+        day[1] += any(rec[n] is None for n in SNAPSHOT_FIELDS)
+    got = {r.day: (r.listings, r.quarantined, r.quarantine_rate)
+           for r in listing_jobs.listing_quarantine_daily(spark, tables).collect()}
+    assert got == {d: (n, q, q / n) for d, (n, q) in counts.items()}
