@@ -246,7 +246,7 @@ def history_field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("s.field").alias("field"),
         "rows",
         F.col("s.missing").alias("missing"),
-        (F.lit(1.0) - F.col("s.missing") / F.col("rows")).alias("fill_rate"),
+        (F.lit(1.0) - F.try_divide(F.col("s.missing"), F.col("rows"))).alias("fill_rate"),
     )
 
 
