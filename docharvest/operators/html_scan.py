@@ -155,9 +155,12 @@ class PageScanner:
             if cell is not None and cell[1]:
                 # closed before any child arrived: an empty cell
                 cell[1] = False
-            del self._sinks[n_sinks:]
-            del self._open_tables[n_tables:]
-            del self._open_listings[n_listings:]
+            if len(self._sinks) > n_sinks:
+                del self._sinks[n_sinks:]
+            if len(self._open_tables) > n_tables:
+                del self._open_tables[n_tables:]
+            if len(self._open_listings) > n_listings:
+                del self._open_listings[n_listings:]
             if tag in RAW_TEXT_TAGS:
                 self._raw_depth -= 1
 
@@ -179,7 +182,8 @@ class PageScanner:
     # -- parser callbacks ----------------------------------------------
     def handle_starttag(self, tag, attrs):
         """``attrs`` is a dict, or the raw attribute text (parsed on demand)."""
-        self._resolve_pending_as_element()
+        if self._pending_cells:
+            self._resolve_pending_as_element()
         if tag in ("td", "th"):
             i = self._find_open(("td", "th"))
             if i >= 0:
@@ -284,8 +288,11 @@ class PageScanner:
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:
             return
-        stop = ("table",) if tag in ("td", "th", "tr") else ()
-        i = self._find_open((tag,), stop=stop)
+        stack = self._stack
+        if stack and stack[-1][0] == tag:
+            i = len(stack) - 1  # the usual case: closing the innermost element
+        else:
+            i = self._find_open((tag,), stop=("table",) if tag in ("td", "th", "tr") else ())
         if i >= 0:
             if self._pending_cells:
                 self._pending_cells = [c for c in self._pending_cells if c[1]]
