@@ -418,3 +418,17 @@ def scan_links(html: str, extra_class: str | None = None):
     scanner.feed(html)
     scanner.close()
     return links_of(scanner)
+
+
+def anchor_hrefs(html: str) -> list:
+    """The ``href`` of every ``a`` start tag, in document order (NULL when
+    absent), outside comments, scripts and styles.
+
+    The same tokens as the full scan, without building any element stack:
+    anchor order is start-tag order.
+    """
+    out = []
+    for _mark, _note, slash, tag, attr_text, _text in _TOKENS.findall(_RAW_BLOCK.sub(_blank_raw, html)):
+        if tag and not slash and (tag == "a" or tag == "A"):
+            out.append(parse_attrs(attr_text).get("href") if attr_text else None)
+    return out

@@ -17,7 +17,7 @@ import re
 
 import pyarrow as pa
 
-from docharvest.operators.html_scan import scan_links
+from docharvest.operators.html_scan import anchor_hrefs
 
 # Alphabet of URL-safe base64 with optional '=' padding; a body length of
 # 4k+1 characters can never be valid base64.
@@ -90,11 +90,7 @@ def decode_raw_message(raw: str | None):
     body = _part_text(html_part) if html_part is not None else None
     hrefs = None
     if body is not None:
-        hrefs = [
-            link["href"]
-            for link in scan_links(body.replace("\r\n", "\n"))
-            if link["tag"] == "a"
-        ]
+        hrefs = anchor_hrefs(body.replace("\r\n", "\n"))
     return (
         True,
         headers.get("from"),

@@ -104,3 +104,21 @@ def test_raw_problem_matches_python_rule(spark):
         else:
             expected.append(None if decode_raw_message(v)[0] else "bad_base64")
     assert got == expected
+
+
+def test_anchor_hrefs_match_the_full_scan_on_archive_mail(data_root):
+    import os
+
+    import duckdb
+
+    from docharvest.operators.html_scan import anchor_hrefs, scan_links
+    from docharvest.operators.mime import decode_raw_message
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder, "mail_messages.parquet")
+        for (raw,) in duckdb.execute(f"SELECT raw FROM '{path}'").fetchall():
+            body = decode_raw_message(raw)[5]
+            if body is None:
+                continue
+            body = body.replace("\r\n", "\n")
+            assert anchor_hrefs(body) == [l["href"] for l in scan_links(body) if l["tag"] == "a"]
