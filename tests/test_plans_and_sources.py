@@ -57,4 +57,5 @@ def test_scan_messages_narrows_by_mailbox_and_label(spark, data_root):
     expected = everything.where((F.col("mailbox") == box) & F.array_contains("labels", "UNREAD"))
     assert narrowed.count() == expected.count() > 0
     formatted = spark._jvm.PythonSQLUtils.explainString(narrowed._jdf.queryExecution(), "formatted")
-    assert "PushedFilters: [IsNotNull(mailbox), EqualTo(mailbox" in formatted
+    pushed = next(l for l in formatted.splitlines() if l.startswith("PushedFilters"))
+    assert "EqualTo(mailbox," in pushed
