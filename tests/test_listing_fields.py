@@ -154,3 +154,27 @@ def test_crlf_pages_give_the_same_rows(spark, crlf):
         html = html.replace("\n", "\r\n")
     (r,) = typed(spark, make_page(spark, [html]))
     assert r.bedrooms == "3" and r.sub_Style == "MidemptyRise" and r.errors == []
+
+
+def test_no_upper_limit_on_listings_and_empty_pages(spark):
+    from docharvest.operators.pages import count_listings
+
+    big = make_page(spark, [make_listing(n) for n in range(101)])
+    assert len(typed(spark, big)) == 101
+    assert count_listings(big).first().listing_count == 101
+    empty = make_page(spark, [], page_id=2)
+    assert count_listings(empty).first().listing_count == 0
+    assert typed(spark, empty) == []
+
+
+def test_empty_inputs_give_empty_results_with_full_schema(spark):
+    from docharvest.operators.mail import decode_messages, latest_exports, with_token_link
+    from docharvest.schemas import MAIL_MESSAGES
+
+    no_pages = spark.createDataFrame([], PORTAL_PAGES)
+    listings = fields.with_layout_offset(explode_listings(no_pages, spread=False))
+    rec = records.typed_records(listings)
+    assert rec.count() == 0 and len(rec.columns) == 2 + 70 + 1
+    no_mail = spark.createDataFrame([], MAIL_MESSAGES)
+    links = with_token_link(latest_exports(decode_messages(no_mail, keep=["mailbox", "msg_id", "exported_at"])), F.lit("x"))
+    assert links.count() == 0 and {"token", "link", "date_header"} <= set(links.columns)
