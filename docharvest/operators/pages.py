@@ -5,9 +5,10 @@ Only ``explode_listings`` and ``extract_links`` run Python (one
 them, in particular the title filter, runs in the JVM, so only the pages that
 need parsing cross into Python, and only the three columns the parser reads.
 
-Copies of a capture (rows sharing a ``page_id``) are identical, so callers
-remove them *after* extraction, on the narrow per-listing or per-link rows,
-instead of shuffling whole pages.
+Copies of a capture (rows sharing a ``page_id``) are identical.
+``drop_page_copies`` keeps one of each in the scan itself, using a bounded,
+broadcast list of the duplicated ids, so whole pages are never shuffled to
+remove them.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 ``listing_frame`` is the shared front half of every listing job: title
 filter (JVM), one parse per page (Python), layout offset (JVM).  The record
 builders then read fields with native expressions.  Copies of a page are
-removed by ``dedupe_listings`` on the final, narrow rows.
+normally removed in the scan (``pages.drop_page_copies``); when that is not
+possible, ``dedupe_listings`` removes them from the final rows.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ Each job takes ``(spark, tables_dir)`` where ``tables_dir`` holds
 ``portal_pages.parquet``, and returns a DataFrame keyed by
 ``(page_id, listing_no)``.  All of them share one plan shape: scan with a
 declared schema, title filter in the JVM, one Python parse per report page,
-native field expressions, and a final narrow de-duplication of page copies.
+native field expressions.  Page copies are removed in the scan (or, for
+archives with very many copies, from the final rows).
 """
 
 from __future__ import annotations
