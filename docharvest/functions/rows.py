@@ -27,8 +27,8 @@ def row_digest(df: DataFrame, cols=None) -> Column:
 
 def angle_address(c) -> Column:
     """Lower-cased text inside the last ``<...>`` of a header, else NULL."""
-    inner = F.regexp_extract(col_(c), r"<([^<>]*)>[^<>]*$", 1)
-    return F.when(col_(c).rlike(r"<[^<>]*>[^<>]*$"), F.lower(inner))
+    inner = F.regexp_extract(col_(c), r"<([^<>]*)>[^<>]*\z", 1)
+    return F.when(col_(c).rlike(r"<[^<>]*>[^<>]*\z"), F.lower(inner))
 
 
 def sender_address(c) -> Column:

@@ -54,12 +54,12 @@ def parse_python_int(c) -> Column:
     """Integer text as Python's ``int()`` reads it: optional sign, ASCII
     digits, surrounding white space allowed; anything else is NULL."""
     stripped = py_strip(col_(c))
-    return F.when(stripped.rlike(r"^[+-]?[0-9]+$"), stripped.try_cast("bigint"))
+    return F.when(stripped.rlike(r"^[+-]?[0-9]+\z"), stripped.try_cast("bigint"))
 
 
 def digits_to_long(c) -> Column:
     """Text that is entirely ASCII digits as a bigint, else NULL."""
-    return F.when(col_(c).rlike(r"^[0-9]+$"), col_(c).try_cast("bigint"))
+    return F.when(col_(c).rlike(r"^[0-9]+\z"), col_(c).try_cast("bigint"))
 
 
 def remove_quotes(c) -> Column:

@@ -35,13 +35,13 @@ DECODED_FIELDS = [
     StructField("body_html", StringType()),
     StructField("hrefs", ArrayType(StringType())),
 ]
-_URLSAFE_B64 = r"^[A-Za-z0-9_-]*={0,2}$"
+_URLSAFE_B64 = r"^[A-Za-z0-9_-]*={0,2}\z"
 
 
 def raw_problem(raw: Column | str = "raw") -> Column:
     """'null_raw', 'bad_base64' or NULL for a decodable raw value (JVM)."""
     r = F.col(raw) if isinstance(raw, str) else raw
-    body_len = F.length(F.regexp_replace(r, "=+$", ""))
+    body_len = F.length(F.regexp_replace(r, r"=+\z", ""))
     ok = r.rlike(_URLSAFE_B64) & ((body_len % 4) != 1)
     return F.when(r.isNull(), F.lit("null_raw")).when(~ok, F.lit("bad_base64"))
 

@@ -352,7 +352,7 @@ def history_typed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def num(c, t):
         v = F.regexp_replace(F.col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
-        return F.when(v.rlike(r"^[0-9]+$"), v.try_cast(t)).alias(c)
+        return F.when(v.rlike(r"^[0-9]+\z"), v.try_cast(t)).alias(c)
 
     return history.select(
         "snapshot_date",

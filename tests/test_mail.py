@@ -94,7 +94,7 @@ def test_tokens_links_and_dedup(spark):
 
 
 def test_raw_problem_matches_python_rule(spark):
-    values = [None, "", "QQ", "QQ==", "Q", "ab+c", "ab_-", "%%x", "abcd="]
+    values = [None, "", "QQ", "QQ==", "Q", "ab+c", "ab_-", "%%x", "abcd=", "QQ==\n"]
     df = spark.createDataFrame([(v,) for v in values], "raw string")
     got = [r[0] for r in df.select(raw_problem("raw")).collect()]
     expected = []

@@ -41,3 +41,10 @@ def test_python_int(spark):
         except ValueError:
             expected.append(None)
     assert _apply(spark, values, parse_python_int) == expected
+
+
+def test_digit_check_is_a_full_match(spark):
+    from docharvest.functions.text import digits_to_long
+
+    values = ["123", "123\n", " 123", "12A", "", "0042"]
+    assert _apply(spark, values, digits_to_long) == [123, None, None, None, None, 42]
