@@ -59,3 +59,24 @@ def test_scan_messages_narrows_by_mailbox_and_label(spark, data_root):
     formatted = spark._jvm.PythonSQLUtils.explainString(narrowed._jdf.queryExecution(), "formatted")
     pushed = next(l for l in formatted.splitlines() if l.startswith("PushedFilters"))
     assert "EqualTo(mailbox," in pushed
+
+
+def test_command_line_runs_a_job(data_root):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    from docharvest.cli import jobs
+
+    assert {"listing_snapshot", "mail_token_links", "county_town_rollup"} <= set(jobs())
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/result"
+    root = Path(__file__).resolve().parents[1]
+    done = subprocess.run(
+        [sys.executable, "-m", "docharvest", "county_town_rollup", os.path.join(data_root, "sf0.001"), "--out", out],
+        cwd=root, capture_output=True, text=True, timeout=600,
+        env={**os.environ, "PYTHONPATH": str(root)},
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    import duckdb
+
+    assert duckdb.execute(f"SELECT count(*) FROM '{out}/*.parquet'").fetchone()[0] > 0
