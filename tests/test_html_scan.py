@@ -1,4 +1,5 @@
-"""The page scanner on small hand-written pages (no Spark)."""
+"""The page scanner on small hand-written pages (made up for the tests) and
+on the archive pages of the test tables."""
 
 import os
 from html.parser import HTMLParser

@@ -1,5 +1,6 @@
 """Field rules on hand-made report pages, compared with values worked out by
-hand from the layout."""
+hand from the layout.  The listings, prices and addresses are made up for
+the tests."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,6 +1,7 @@
 """Message decoding and token selection on hand-built messages.
 
-All addresses, hosts and tokens below are made up for the tests.
+All addresses, hosts, tokens and the corrupted exports below are made up
+for the tests.
 """
 
 import base64

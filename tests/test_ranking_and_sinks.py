@@ -1,5 +1,5 @@
 """Skew-safe numbering against a brute-force window, and the snapshot sinks
-against read-backs."""
+against read-backs (the snapshot rows here are made up for the tests)."""
 
 import datetime as dt
 import tempfile
