@@ -27,6 +27,10 @@ from docharvest.schemas import SNAPSHOT_FIELDS
 
 # Photo host that serves full-size listing photos.
 PHOTO_BASE_URL = "https://photos.mlsportal.example/M/Images"
+# Largest photo count expanded into URLs.  A larger count is a corrupt label;
+# the listing keeps its count but gets no URL list, so it is quarantined with
+# an image_urls error instead of one page failing a whole run.
+MAX_PHOTOS = 100_000
 
 # Header/value table pairs: (header table, value table, positional columns).
 # Positional columns bind to the pair at their index; three columns bind by
@@ -236,13 +240,16 @@ def photo_count(listing_id_col: Column | None = None) -> Column:
 def photo_urls(lid: Column, count: Column, base_url: str = PHOTO_BASE_URL) -> Column:
     """Full-size photo URLs 1..count; with no readable id or count, the first
     image's src alone; NULL when that is missing too."""
+    bounded = F.least(F.greatest(count, F.lit(1)), F.lit(MAX_PHOTOS)).cast("int")
     urls = F.transform(
-        F.sequence(F.lit(1), F.greatest(count, F.lit(1)).cast("int")),
+        F.sequence(F.lit(1), bounded),
         lambda k: F.concat(F.lit(base_url + "/"), lid, F.lit("."), k.cast("string"), F.lit(".JPG?v=1")),
     )
     return (
         F.when(lid.isNotNull() & count.isNotNull(),
-               F.when(count >= 1, urls).otherwise(F.array().cast("array<string>")))
+               F.when(count > MAX_PHOTOS, F.lit(None).cast("array<string>"))
+               .when(count >= 1, urls)
+               .otherwise(F.array().cast("array<string>")))
         .when(F.col("first_img_src").isNotNull(), F.array(F.col("first_img_src")))
     )
 

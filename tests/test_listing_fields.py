@@ -131,6 +131,11 @@ def test_photo_urls_count_zero_and_fallback(spark):
     assert rows[2].image_urls == ["https://img/1000002.thumb.JPG"]
 
 
+def test_corrupt_photo_count_quarantines_the_listing(spark):
+    (r,) = typed(spark, make_page(spark, [make_listing(0, count_text="1 of 99999999999")]))
+    assert r.image_urls is None and r.errors == ["image_urls"]
+
+
 def test_truncated_listing_reports_errors(spark):
     (r,) = typed(spark, make_page(spark, [make_listing(0, truncate=30)]))
     assert "possession" in r.errors and "bedrooms" not in r.errors
