@@ -30,6 +30,9 @@ VOID_TAGS = frozenset(
 )
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 LISTING_ID = re.compile(r"L(\d+)")
+# Listing numbers are stored as 32-bit integers; a span whose number does not
+# fit cannot be numbered and is not treated as a listing.
+MAX_LISTING_NO = 2**31 - 1
 
 _ATTR = re.compile(
     r"""([^\t\n\f\r />=][^\t\n\f\r />=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?""",
@@ -243,7 +246,7 @@ class PageScanner:
                 m = LISTING_ID.fullmatch(span_id)
                 if m is not None:
                     number = int(m.group(1))
-                    if number not in self._seen_numbers:
+                    if number <= MAX_LISTING_NO and number not in self._seen_numbers:
                         self._seen_numbers.add(number)
                         listing = _Listing(number)
                         self.listings.append(listing)

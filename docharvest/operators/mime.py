@@ -72,12 +72,20 @@ def _part_text(part) -> str | None:
 
 def decode_raw_message(raw: str | None):
     """Tuple in ``MIME_ARROW_FIELDS`` order; ``decoded`` is False (and the
-    rest NULL) when ``raw`` is NULL or not URL-safe base64."""
+    rest NULL) when ``raw`` is NULL, not URL-safe base64, or not a message
+    the ``email`` package can read."""
     if raw is None:
         return _UNDECODED
     data = decode_urlsafe_base64(raw)
     if data is None:
         return _UNDECODED
+    try:
+        return _decode_message(data)
+    except (ValueError, TypeError, LookupError, AttributeError, IndexError, UnicodeError):
+        return _UNDECODED
+
+
+def _decode_message(data: bytes):
     msg = email.message_from_bytes(data, policy=email.policy.compat32)
     headers = {}
     for key, value in msg.raw_items():

@@ -23,6 +23,11 @@ def test_first_span_wins_and_skipped_numbers_do_not_appear():
     assert len(got[0]["tables"]) == 1
 
 
+def test_span_numbers_beyond_32_bits_are_not_listings():
+    html = _listing(99999999999, ["<table></table>"]) + _listing(5, ["<table></table>"])
+    assert [l["listing_no"] for l in scan_listings(html)] == [5]
+
+
 def test_nested_span_does_not_end_listing_and_nested_tables_count():
     html = (
         '<span id="L0"><table><tr><td><table><tr><td>x</td></tr></table></td></tr></table>'
