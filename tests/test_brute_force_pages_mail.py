@@ -195,3 +195,29 @@ def test_price_quantiles_within_tolerance(spark, data_root, folder):
             exact_rank = max(1, -(-int(q * n * 1000) // 1000))
             ranks = [i + 1 for i, x in enumerate(v) if x == est]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= slack
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sender_near_misses(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    agents = duckdb.execute(f"SELECT agent_id, from_header FROM '{tables}/agent_senders.parquet'").fetchall()
+
+    def address(header):
+        found = re.search(r"<([^<>]*)>[^<>]*$", header or "")
+        return found.group(1).lower() if found else None
+
+    exact = {h for _, h in agents}
+    by_address = {}
+    for aid, h in sorted(agents):
+        a = address(h)
+        if a is not None:
+            by_address.setdefault(a, aid)
+    want = set()
+    for (box, mid), (m, d) in _decoded(tables).items():
+        if d is None or d[0] in exact:
+            continue
+        a = address(d[0])
+        if a in by_address:
+            want.add((box, mid, by_address[a], d[0]))
+    got = {tuple(r) for r in mail_jobs.agent_sender_near_misses(spark, tables).collect()}
+    assert got == want and want
