@@ -244,10 +244,11 @@ def decode(raw):
         hrefs = p.hrefs
 
     def header(name):
-        v = msg.get(name)
-        if v is None:
-            return None
-        return str(v).encode("ascii", "surrogateescape").decode("utf-8", "replace") if isinstance(v, str) else str(v)
+        # the header bytes as written: UTF-8, not RFC 2047 decoded
+        for k, v in msg.raw_items():
+            if k.lower() == name.lower():
+                return v.encode("ascii", "surrogateescape").decode("utf-8", "replace")
+        return None
 
     return header("From"), header("Date"), hrefs
 

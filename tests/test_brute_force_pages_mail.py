@@ -221,3 +221,45 @@ def test_sender_near_misses(spark, data_root, folder):
             want.add((box, mid, by_address[a], d[0]))
     got = {tuple(r) for r in mail_jobs.agent_sender_near_misses(spark, tables).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_decoded_messages(spark, data_root, folder):
+    import email
+
+    tables = os.path.join(data_root, folder)
+    rows = duckdb.execute(
+        f"SELECT mailbox, msg_id, received_at, exported_at, snippet, raw FROM '{tables}/mail_messages.parquet'"
+    ).fetchall()
+    latest = {}
+    for r in rows:
+        if (r[0], r[1]) not in latest or r[3] > latest[(r[0], r[1])][3]:
+            latest[(r[0], r[1])] = r
+    want = {}
+    for key, (box, mid, received, _, snippet, raw) in latest.items():
+        if bf.decode(raw) is None:
+            want[key] = (received, False, None, None, None, None, None, snippet)
+            continue
+        body = raw.rstrip("=")
+        msg = email.message_from_bytes(bf.base64.urlsafe_b64decode(body + "=" * (-len(body) % 4)))
+
+        def header(name):
+            # the header bytes as written: UTF-8, not RFC 2047 decoded
+            for k, v in msg.raw_items():
+                if k.lower() == name.lower():
+                    return v.encode("ascii", "surrogateescape").decode("utf-8", "replace")
+            return None
+
+        html = None
+        for part in msg.walk():
+            if part.get_content_type() == "text/html" and not part.is_multipart():
+                html = part.get_payload(decode=True).decode(part.get_content_charset() or "us-ascii", "replace")
+                break
+        want[key] = (received, True, header("From"), header("Subject"), header("Date"),
+                     msg.get_content_type(), html, snippet)
+    got = {
+        (r.mailbox, r.msg_id): (r.received_at, r.decoded, r.from_header, r.subject, r.date_header,
+                                r.content_type, r.body_html, r.snippet)
+        for r in mail_jobs.decoded_messages(spark, tables).collect()
+    }
+    assert got == want
