@@ -160,10 +160,14 @@ def listing_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def listing_count_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of distinct listing spans on each report page (0 allowed)."""
-    pages, unique = _pages(spark, tables_dir)
-    counted = count_listings(report_pages(pages))
-    return counted if unique else counted.dropDuplicates(["page_id"])
+    """Number of distinct listing spans on each report page (0 allowed).
+
+    The output is one small row per page, so copies are removed from these
+    rows (a map-side combined shuffle of ids and counts) rather than in the
+    scan.
+    """
+    pages = spread(read_portal_pages(spark, table_path(tables_dir, "portal_pages")))
+    return count_listings(report_pages(pages)).dropDuplicates(["page_id"])
 
 
 def listing_quarantine_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
