@@ -47,13 +47,17 @@ def number_within_groups(
     )
     w = Window.partitionBy(*group_cols).orderBy("_part")
     offsets = counts.select(
-        "_part",
-        *group_cols,
+        F.col("_part").alias("_o_part"),
+        *[F.col(c).alias(f"_o_{c}") for c in group_cols],
         "_first",
         (F.sum("_n").over(w) - F.col("_n")).alias("_offset"),
     )
     # The counts table has one row per (task, group) pair present, about
     # partitions + groups rows; let the planner broadcast it when small.
-    joined = local.join(offsets, ["_part", *group_cols])
+    # NULL-safe on the group keys, so a NULL group is numbered like any other.
+    cond = [F.col("_part") == F.col("_o_part")] + [
+        F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in group_cols
+    ]
+    joined = local.join(offsets, cond)
     numbered = joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"))
-    return numbered.drop("_part", "_pos", "_first", "_offset")
+    return numbered.drop("_part", "_pos", "_first", "_offset", "_o_part", *[f"_o_{c}" for c in group_cols])

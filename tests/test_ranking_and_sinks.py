@@ -32,6 +32,13 @@ def test_numbering_with_one_hot_group(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_numbering_keeps_null_groups(spark):
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 5)], "g string, t int")
+    got = {(r.g, r.t, r.row_no) for r in number_within_groups(df, ["g"], [F.col("t").asc()], partitions=3).collect()}
+    assert got == {(None, 1, 0), (None, 3, 1), ("a", 2, 0), ("a", 5, 1)}
+
+
 def _rows(spark, day, n, tag="a"):
     data = [(day, *[f"{tag}{i}-{c}" for c in SNAPSHOT_FIELDS]) for i in range(n)]
     df = spark.createDataFrame(data, LISTING_HISTORY)
