@@ -369,3 +369,45 @@ def history_typed_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         num("taxes", "bigint"),
         num("year_built", "int"),
     )
+
+
+def town_weekly_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per town and Monday-based week: listings active in the town that
+    week, how many of them had a price drop dated that week (against their
+    previous priced snapshot), and the share.
+
+    A rising share is an early sign of a softening market.  Drops come from
+    the per-listing daily prices (one row per listing and day), and each
+    drop counts for every town the listing is stored under on that day.
+    """
+    history = _history(spark, tables_dir)
+    week = F.date_trunc("week", F.col("snapshot_date")).cast("date")
+    prices = daily_prices(history).where(F.col("price").isNotNull())
+    w = Window.partitionBy("ml_num").orderBy("snapshot_date")
+    drops = (
+        prices.select("ml_num", "snapshot_date", (F.col("price") < F.lag("price").over(w)).alias("dropped"))
+        .where(F.col("dropped"))
+        .select("ml_num", "snapshot_date")
+    )
+    placed = history.select("town", "ml_num", "snapshot_date").distinct()
+    dropped = (
+        placed.join(drops, ["ml_num", "snapshot_date"])
+        .select("town", week.alias("week_start"), "ml_num")
+        .distinct()
+        .groupBy("town", "week_start")
+        .agg(F.count("*").alias("listings_dropped"))
+    )
+    active = (
+        placed.select("town", week.alias("week_start"), "ml_num")
+        .distinct()
+        .groupBy("town", "week_start")
+        .agg(F.count("*").alias("active_listings"))
+    )
+    joined = active.join(dropped, ["town", "week_start"], "left")
+    return joined.select(
+        "town",
+        "week_start",
+        "active_listings",
+        F.coalesce("listings_dropped", F.lit(0)).cast("long").alias("listings_dropped"),
+        (F.coalesce("listings_dropped", F.lit(0)) / F.col("active_listings")).alias("drop_share"),
+    )
