@@ -234,7 +234,9 @@ class PageScanner:
                         listing.img_src = attr.get("src")
             return
 
-        self._push(tag)
+        self._stack.append(
+            [tag, len(self._sinks), len(self._open_tables), len(self._open_listings), None]
+        )
         if tag in RAW_TEXT_TAGS:
             self._raw_depth += 1
             return
@@ -293,7 +295,22 @@ class PageScanner:
             return
         stack = self._stack
         if stack and stack[-1][0] == tag:
-            i = len(stack) - 1  # the usual case: closing the innermost element
+            # the usual case: closing the innermost element
+            if self._pending_cells:
+                self._pending_cells = [c for c in self._pending_cells if c[1]]
+            _, n_sinks, n_tables, n_listings, cell = stack.pop()
+            if cell is not None and cell[1]:
+                cell[1] = False
+                self._pending_cells = [c for c in self._pending_cells if c[1]]
+            if len(self._sinks) > n_sinks:
+                del self._sinks[n_sinks:]
+            if len(self._open_tables) > n_tables:
+                del self._open_tables[n_tables:]
+            if len(self._open_listings) > n_listings:
+                del self._open_listings[n_listings:]
+            if tag in RAW_TEXT_TAGS:
+                self._raw_depth -= 1
+            return
         else:
             i = self._find_open((tag,), stop=("table",) if tag in ("td", "th", "tr") else ())
         if i >= 0:
