@@ -87,7 +87,7 @@ def test_links_in_document_order_with_icon_elements():
 
 
 class _StdlibFeed(HTMLParser):
-    """Feeds a PageScanner from html.parser, as a reference tokenizer."""
+    """Feeds a PageScanner from html.parser, as a second, independent tokenizer."""
 
     def __init__(self, scanner):
         super().__init__(convert_charrefs=True)
@@ -109,7 +109,7 @@ class _StdlibFeed(HTMLParser):
         self.scanner.handle_comment(data)
 
 
-def _reference(html, **kw):
+def _stdlib_scan(html, **kw):
     scanner = PageScanner(**kw)
     feed = _StdlibFeed(scanner)
     feed.feed(html)
@@ -125,9 +125,9 @@ def test_tokenizer_matches_stdlib_parser_on_archive_pages(data_root, folder):
     assert pages
     for (html,) in pages:
         html = html.replace("\r\n", "\n")
-        assert scan_listings(html) == listings_of(_reference(html, want_listings=True))
+        assert scan_listings(html) == listings_of(_stdlib_scan(html, want_listings=True))
         assert scan_links(html, "icon-print-report") == links_of(
-            _reference(html, want_listings=False, want_links=True, extra_class="icon-print-report")
+            _stdlib_scan(html, want_listings=False, want_links=True, extra_class="icon-print-report")
         )
 
 
@@ -142,6 +142,6 @@ def test_tokenizer_edge_cases_match_stdlib():
         got = PageScanner(**kw)
         got.feed(html)
         got.close()
-        ref = _reference(html, **kw)
+        ref = _stdlib_scan(html, **kw)
         assert listings_of(got) == listings_of(ref)
         assert links_of(got) == links_of(ref)
