@@ -22,6 +22,8 @@ from docharvest.operators import python_tasks
 from docharvest.operators.partitioning import spread
 from docharvest.operators.ranking import number_within_groups
 
+# The agent sender followed by default (the whole From header, exactly as
+# written) and the portal login URL that a token is appended to.
 DEFAULT_SENDER = "<renve.dorri@brightkey-homes.example>"
 DEFAULT_LOGIN_URL = "https://members.mlsportal.example/cc2/account/tokenlogin?token="
 

@@ -28,6 +28,8 @@ from docharvest.functions.html import html_title, listing_span_ids, normalize_ne
 from docharvest.operators import python_tasks
 from docharvest.operators.partitioning import spread as _spread
 
+# Page titles that tell report pages and landing pages apart, and the class
+# of the print icon that links a landing page to its report.
 REPORT_TITLE = "Customer Report"
 LANDING_TITLE = "Dashboard | Agent Hub"
 PRINT_ICON_CLASS = "icon-print-report"
