@@ -37,9 +37,6 @@ PRINT_ICON_CLASS = "icon-print-report"
 # carry the virtual-tour shift.
 LEGACY_REPORT_URL = "https://members.mlsportal.example/reportsPDF.asp"
 
-# Pages are large; keep the Arrow batches that carry them into Python small.
-PAGE_BATCH_ROWS = 64
-
 TABLE_TYPE = StructType(
     [
         StructField("text", StringType()),
@@ -142,13 +139,6 @@ def count_listings(pages: DataFrame) -> DataFrame:
     )
 
 
-def _limit_arrow_batches(df: DataFrame) -> None:
-    conf = df.sparkSession.conf
-    current = int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > PAGE_BATCH_ROWS:
-        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAGE_BATCH_ROWS))
-
-
 def explode_listings(pages: DataFrame, carry=("url",), spread: bool = True) -> DataFrame:
     """One row per listing span of each page: ``page_id``, the ``carry``
     columns of its page, then the fields of ``LISTING_SCHEMA``.
@@ -162,7 +152,6 @@ def explode_listings(pages: DataFrame, carry=("url",), spread: bool = True) -> D
     narrow = pages.select(*keep, normalize_newlines("html").alias("html"))
     if spread:
         narrow = _spread(narrow)
-    _limit_arrow_batches(pages)
     out_schema = StructType([narrow.schema[c] for c in keep] + list(LISTING_SCHEMA.fields))
     return narrow.mapInArrow(python_tasks.listing_batches(arrow_schema(out_schema)), out_schema)
 
@@ -182,7 +171,6 @@ def extract_links(
     narrow = pages.select(*keep, normalize_newlines("html").alias("html"))
     if spread:
         narrow = _spread(narrow)
-    _limit_arrow_batches(pages)
     out_schema = StructType([narrow.schema[c] for c in keep] + PAGE_LINKS_FIELDS)
     fn = python_tasks.link_batches(arrow_schema(out_schema), extra_class)
     return narrow.mapInArrow(fn, out_schema)
