@@ -48,3 +48,35 @@ def test_digit_check_is_a_full_match(spark):
 
     values = ["123", "123\n", " 123", "12A", "", "0042"]
     assert _apply(spark, values, digits_to_long) == [123, None, None, None, None, 42]
+
+
+def test_html_title_rules(spark):
+    from docharvest.functions.html import has_title_element, html_title, listing_span_ids
+
+    # made-up page heads
+    pages = [
+        "<html><head><title>\n   Dashboard | Agent Hub  \n</title></head>",
+        "<!-- <title>Old</title> --><title>Customer Report</title>",
+        "<TITLE lang='en'>Customer  Reports</TITLE>",
+        "<title>Tom &amp; Jerry</title>",
+        "<html><body>no title here</body></html>",
+        None,
+        "<!-- <title>hidden</title> --><p>only a comment</p>",
+    ]
+    df = spark.createDataFrame([(p,) for p in pages], "html string")
+    got = [(r[0], r[1]) for r in df.select(html_title("html"), has_title_element("html")).collect()]
+    assert got == [
+        ("Dashboard | Agent Hub", True),
+        ("Customer Report", True),
+        ("Customer Reports", True),
+        ("Tom & Jerry", True),
+        (None, False),
+        (None, False),
+        (None, False),
+    ]
+    spans = spark.createDataFrame(
+        [("<span id='L0'></span><!-- <span id=\"L1\"> --><script>s='<span id=L2>'</script>"
+          "<span class='x' id=\"L3\"><SPAN ID=L4></span><span id='L0'><span id='l5'><span id='L6x'>",)],
+        "html string",
+    )
+    assert sorted(spans.select(listing_span_ids("html")).first()[0]) == ["L0", "L3", "L4"]
