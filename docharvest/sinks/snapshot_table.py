@@ -38,6 +38,20 @@ def _partition_count(spark: SparkSession, path: str, day) -> int:
     return read_snapshot_table(spark, path).where(F.col("snapshot_date") == F.lit(day).cast("date")).count()
 
 
+# Spread of one day's rows over write tasks: each day gets at most this many
+# files per write, however many tasks produced its rows.
+FILES_PER_DAY = 64
+
+
+def by_day(rows: DataFrame, files_per_day: int = FILES_PER_DAY) -> DataFrame:
+    """Shuffle rows by day and a bounded hash salt before a partitioned write,
+    so a write covering many days does not leave every task writing a small
+    file into every day's folder; a large day still spreads over
+    ``files_per_day`` tasks."""
+    salt = F.pmod(F.xxhash64("ml_num", "address"), F.lit(files_per_day))
+    return rows.repartition(F.col("snapshot_date"), salt)
+
+
 def append_snapshot(rows: DataFrame, path: str, run_date) -> int:
     """Append ``rows`` (snapshot_date + 70 fields) to the run date's partition.
 
@@ -63,7 +77,7 @@ def overwrite_partitions(rows: DataFrame, path: str) -> None:
     rows = rows.select(*SNAPSHOT_COLUMNS)
     expected = rows.groupBy("snapshot_date").count().collect()
     (
-        rows.write.mode("overwrite")
+        by_day(rows).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(path)
@@ -74,9 +88,11 @@ def overwrite_partitions(rows: DataFrame, path: str) -> None:
             raise WriteCheckError(f"partition {r['snapshot_date']}: expected {r['count']}, found {found}")
 
 
-def write_snapshot_table(rows: DataFrame, path: str) -> None:
+def write_snapshot_table(rows: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
     """Write a whole snapshot table, replacing whatever was at ``path``."""
-    rows.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    by_day(rows.select(*SNAPSHOT_COLUMNS), files_per_day).write.mode("overwrite").partitionBy(
+        "snapshot_date"
+    ).parquet(path)
 
 
 def reload_staging(rows: DataFrame, path: str) -> int:
