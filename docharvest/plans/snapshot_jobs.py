@@ -68,31 +68,35 @@ def listing_snapshot(
     run_date: dt.date | str | None = None,
     table: str | None = None,
     exempt_url: str = LEGACY_REPORT_URL,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Report pages to one dated 70-field row per listing, appended to the
     run date's partition of the snapshot table.
 
     ``table`` defaults to a fresh folder of this run; listings with
-    extraction errors go to ``<run folder>/quarantine``.  Returns the
-    appended rows with their page and listing numbers.
+    extraction errors are appended to ``quarantine`` (default
+    ``<run folder>/quarantine``).  Returns the appended rows with their page
+    and listing numbers.
     """
     folder = run_folder(spark, "listing_snapshot")
     recs = extract_run_records(spark, tables_dir, folder, exempt_url)
     if run_date is None:
         run_date = default_run_date()
     rows = _run_rows(recs, run_date)
-    write_quarantine(records.quarantine_rows(recs), f"{folder}/quarantine")
+    write_quarantine(records.quarantine_rows(recs), quarantine or f"{folder}/quarantine")
     append_snapshot(records.fields_to_columns(rows), table or f"{folder}/listing_snapshots", run_date)
     return rows.select(*SNAPSHOT_OUTPUT)
 
 
-def snapshot_backfill(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+def snapshot_backfill(
+    spark: SparkSession, tables_dir: str, table: str | None = None, quarantine: str | None = None
+) -> DataFrame:
     """Rebuild the snapshot table from the whole archive, each page dated by
     its UTC capture day, replacing any earlier backfill output."""
     folder = run_folder(spark, "snapshot_backfill")
     recs = extract_run_records(spark, tables_dir, folder)
     rows = records.snapshot_rows(recs, utc_date("captured_at"))
-    write_quarantine(records.quarantine_rows(recs), f"{folder}/quarantine")
+    write_quarantine(records.quarantine_rows(recs), quarantine or f"{folder}/quarantine")
     write_snapshot_table(records.fields_to_columns(rows), table or f"{folder}/listing_snapshots")
     return rows.select(*SNAPSHOT_OUTPUT)
 
