@@ -42,30 +42,32 @@ def decode_basic_entities(c) -> Column:
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 
-def _title_source(c) -> Column:
-    """The part of a page that can hold its first title, comments removed.
+_TITLE = r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>"
 
-    Normally the prefix up to the first ``</title>``; the whole page only
-    when a comment opens before that point (it might hide a title tag).
-    """
-    head = F.regexp_extract(col_(c), r"(?is)^(.*?</title\s*>)", 1)
-    source = F.when(head.contains("<!--") | (head == ""), col_(c)).otherwise(head)
-    return F.regexp_replace(source, _COMMENT, "")
+
+def _title_in(text: Column) -> Column:
+    raw = F.regexp_extract(text, _TITLE, 1)
+    return F.when(text.rlike(_TITLE), collapse_ws(decode_basic_entities(raw)))
 
 
 def html_title(c) -> Column:
-    """Text of the first ``title`` element outside comments, entities decoded,
-    white space collapsed and trimmed; NULL when there is none."""
-    pattern = r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>"
-    source = _title_source(c)
-    raw = F.regexp_extract(source, pattern, 1)
-    return F.when(source.rlike(pattern), collapse_ws(decode_basic_entities(raw)))
+    """Text of the first ``title`` element outside comments and scripts,
+    entities decoded, white space collapsed and trimmed; NULL when there is
+    none.
+
+    Fast path: the part of the page up to the first ``</title>``, when it
+    holds no comment or script.  Otherwise the whole page with comments and
+    scripts removed (``coalesce`` evaluates that only when needed).
+    """
+    page = col_(c)
+    head = F.regexp_extract(page, r"(?is)^(.*?</title\s*>)", 1)
+    clean_head = ~head.contains("<!--") & ~F.lower(head).contains("<script")
+    return F.coalesce(F.when(clean_head, _title_in(head)), _title_in(strip_comments_and_scripts(page)))
 
 
 def has_title_element(c) -> Column:
-    """Whether the page has a ``title`` start tag outside comments."""
-    page = col_(c)
-    visible = F.when(page.contains("<!--"), F.regexp_replace(page, _COMMENT, "")).otherwise(page)
+    """Whether the page has a ``title`` start tag outside comments and scripts."""
+    visible = strip_comments_and_scripts(col_(c))
     return F.coalesce(visible.rlike(r"(?is)<title(?:\s[^>]*)?>"), F.lit(False))
 
 

@@ -62,6 +62,8 @@ def test_html_title_rules(spark):
         "<html><body>no title here</body></html>",
         None,
         "<!-- <title>hidden</title> --><p>only a comment</p>",
+        "<script>var t = '</title>';</script><title>After Script</title>",
+        "<script>var t = '<title>x</title>';</script><p>no real title</p>",
     ]
     df = spark.createDataFrame([(p,) for p in pages], "html string")
     got = [(r[0], r[1]) for r in df.select(html_title("html"), has_title_element("html")).collect()]
@@ -73,6 +75,8 @@ def test_html_title_rules(spark):
         (None, False),
         (None, False),
         (None, False),
+        ("After Script", True),
+        (None, False),
     ]
     spans = spark.createDataFrame(
         [("<span id='L0'></span><!-- <span id=\"L1\"> --><script>s='<span id=L2>'</script>"
