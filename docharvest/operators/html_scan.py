@@ -204,7 +204,11 @@ class PageScanner:
         if attrs:
             if isinstance(attrs, dict):
                 attr = attrs
-            elif self.want_links or (tag in _ATTR_TAGS and _ATTR_TAGS[tag] in attrs):
+            elif self.want_links:
+                # only anchors and elements that may carry the wanted class matter
+                if tag == "a" or (self.extra_class is not None and self.extra_class in attrs):
+                    attr = parse_attrs(attrs)
+            elif tag in _ATTR_TAGS and _ATTR_TAGS[tag] in attrs:
                 # cheap substring check first: most cells carry no width
                 attr = parse_attrs(attrs)
 
