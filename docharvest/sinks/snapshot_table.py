@@ -1,14 +1,15 @@
 """Writers for the date-partitioned snapshot table and its companions.
 
 The snapshot table stores ``snapshot_date`` plus the 70 text fields, as
-Parquet partitioned by ``snapshot_date``.  Every writer reads back what it
-wrote and checks the row count, since a silently short write would otherwise
-only show up in later reports.
+Parquet partitioned by ``snapshot_date``.  Every writer counts the rows it
+writes during the write itself (``DataFrame.observe``, no extra job), reads
+back what it wrote and checks the count, since a silently short write would
+otherwise only show up in later reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.schemas import LISTING_HISTORY, SNAPSHOT_FIELDS
@@ -62,8 +63,10 @@ def append_snapshot(rows: DataFrame, path: str, run_date) -> int:
     spark = rows.sparkSession
     rows = rows.select(*SNAPSHOT_COLUMNS)
     before = _partition_count(spark, path, run_date)
-    expected = rows.count()
-    rows.write.mode("append").partitionBy("snapshot_date").parquet(path)
+    written = Observation("snapshot_append")
+    counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("append").partitionBy("snapshot_date").parquet(path)
+    expected = written.get["rows"]
     after = _partition_count(spark, path, run_date)
     if after - before != expected:
         raise WriteCheckError(f"partition {run_date}: expected {expected} new rows, found {after - before}")
@@ -98,8 +101,9 @@ def write_snapshot_table(rows: DataFrame, path: str, files_per_day: int = FILES_
 def reload_staging(rows: DataFrame, path: str) -> int:
     """Empty the staging table at ``path`` and load exactly ``rows``."""
     spark = rows.sparkSession
-    expected = rows.count()
-    rows.write.mode("overwrite").parquet(path)
+    written = Observation("staging_reload")
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    expected = written.get["rows"]
     found = spark.read.parquet(path).count()
     if found != expected:
         raise WriteCheckError(f"staging: expected {expected} rows, found {found}")
