@@ -254,16 +254,25 @@ def photo_urls(lid: Column, count: Column, base_url: str = PHOTO_BASE_URL) -> Co
     )
 
 
-def expand_image_urls(listings: DataFrame, base_url: str = PHOTO_BASE_URL, key=("page_id", "listing_no")) -> DataFrame:
-    """Long form of ``photo_urls``: one row per photo with its 1-based
-    ``photo_no``; a listing with count 0 or no usable image gives no row."""
+def listing_photo_url_list(base_url: str = PHOTO_BASE_URL) -> Column:
+    """``photo_urls`` of a listing row, from its photo table and count label."""
     lid = listing_id()
-    urls = photo_urls(lid, photo_count(lid), base_url)
-    return listings.select(*key, F.posexplode(urls).alias("i", "url")).select(
+    return photo_urls(lid, photo_count(lid), base_url)
+
+
+def explode_photo_urls(df: DataFrame, urls: str = "urls", key=("page_id", "listing_no")) -> DataFrame:
+    """One row per URL of an array column, with its 1-based ``photo_no``."""
+    return df.select(*key, F.posexplode(urls).alias("i", "url")).select(
         *key, (F.col("i") + 1).cast("int").alias("photo_no"), "url"
     )
 
 
+def expand_image_urls(listings: DataFrame, base_url: str = PHOTO_BASE_URL, key=("page_id", "listing_no")) -> DataFrame:
+    """Long form of ``photo_urls``: one row per photo with its 1-based
+    ``photo_no``; a listing with count 0 or no usable image gives no row."""
+    return explode_photo_urls(listings.select(*key, listing_photo_url_list(base_url).alias("urls")), key=key)
+
+
 # -- whole records ---------------------------------------------------------------
 def typed_record_columns(base_url: str = PHOTO_BASE_URL) -> list[Column]:
     """All 70 fields with integers typed and photos as an array, plus errors."""

@@ -64,12 +64,10 @@ def listing_photo_urls(
 ) -> DataFrame:
     """One row per full-size photo URL of each listing (1-based ``photo_no``)."""
     ls = _Listings(spark, tables_dir)
-    lid = fields.listing_id()
-    urls = fields.photo_urls(lid, fields.photo_count(lid), img_base)
-    per_listing = ls.finish(ls.df.select(*KEY, urls.alias("urls")))
-    return per_listing.select(*KEY, F.posexplode("urls").alias("i", "url")).select(
-        *KEY, (F.col("i") + 1).cast("int").alias("photo_no"), "url"
-    )
+    if ls.unique:
+        return fields.expand_image_urls(ls.df, img_base)
+    per_listing = ls.finish(ls.df.select(*KEY, fields.listing_photo_url_list(img_base).alias("urls")))
+    return fields.explode_photo_urls(per_listing)
 
 
 def listing_layout_offsets(
