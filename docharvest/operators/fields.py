@@ -20,6 +20,7 @@ from docharvest.functions.text import (
     delete_chars,
     parse_python_int,
     py_strip,
+    remove_quotes,
     title_case,
 )
 from docharvest.operators.pages import LEGACY_REPORT_URL
@@ -298,4 +299,4 @@ def stored_text(name: str) -> Column:
         text = F.array_join(c, "||")
     else:
         text = c
-    return F.translate(text, "'\"", "")
+    return remove_quotes(text)
