@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving page captures and mail exports."""
