@@ -73,7 +73,7 @@ PAGE_LINKS_FIELDS = [StructField("links", ArrayType(LINK_TYPE))]
 MAX_COPY_KEYS = 2_000_000
 
 
-def drop_page_copies(pages: DataFrame, max_keys: int = MAX_COPY_KEYS) -> tuple[DataFrame, bool]:
+def drop_page_copies(pages: DataFrame, max_keys: int | None = None) -> tuple[DataFrame, bool]:
     """Keep one stored copy of each capture, without shuffling pages.
 
     ``pages`` must come straight from a Parquet scan.  Copies share a
@@ -83,7 +83,10 @@ def drop_page_copies(pages: DataFrame, max_keys: int = MAX_COPY_KEYS) -> tuple[D
     applied as a filter in the same scan.  Returns ``(pages, True)``, or
     ``(pages, False)`` unchanged when more than ``max_keys`` ids have copies,
     in which case callers remove copies after extraction instead.
+    ``max_keys`` defaults to ``MAX_COPY_KEYS``.
     """
+    if max_keys is None:
+        max_keys = MAX_COPY_KEYS
     ident = F.struct(
         F.xxhash64(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.row_index").alias("row"),

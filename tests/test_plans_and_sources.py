@@ -80,3 +80,14 @@ def test_command_line_runs_a_job(data_root):
     import duckdb
 
     assert duckdb.execute(f"SELECT count(*) FROM '{out}/*.parquet'").fetchone()[0] > 0
+
+
+def test_copy_fallback_gives_the_same_listings(spark, data_root, monkeypatch):
+    from docharvest.operators import pages as pages_module
+
+    tables = os.path.join(data_root, "odd")  # holds a capture stored twice
+    scan_level = sorted(listing_jobs.listing_records_typed(spark, tables).collect())
+    monkeypatch.setattr(pages_module, "MAX_COPY_KEYS", 0)
+    fallback = listing_jobs.listing_records_typed(spark, tables)
+    assert "hashpartitioning" in _plan(fallback)  # copies now removed from the records
+    assert sorted(fallback.collect()) == scan_level
