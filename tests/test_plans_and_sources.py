@@ -91,3 +91,15 @@ def test_copy_fallback_gives_the_same_listings(spark, data_root, monkeypatch):
     fallback = listing_jobs.listing_records_typed(spark, tables)
     assert "hashpartitioning" in _plan(fallback)  # copies now removed from the records
     assert sorted(fallback.collect()) == scan_level
+
+
+def test_ingest_validation_writes_each_usable_capture_once(spark, data_root):
+    from docharvest.plans.page_jobs import validate_page_ingest
+    from docharvest.sources.tables import read_portal_pages
+
+    pages = read_portal_pages(spark, os.path.join(data_root, "odd", "portal_pages.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    summary = validate_page_ingest(pages, f"{out}/valid", f"{out}/bad").collect()
+    valid = spark.read.parquet(f"{out}/valid")
+    assert valid.count() == valid.select("page_id").distinct().count() == sum(r.valid for r in summary)
+    assert any(r.copies > 1 for r in summary)
