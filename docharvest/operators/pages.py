@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 
 from docharvest.functions.html import html_title, listing_span_ids, normalize_newlines
 from docharvest.operators import python_tasks
+from docharvest.operators.partitioning import keep_one_per_key_in_scan
 from docharvest.operators.partitioning import spread as _spread
 
 # Page titles that tell report pages and landing pages apart, and the class
@@ -85,27 +86,7 @@ def drop_page_copies(pages: DataFrame, max_keys: int | None = None) -> tuple[Dat
     in which case callers remove copies after extraction instead.
     ``max_keys`` defaults to ``MAX_COPY_KEYS``.
     """
-    if max_keys is None:
-        max_keys = MAX_COPY_KEYS
-    ident = F.struct(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    )
-    copies = (
-        pages.select("page_id", ident.alias("ident"))
-        .groupBy("page_id")
-        .agg(F.count("*").alias("n"), F.min("ident").alias("keep"))
-        .where(F.col("n") > 1)
-        .select("page_id", "keep")
-    )
-    n = copies.count()
-    if n == 0:
-        return pages, True
-    if n > max_keys:
-        return pages, False
-    flagged = pages.withColumn("_ident", ident).join(F.broadcast(copies), "page_id", "left")
-    kept = flagged.where(F.col("keep").isNull() | (F.col("_ident") == F.col("keep")))
-    return kept.drop("_ident", "keep"), True
+    return keep_one_per_key_in_scan(pages, ["page_id"], max_keys=MAX_COPY_KEYS if max_keys is None else max_keys)
 
 
 def page_title(html: Column | str = "html") -> Column:

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Repeated keys broadcast at most when picking one row per key in the scan
+# (key, order value and 16 bytes of row identity each, well under 100 MB).
+MAX_REPEATED_KEYS = 2_000_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -20,3 +25,42 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         pass
     return df
+
+
+def keep_one_per_key_in_scan(
+    df: DataFrame, key: list[str], order: str | None = None, max_keys: int | None = None
+) -> tuple[DataFrame, bool]:
+    """Keep one stored row per ``key`` without shuffling the rows.
+
+    ``df`` must come straight from a Parquet scan.  A narrow aggregation
+    over the key, ``order`` and each row's position (file and row index)
+    finds the keys stored more than once and the row to keep: the greatest
+    ``order``, ties broken by position (copies that are identical may keep
+    any).  That list is checked against ``max_keys`` (default
+    ``MAX_REPEATED_KEYS``), broadcast and applied as a filter in the same
+    scan.  Returns ``(rows, True)``, or ``(df, False)`` unchanged when too
+    many keys repeat, in which case callers reduce to one row per key later.
+    """
+    if max_keys is None:
+        max_keys = MAX_REPEATED_KEYS
+    ident = F.struct(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    rank = F.struct(*([F.col(order)] if order else []), ident.alias("ident"))
+    repeated = (
+        df.select(*key, rank.alias("rank"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("_n"), F.max("rank").alias("_best"))
+        .where(F.col("_n") > 1)
+        .select(*[F.col(k).alias(f"_k_{k}") for k in key], F.col("_best.ident").alias("_keep"))
+    )
+    n = repeated.count()
+    if n == 0:
+        return df, True
+    if n > max_keys:
+        return df, False
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key]
+    flagged = df.withColumn("_ident", ident).join(F.broadcast(repeated), cond, "left")
+    kept = flagged.where(F.col("_keep").isNull() | (F.col("_ident") == F.col("_keep")))
+    return kept.drop("_ident", "_keep", *[f"_k_{k}" for k in key]), True

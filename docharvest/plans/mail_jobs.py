@@ -24,6 +24,7 @@ from docharvest.operators.mail import (
     raw_problem,
     with_token_link,
 )
+from docharvest.operators.partitioning import keep_one_per_key_in_scan
 from docharvest.session import ensure_checkpoint_dir
 from docharvest.sources.tables import read_agent_senders, read_mail_messages, table_path
 
@@ -54,15 +55,20 @@ def decoded_latest(
 ) -> DataFrame:
     """Each message once (its latest export), with decoded headers and hrefs.
 
-    ``columns`` selects the decoded columns carried through the de-dup
-    (all of them when None).
+    The latest export of each message is picked in the scan (a bounded,
+    broadcast list of re-exported keys), so only those rows are decoded and
+    nothing is shuffled to remove re-exports.  When too many messages are
+    re-exported, all rows are decoded and reduced afterwards on the narrow
+    decoded rows; ``columns`` selects the decoded columns carried through
+    that reduction (all of them when None).
     """
     if keep is None:
         keep = ["mailbox", "msg_id", "received_at", "exported_at"]
-    decoded = decode_messages(_messages(spark, tables_dir), keep=keep, with_body=with_body)
+    latest, unique = keep_one_per_key_in_scan(_messages(spark, tables_dir), MESSAGE_KEY, order="exported_at")
+    decoded = decode_messages(latest, keep=keep, with_body=with_body)
     if columns is not None:
         decoded = decoded.select(*keep, *columns)
-    return latest_exports(decoded)
+    return decoded if unique else latest_exports(decoded)
 
 
 def token_links(
@@ -140,10 +146,14 @@ def messages_with_label(spark: SparkSession, tables_dir: str, label: str = "UNRE
 
 
 def message_export_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per message: its latest export, all columns unchanged."""
+    """One row per message: its latest export, all columns unchanged.
+
+    Picked in the scan when the re-exported keys fit the broadcast bound, so
+    the raw messages are not shuffled; otherwise one ``max_by`` aggregate.
+    """
     msgs = _messages(spark, tables_dir)
-    latest = latest_exports(msgs)
-    return latest.select(*msgs.columns)
+    latest, unique = keep_one_per_key_in_scan(msgs, MESSAGE_KEY, order="exported_at")
+    return latest.select(*msgs.columns) if unique else latest_exports(msgs).select(*msgs.columns)
 
 
 def mailbox_message_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,3 +103,15 @@ def test_ingest_validation_writes_each_usable_capture_once(spark, data_root):
     valid = spark.read.parquet(f"{out}/valid")
     assert valid.count() == valid.select("page_id").distinct().count() == sum(r.valid for r in summary)
     assert any(r.copies > 1 for r in summary)
+
+
+def test_reexport_fallback_gives_the_same_messages(spark, data_root, monkeypatch):
+    from docharvest.operators import partitioning
+
+    tables = os.path.join(data_root, "odd")  # holds re-exported messages
+    scan_level = sorted(mail_jobs.decoded_messages(spark, tables).collect())
+    exports = sorted(mail_jobs.message_export_dedup(spark, tables).select("mailbox", "msg_id", "exported_at").collect())
+    monkeypatch.setattr(partitioning, "MAX_REPEATED_KEYS", 0)
+    assert sorted(mail_jobs.decoded_messages(spark, tables).collect()) == scan_level
+    fallback_exports = mail_jobs.message_export_dedup(spark, tables).select("mailbox", "msg_id", "exported_at")
+    assert sorted(fallback_exports.collect()) == exports
