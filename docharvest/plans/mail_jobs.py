@@ -51,20 +51,29 @@ TOKEN_COLUMNS = ["decoded", "from_header", "date_header", "hrefs"]
 
 
 def decoded_latest(
-    spark: SparkSession, tables_dir: str, with_body: bool = False, keep=None, columns=TOKEN_COLUMNS
+    spark: SparkSession,
+    tables_dir: str,
+    with_body: bool = False,
+    keep=None,
+    columns=TOKEN_COLUMNS,
+    in_scan: bool = False,
 ) -> DataFrame:
     """Each message once (its latest export), with decoded headers and hrefs.
 
-    The latest export of each message is picked in the scan (a bounded,
-    broadcast list of re-exported keys), so only those rows are decoded and
-    nothing is shuffled to remove re-exports.  When too many messages are
-    re-exported, all rows are decoded and reduced afterwards on the narrow
-    decoded rows; ``columns`` selects the decoded columns carried through
-    that reduction (all of them when None).
+    By default every export is decoded and re-exports are reduced on the
+    narrow decoded rows (``columns`` selects what is carried; all columns
+    when None) with one partially aggregated ``max_by``.  With ``in_scan``
+    the latest export is picked in the scan instead (a bounded, broadcast
+    list of re-exported keys), so only those rows are decoded and nothing is
+    shuffled; worth it when the decoded rows are wide (message bodies).
     """
     if keep is None:
         keep = ["mailbox", "msg_id", "received_at", "exported_at"]
-    latest, unique = keep_one_per_key_in_scan(_messages(spark, tables_dir), MESSAGE_KEY, order="exported_at")
+    messages = _messages(spark, tables_dir)
+    if in_scan:
+        latest, unique = keep_one_per_key_in_scan(messages, MESSAGE_KEY, order="exported_at")
+    else:
+        latest, unique = messages, False
     decoded = decode_messages(latest, keep=keep, with_body=with_body)
     if columns is not None:
         decoded = decoded.select(*keep, *columns)
@@ -126,7 +135,7 @@ def agent_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message once, with its decoded headers and HTML body."""
     keep = ["mailbox", "msg_id", "received_at", "exported_at", "snippet"]
-    latest = decoded_latest(spark, tables_dir, with_body=True, keep=keep, columns=None)
+    latest = decoded_latest(spark, tables_dir, with_body=True, keep=keep, columns=None, in_scan=True)
     return latest.select(
         "mailbox", "msg_id", "received_at", "decoded", "from_header", "subject",
         "date_header", "content_type", "body_html", "snippet",
