@@ -115,3 +115,17 @@ def test_reexport_fallback_gives_the_same_messages(spark, data_root, monkeypatch
     assert sorted(mail_jobs.decoded_messages(spark, tables).collect()) == scan_level
     fallback_exports = mail_jobs.message_export_dedup(spark, tables).select("mailbox", "msg_id", "exported_at")
     assert sorted(fallback_exports.collect()) == exports
+
+
+def test_command_line_parameters_follow_the_job_signature():
+    import pytest
+
+    from docharvest.cli import _params, jobs
+
+    available = jobs()
+    assert _params(available["top_towns_per_county"], ["top=5"]) == {"top": 5}
+    assert _params(available["listing_snapshot"], ["run_date=2026-06-30"]) == {"run_date": "2026-06-30"}
+    with pytest.raises(SystemExit):
+        _params(available["listing_snapshot"], ["no_such_parameter=1"])
+    with pytest.raises(SystemExit):
+        _params(available["listing_snapshot"], ["run_date"])
