@@ -13,8 +13,20 @@ from docharvest.llm.quality_ranking import KEEP_SCORE, train_quality_model, with
 from docharvest.llm.simhash_links import near_duplicates
 from docharvest.llm.source_mixing import mix_sources
 from docharvest.llm.token_shards import read_token_shards, write_token_shards
+from docharvest.llm.url_rules import judge_urls, prefix_rules
+from docharvest.llm.vector_graph import nearest_neighbours
+from docharvest.llm.web_archive import read_captures, read_records, write_archives, write_index
 from docharvest.session import run_folder
 
+#: Which pages may be used: the longest rule that fits a URL decides.
+PAGE_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -68,3 +80,22 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Sampling rate of every document for a damped mix of sources, languages and topics."""
     mixed = mix_sources(_table(spark, tables, "documents"))
     return mixed.select("row.doc_id", "source", "lang", "topic", "tokens", "rate", "sampled")
+
+
+def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path and verdict of every page's URL by ``PAGE_RULES``."""
+    judged = judge_urls(_table(spark, tables, "pages").select("page_id", "url"), prefix_rules(spark, PAGE_RULES))
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def page_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages, index the captures, and read every record back through the index."""
+    folder = run_folder(spark, "archive")
+    write_index(write_archives(_table(spark, tables, "pages").select("page_id", "url", "html"), folder), folder)
+    return read_records(read_captures(spark, folder))
+
+
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, tables, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

@@ -36,49 +36,22 @@ DICTIONARY_DOCS = 1_000
 DICTIONARY_SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 64 * 1024
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 # A blank between two characters that no Unicode version counts as white space.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~¡-ᙿ]) (?=[!-~¡-ᙿ])")
-_ODD_SPACE = re.compile(r"\s\s|[^!-~¡-ᙿ\s] | [^!-~¡-ᙿ\s]")
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
-
-
-class PieceIds(dict):
-    """Token ids, as bytes, of pieces of text; a missing piece is encoded by the tokenizer."""
-
-    def __init__(self, tokenizer, before: str):
-        super().__init__()
-        self.tokenizer, self.before = tokenizer, before
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        plain = _PLAIN_WORD.fullmatch(piece)
-        if plain and plain[2]:
-            ids = b""
-            for part in (self.before + plain[1], plain[2]):
-                if part not in self.words:
-                    self.words[part] = self.encode(part)
-                ids += self.words[part]
-        else:
-            ids = self.encode(self.before + piece)
-        self[piece] = ids
-        return ids
+# Characters beside which a blank may belong to the text before it.
+_UNUSUAL = re.compile(r"[^\n -~¡-ᙿ]")
+_MARKED_WORD = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
 
 
 class TextEncoder:
     """Encodes whole texts with a ``tokenizers`` file.
 
     Byte-level tokenizers with the usual word pattern never join characters
-    across a single blank between words, so each distinct word is encoded
-    once and remembered.  Other tokenizers encode every text in one go.
+    across a single blank or line end between words, nor across the end of a
+    word, so each distinct word is encoded once and remembered.  Other
+    tokenizers encode every text in one go.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -86,16 +59,57 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.by_word = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in str(self.tokenizer.pre_tokenizer)
-        self.first, self.later = PieceIds(self.tokenizer, ""), PieceIds(self.tokenizer, " ")
+        self.known: dict[str, bytes] = {}  # ids by piece, with the blank or line end before it
+        self.marks: dict[str, bytes] = {}
+        first = np.zeros(self.tokenizer.get_vocab_size() + 1, "U1")
+        for token, i in self.tokenizer.get_vocab().items():
+            first[i] = token[0]
+        self.begins = {" ": first == "Ġ", "\n": first == "Ċ"}  # the tokenizer's signs for blanks and line ends
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return b""
         if not self.by_word:
-            return self.first.encode(text)
-        pieces = _BETWEEN_WORDS.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-        return self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:]))
+            return self._ids(text).tobytes()
+        first, *pieces = self._pieces(text)
+        if len(self.known) >= REMEMBERED:
+            # Frequent words came early: forget the half that came last.
+            for _ in range(len(self.known) // 2):
+                self.known.popitem()
+        new = set(pieces).difference(self.known)
+        if new:
+            self._learn(new)
+        return self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, pieces))
+
+    def _pieces(self, text: str) -> list[str]:
+        """The text cut before single blanks and line ends; a piece lacks its blank but keeps its line end."""
+        if _UNUSUAL.search(text) or "  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[0] in " \n" or text[-1] in " \n":
+            return _BETWEEN_WORDS.split(text)
+        return text.replace("\n", " \n").split(" ")
+
+    def _learn(self, new: set[str]) -> None:
+        known = self.known
+        marked = {p: m for p in new if (m := _MARKED_WORD.fullmatch(p))}
+        words = {m[1] for m in marked.values()}.difference(known)
+        lines = {w for w in words if w[0] == "\n"}
+        for before, part in ((" ", list(words - lines)), ("\n", list(lines))):
+            # Encoding new words together takes half the time of single calls.
+            for first in range(0, len(part), 100):
+                some = part[first : first + 100]
+                ids = self._ids("".join(some) if before == "\n" else " " + " ".join(some))
+                raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.begins[before][ids])).tolist()
+                known.update(zip(some, (raw[s:e] for s, e in zip(starts, [*starts[1:], len(raw)]))))
+        for piece in new:
+            if piece not in marked:
+                known[piece] = self._ids(piece if piece[:1] == "\n" else " " + piece).tobytes()
+            elif marks := marked[piece][2]:
+                if marks not in self.marks:
+                    self.marks[marks] = self._ids(marks).tobytes()
+                known[piece] = known[marked[piece][1]] + self.marks[marks]
 
 
 @lru_cache(maxsize=1)
