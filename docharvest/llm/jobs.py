@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docharvest.llm.decontamination import find_contamination
 from docharvest.llm.quality_ranking import KEEP_SCORE, train_quality_model, with_quality
+from docharvest.llm.repeated_text import remove_repeats
 from docharvest.llm.simhash_links import near_duplicates
 from docharvest.llm.source_mixing import mix_sources
 from docharvest.llm.token_shards import read_token_shards, write_token_shards
@@ -99,3 +100,13 @@ def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, tables, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the bytes of strings that occur before."""
+    cut = remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
