@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docharvest.llm.batches import in_small_batches
 from docharvest.llm.word_hashes import gram_hashes, winnow, word_hashes
 from docharvest.session import run_folder
 
@@ -130,7 +131,7 @@ def find_contamination(
     sizes = sorted(r[0] for r in hashes.select("size").distinct().collect())  # WINDOW_WORDS values at most
 
     scan = _scanner(_bit_table(hashes), sizes)(F.col(text_col))
-    docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), scan.alias("s")).select(
+    in_small_batches(docs).select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), scan.alias("s")).select(
         "doc_id", "text_hash", "s.*"
     ).write.parquet(f"{folder}/scan")
     scanned = spark.read.parquet(f"{folder}/scan")

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docharvest.llm.batches import in_small_batches
 from docharvest.llm.word_hashes import mix
 from docharvest.session import run_folder
 
@@ -202,7 +203,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     folder = run_folder(spark, "repeated-text")
     doc, mark = document_key(id_col, text_col)
-    texts = docs.select(doc.alias("doc"), mark.alias("mark"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(doc.alias("doc"), mark.alias("mark"), F.col(text_col).alias("text"))
 
     anchors = texts.mapInArrow(_anchors, "anchor long, doc long, place long")
     often = F.count("*").over(Window.partitionBy("anchor"))

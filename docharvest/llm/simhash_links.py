@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docharvest.llm.batches import in_small_batches
 from docharvest.llm.components import connected_components
 from docharvest.session import run_folder
 
@@ -72,7 +73,7 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", shingle_words: int
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
-    return docs.withColumn("fingerprint", hashed(F.col(text_col)))
+    return in_small_batches(docs).withColumn("fingerprint", hashed(F.col(text_col)))
 
 
 def _merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

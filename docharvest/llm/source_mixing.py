@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docharvest.llm.batches import in_small_batches
 from docharvest.llm.word_hashes import word_hashes
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -155,7 +156,7 @@ def mix_sources(
     """
     text = F.col(text_col)
     tokens = F.when(F.length(text) > 0, F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).otherwise(0)
-    nearest = topic_finder(fit_topics(docs, id_col, text_col))
+    nearest = topic_finder(fit_topics(in_small_batches(docs), id_col, text_col))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 40)) / F.lit(float(1 << 40))
     measured = docs.select(
         F.struct("*").alias("row"), "source", "lang", nearest(text).alias("topic"), tokens.cast("long").alias("tokens"), drawn.alias("drawn")

@@ -27,6 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docharvest.llm.batches import in_small_batches
 from docharvest.llm.shared_files import new_file, open_file, open_store
 
 MAGIC = b"TOKSHRD1"
@@ -36,7 +37,7 @@ DICTIONARY_DOCS = 1_000
 DICTIONARY_SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 64 * 1024
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 # A blank between two characters that no Unicode version counts as white space.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~¡-ᙿ]) (?=[!-~¡-ᙿ])")
@@ -61,6 +62,7 @@ class TextEncoder:
         self.by_word = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in str(self.tokenizer.pre_tokenizer)
         self.known: dict[str, bytes] = {}  # ids by piece, with the blank or line end before it
         self.marks: dict[str, bytes] = {}
+        self.met = bytearray(1 << 22)  # by hash: pieces met before, as most are met only once
         first = np.zeros(self.tokenizer.get_vocab_size() + 1, "U1")
         for token, i in self.tokenizer.get_vocab().items():
             first[i] = token[0]
@@ -80,10 +82,14 @@ class TextEncoder:
             # Frequent words came early: forget the half that came last.
             for _ in range(len(self.known) // 2):
                 self.known.popitem()
-        new = set(pieces).difference(self.known)
-        if new:
-            self._learn(new)
-        return self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, pieces))
+        added = self._learn(set(pieces).difference(self.known))
+        ids = self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, pieces))
+        for piece in added:
+            slot = hash(piece) & 0x3FFFFF
+            if not self.met[slot]:
+                self.met[slot] = 1
+                del self.known[piece]
+        return ids
 
     def _pieces(self, text: str) -> list[str]:
         """The text cut before single blanks and line ends; a piece lacks its blank but keeps its line end."""
@@ -91,7 +97,8 @@ class TextEncoder:
             return _BETWEEN_WORDS.split(text)
         return text.replace("\n", " \n").split(" ")
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: set[str]) -> set[str]:
+        """Put the ids of new pieces, and of the words in them, into ``known``; returns all that it added."""
         known = self.known
         marked = {p: m for p in new if (m := _MARKED_WORD.fullmatch(p))}
         words = {m[1] for m in marked.values()}.difference(known)
@@ -110,6 +117,7 @@ class TextEncoder:
                 if marks not in self.marks:
                     self.marks[marks] = self._ids(marks).tobytes()
                 known[piece] = known[marked[piece][1]] + self.marks[marks]
+        return new | words
 
 
 @lru_cache(maxsize=1)
@@ -149,7 +157,7 @@ def write_token_shards(
     text; a null id comes first.  An empty table gives an empty list.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     raw = train_dictionary(texts, tokenizer_file)
     digest = hashlib.sha256(raw).digest()
     store, path = open_store(f"{folder}/{digest.hex()}.dict")

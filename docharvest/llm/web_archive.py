@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docharvest.llm.batches import in_small_batches
 from docharvest.llm.shared_files import new_file, open_file, read_range
 
 #: Captures in a block of the index.
@@ -86,7 +87,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         .where("n > 1")
     )
     marked = (
-        pages.select("page_id", "url", "html", digest.alias("digest"), url_key(F.col("url")).alias("url_key"))
+        in_small_batches(pages)
+        .select("page_id", "url", "html", digest.alias("digest"), url_key(F.col("url")).alias("url_key"))
         .join(repeated, F.col("digest") == F.col("same"), "left")
         .select("page_id", "url", "html", "url_key", F.when(F.col("page_id") != F.col("first_id"), F.col("first_id")).alias("refers_to"))
     )
