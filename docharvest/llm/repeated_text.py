@@ -6,15 +6,17 @@ starts earlier: in a document with a smaller id, or before in the same one.
 Sorting all suffixes of a corpus at once isn't possible, and most text never
 repeats.  So each string of ``SPAN_BYTES`` bytes is filed under its smallest
 hash of ``GRAM_BYTES`` bytes, its anchor, which equal strings share.  Strings
-that follow each other mostly have the same anchor and form one segment.  Text
-under an anchor that occurs once is done.  The segments of other anchors meet
-in buckets of bounded size.  There, shards of segments get a Burrows-Wheeler
+that follow each other mostly have the same anchor and form one segment.  Copies of a
+segment are one, told by 128 bits of hashes.  An anchor with a single segment is
+done: its first copy is kept whole.  Where different segments share an anchor,
+strings may be equal in part of them.  These segments meet in buckets of bounded
+size.  There, shards of segments get a Burrows-Wheeler
 transform each, and the transforms are merged by refining how they interleave:
 after n passes all suffixes are in order by n bytes, and those with equal
 prefixes of n bytes form an interval.  The intervals of ``SPAN_BYTES`` bytes are the
 repeated strings, and the first occurrence of each is kept.
 
-Equal segments are one with many occurrences.  A frequent anchor's segments are
+A frequent anchor's segments are
 spread over buckets, and the buckets' first occurrences are compared at the end.
 """
 
@@ -29,13 +31,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docharvest.llm.batches import in_small_batches
-from docharvest.llm.word_hashes import mix
+from docharvest.llm.word_hashes import mix, powers
 from docharvest.session import run_folder
 
 SPAN_BYTES = 100
 GRAM_BYTES = 32
 #: Bytes of segments in a bucket and in a shard, about.
-BUCKET_BYTES = 1 << 21
+BUCKET_BYTES = 1 << 19
 SHARD_BYTES = 1 << 18
 #: An anchor with more occurrences is spread over several buckets.
 SPREAD_ABOVE = 5_000
@@ -51,12 +53,14 @@ def _part(place: F.Column, name: str) -> F.Column:
     return F.shiftright(place, shift).bitwiseAND(F.lit((1 << bits) - 1))
 
 
-def segments(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, offset and number of strings of each segment of a text."""
+def segments(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, hash, offset and number of strings of each segment of a text."""
     found = []
     width = SPAN_BYTES - GRAM_BYTES + 1
     for first in range(0, len(raw) - SPAN_BYTES + 1, _PIECE):
         hashes = _BYTE_VALUE[raw[first : first + _PIECE + SPAN_BYTES - 1]]
+        up, down = powers(_PIECE + SPAN_BYTES)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
         step = 1
         while step < GRAM_BYTES:
             hashes = hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step, 1 << 64)) + hashes[step:]
@@ -72,9 +76,11 @@ def segments(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             least = np.minimum(least[: step - width], least[width - step :])
         anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        found.append((hashes[anchor[starts]], starts + first, np.diff(np.append(starts, len(anchor)))))
+        count = np.diff(np.append(starts, len(anchor)))
+        whole = mix((sums[starts + count + SPAN_BYTES - 1] - sums[starts]) * down[starts] + count.astype(np.uint64))
+        found.append((hashes[anchor[starts]], whole, starts + first, count))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -82,11 +88,11 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             text = batch.column("text")[row].as_py()
-            anchor, at, count = segments(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
+            anchor, whole, at, count = segments(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
             if len(at):
                 place = batch.column("mark")[row].as_py() << 39 | at << 8 | count
                 doc = np.full(len(at), batch.column("doc")[row].as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(place)], ["anchor", "doc", "place"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(doc), pa.array(place)], ["anchor", "content", "doc", "place"])
 
 
 def transform(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,12 +121,17 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     its group of suffixes with equal prefixes.
     """
     symbols = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    kind = np.uint8 if len(transforms) < 256 else np.uint16
+    shard = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
     ends = shard[symbols == 0]
     interval = np.zeros(len(symbols), np.int32)
     merged = np.empty_like(symbols)
     for _ in range(depth):
-        merged[np.argsort(shard, kind="stable")] = symbols
+        if len(transforms) <= 4:
+            for k, own in enumerate(transforms):
+                merged[shard == k] = own
+        else:
+            merged[np.argsort(shard, kind="stable")] = symbols
         # A suffix moves to where its extension by the byte before it belongs.
         source = np.argsort(merged, kind="stable")
         byte, interval, shard = merged[source], interval[source], shard[source]
@@ -159,17 +170,22 @@ _FIRST = "doc long, place long, string binary"
 def _first_strings(key: tuple, table: pa.Table) -> pa.Table:
     """The first occurrence of each string in a bucket of distinct segments.
 
-    As the place of a single string each; with the string's digest if other
-    buckets may have it too.
+    As places of runs of strings; a string that other buckets may have, too, is
+    alone and has its digest.
     """
     texts = table.column("segment").to_pylist()
     doc, place, shared = (table.column(n).to_numpy() for n in ("doc", "place", "shared"))
     text, offset, interval = equal_strings(texts)
     order = np.lexsort((place[text] + (offset << 8), doc[text], interval))
     best = order[np.concatenate([[True], interval[order[1:]] != interval[order[:-1]]])] if len(order) else order
+    best = best[np.lexsort((offset[best], text[best]))]
     text, offset = text[best], offset[best]
+    alone = shared[text]
+    starts = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (offset[1:] != offset[:-1] + 1) | alone[1:]])) if len(text) else text
+    count = np.diff(np.append(starts, len(text)))
+    text, offset = text[starts], offset[starts]
     digests = [hashlib.md5(texts[t][o : o + SPAN_BYTES]).digest() if shared[t] else None for t, o in zip(text.tolist(), offset.tolist())]
-    return pa.table({"doc": doc[text], "place": (place[text] + (offset << 8)) & ~255 | 1, "string": pa.array(digests, pa.binary())})
+    return pa.table({"doc": doc[text], "place": (place[text] + (offset << 8)) & ~255 | count, "string": pa.array(digests, pa.binary())})
 
 
 def _slices(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -180,14 +196,18 @@ def _slices(texts: pa.Array, places: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.binary()))
 
 
+def _starts(places: pa.Scalar) -> np.ndarray:
+    """Offsets of all strings of some segments."""
+    place = np.array(places.as_py() or [], np.int64)
+    at, count = place >> 8 & 0x7FFFFFFF, place & 255
+    return np.repeat(at - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _spans(places: pa.Array, kept: pa.Array) -> pa.Array:
     """Maximal runs of bytes in strings at ``places`` that aren't first occurrences."""
     out = []
     for own, first in zip(places, kept):
-        place = np.array(own.as_py(), np.int64)
-        at, count = place >> 8 & 0x7FFFFFFF, place & 255
-        starts = np.repeat(at - np.cumsum(count) + count, count) + np.arange(count.sum())
-        starts = np.setdiff1d(starts, np.array(first.as_py() or [], np.int64) >> 8 & 0x7FFFFFFF)
+        starts = np.setdiff1d(_starts(own), _starts(first))
         new = np.flatnonzero(np.concatenate([[True], np.diff(starts) > SPAN_BYTES])) if len(starts) else starts
         last = np.append(new[1:] - 1, len(starts) - 1) if len(starts) else starts
         out.append([{"start": s, "end": e} for s, e in zip(starts[new].tolist(), (starts[last] + SPAN_BYTES).tolist())])
@@ -205,18 +225,27 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     doc, mark = document_key(id_col, text_col)
     texts = in_small_batches(docs).select(doc.alias("doc"), mark.alias("mark"), F.col(text_col).alias("text"))
 
-    anchors = texts.mapInArrow(_anchors, "anchor long, doc long, place long")
-    often = F.count("*").over(Window.partitionBy("anchor"))
-    repeated = anchors.withColumn("n", often).where("n > 1")
-    by_doc = repeated.groupBy("doc", _part(F.col("place"), "text").alias("mark")).agg(F.collect_set(F.struct("place", "anchor", "n")).alias("found"))
+    anchors = texts.mapInArrow(_anchors, "anchor long, content long, doc long, place long")
+    same = Window.partitionBy("anchor")
+    repeated = anchors.select(
+        "anchor", "doc", "place", F.count("*").over(same).alias("n"),
+        (F.min("content").over(same) != F.max("content").over(same)).alias("mixed"),
+        F.min(F.struct("doc", "place")).over(same).alias("first"),
+    ).where("n > 1")
+    is_first = F.struct("doc", "place") == F.col("first")
+    by_doc = repeated.groupBy("doc", _part(F.col("place"), "text").alias("mark")).agg(
+        F.collect_set("place").alias("places"),
+        F.collect_set(F.when(~F.col("mixed") & is_first, F.col("place"))).alias("kept"),
+        F.collect_set(F.when(F.col("mixed"), F.struct("place", "anchor", "n"))).alias("mixed"),
+    )
     by_doc.write.parquet(f"{folder}/places")
     by_doc = spark.read.parquet(f"{folder}/places")
 
-    total = by_doc.agg(F.sum(F.size("found"))).first()[0] or 0
+    total = by_doc.agg(F.sum(F.size("mixed"))).first()[0] or 0
     buckets = max(1, total * (SPAN_BYTES + GRAM_BYTES) // BUCKET_BYTES)
-    sliced = F.arrow_udf(_slices, "array<binary>")(F.col("text"), F.col("found.place"))
-    cut = texts.join(by_doc, ["doc", "mark"]).select("doc", "found", sliced.alias("segment"))
-    rows = cut.select("doc", F.explode(F.arrays_zip("found", "segment")).alias("s")).select("doc", "s.found.*", "s.segment")
+    sliced = F.arrow_udf(_slices, "array<binary>")(F.col("text"), F.col("mixed.place"))
+    cut = texts.join(by_doc.where(F.size("mixed") > 0).drop("places", "kept"), ["doc", "mark"]).select("doc", "mixed", sliced.alias("segment"))
+    rows = cut.select("doc", F.explode(F.arrays_zip("mixed", "segment")).alias("s")).select("doc", "s.mixed.*", "s.segment")
     spread = F.when(F.col("n") > SPREAD_ABOVE, F.pmod(F.xxhash64("segment"), F.ceil(F.col("n") / SPREAD_ABOVE))).otherwise(0)
     distinct = (
         rows.groupBy(F.pmod(F.xxhash64("anchor", spread), F.lit(buckets)).alias("bucket"), "segment", (F.col("n") > SPREAD_ABOVE).alias("shared"))
@@ -226,10 +255,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct.groupBy("bucket").applyInArrow(_first_strings, _FIRST).write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
     shared = first.where("string is not null").groupBy("string").agg(F.min(F.struct("doc", "place")).alias("f")).select("f.*")
-    kept = first.where("string is null").select("doc", "place").union(shared)
-    kept = kept.groupBy("doc", _part(F.col("place"), "text").alias("mark")).agg(F.collect_list("place").alias("kept"))
-    spans = F.arrow_udf(_spans, "array<struct<start:bigint,end:bigint>>")(F.col("found.place"), F.col("kept"))
-    by_doc.join(kept, ["doc", "mark"], "left").select("doc", "mark", spans.alias("spans")).where(F.size("spans") > 0).write.parquet(f"{folder}/spans")
+    found = first.where("string is null").select("doc", "place").union(shared)
+    found = found.groupBy("doc", _part(F.col("place"), "text").alias("mark")).agg(F.collect_list("place").alias("found"))
+    kept = F.concat("kept", F.coalesce("found", F.array().cast("array<bigint>")))
+    spans = F.arrow_udf(_spans, "array<struct<start:bigint,end:bigint>>")(F.col("places"), kept)
+    by_doc.join(found, ["doc", "mark"], "left").select("doc", "mark", spans.alias("spans")).where(F.size("spans") > 0).write.parquet(f"{folder}/spans")
     return spark.read.parquet(f"{folder}/spans")
 
 

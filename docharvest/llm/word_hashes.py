@@ -15,15 +15,15 @@ _IN_WORD[ord("A") : ord("Z") + 1] = True
 _BYTE_VALUE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_known_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _up_and_down(n: int) -> list[np.ndarray]:
+def powers(n: int) -> list[np.ndarray]:
     """The first ``n`` powers of an odd number and of its inverse modulo 2^64."""
-    if len(_powers[0]) < n:
+    if len(_known_powers[0]) < n:
         for k, base in enumerate((_ODD, pow(_ODD, -1, 1 << 64))):
-            _powers[k] = np.multiply.accumulate(np.append(np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)))
-    return _powers
+            _known_powers[k] = np.multiply.accumulate(np.append(np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)))
+    return _known_powers
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -53,7 +53,7 @@ def word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             inside = inside[: last - first]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
         starts, ends = edges[::2], edges[1::2]
-        up, down = _up_and_down(last - first + 1)
+        up, down = powers(last - first + 1)
         sums = np.zeros(last - first + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[raw[first:last]] * up[: last - first], out=sums[1:])
         found.append((starts + first, ends + first, mix((sums[ends] - sums[starts]) * down[starts])))
