@@ -7,6 +7,8 @@ that counting listings needs no Python at all.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +28,27 @@ def strip_comments_and_scripts(c) -> Column:
     return F.regexp_replace(F.regexp_replace(col_(c), _COMMENT, ""), _RAW_TEXT, "")
 
 
+_NAMES = sorted(name[:-1] for name in html5 if name[-1] == ";")
+
+
+def decode_references(c) -> Column:
+    """Decode all character references that end with a semicolon."""
+    pieces = F.split(col_(c), "&")
+    named = F.map_from_arrays(F.lit(_NAMES), F.lit([html5[f"{name};"] for name in _NAMES]))
+
+    def decoded(piece: Column) -> Column:
+        number = F.regexp_extract(piece, r"\A#([0-9]{1,7});", 1)
+        hexadecimal = F.regexp_extract(piece, r"\A#[xX]([0-9a-fA-F]{1,6});", 1)
+        code = F.when(number != "", F.hex(number.cast("long"))).when(hexadecimal != "", hexadecimal)
+        name = F.regexp_extract(piece, r"\A([A-Za-z][A-Za-z0-9]*);", 1)
+        character = F.coalesce(F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"), F.try_element_at(named, name))
+        return F.coalesce(F.concat(character, F.regexp_replace(piece, r"\A[^;]*;", "")), F.concat(F.lit("&"), piece))
+
+    return F.concat(F.get(pieces, 0), F.array_join(F.transform(F.slice(pieces, 2, F.size(pieces)), decoded), ""))
+
+
 def decode_basic_entities(c) -> Column:
-    """Decode the character references that appear in titles and URLs."""
+    """Decode the character references that appear in URLs."""
     out = col_(c)
     for ent, ch in (
         ("&lt;", "<"),
@@ -47,7 +68,7 @@ _TITLE = r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>"
 
 def _title_in(text: Column) -> Column:
     raw = F.regexp_extract(text, _TITLE, 1)
-    return F.when(text.rlike(_TITLE), collapse_ws(decode_basic_entities(raw)))
+    return F.when(text.rlike(_TITLE), collapse_ws(F.when(raw.contains("&"), decode_references(raw)).otherwise(raw)))
 
 
 def html_title(c) -> Column:
@@ -76,7 +97,7 @@ def listing_span_ids(c) -> Column:
     clean = strip_comments_and_scripts(c)
     ids = F.regexp_extract_all(
         clean,
-        F.lit(r"""<(?i:span)\s(?:[^>]*?\s)?(?i:id)\s*=\s*["']?(L[0-9]+)(?=["'\s/>])"""),
+        F.lit(r"""<(?i:span)(?=\s)(?:[^>"']|"[^"]*"|'[^']*')*?\s(?i:id)\s*=\s*["']?(L[0-9]+)(?=["'\s/>])"""),
         1,
     )
     return F.array_distinct(ids)

@@ -22,7 +22,7 @@ def row_digest(df: DataFrame, cols=None) -> Column:
     checks shuffle 32 bytes per row instead of the row itself.
     """
     cols = list(df.columns if cols is None else cols)
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256))
 
 
 def angle_address(c) -> Column:

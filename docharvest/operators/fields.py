@@ -28,10 +28,10 @@ from docharvest.schemas import SNAPSHOT_FIELDS
 
 # Photo host that serves full-size listing photos.
 PHOTO_BASE_URL = "https://photos.mlsportal.example/M/Images"
-# Largest photo count expanded into URLs.  A larger count is a corrupt label;
-# the listing keeps its count but gets no URL list, so it is quarantined with
-# an image_urls error instead of one page failing a whole run.
-MAX_PHOTOS = 100_000
+# A listing's URLs are one value of its stored row, and Spark's rows hold 2 GB at
+# most.  A label that claims more photos than fit there is quarantined with an
+# image_urls error instead of failing the run.
+MAX_PHOTOS = 20_000_000
 
 # Header/value table pairs: (header table, value table, positional columns).
 # Positional columns bind to the pair at their index; three columns bind by

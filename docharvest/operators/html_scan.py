@@ -24,10 +24,17 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+# Open elements that an end tag can't reach past; for all other tags these are
+# cells and tables.
+_END_TAG_STOPS = {
+    "td": ("table",), "th": ("table",), "tr": ("table",),
+    "tbody": ("table",), "thead": ("table",), "tfoot": ("table",), "table": (), "body": (), "html": (),
+}
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 LISTING_ID = re.compile(r"L(\d+)")
 # Listing numbers are stored as 32-bit integers; a span whose number does not
@@ -41,20 +48,42 @@ _ATTR = re.compile(
 _SELF_CLOSING = re.compile(r"(?:^|[\t\n\f\r \"'])/$")
 
 
+_REFERENCE = re.compile(r"&(#[xX]?[0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)(?=(=?))")
+
+
+def _decode_reference(m: re.Match) -> str:
+    name, follower = m.groups()
+    if name[0] == "#":
+        return unescape(m.group(0))
+    known = name in html5 and (name[-1] == ";" or not follower)
+    return html5[name] if known else m.group(0)
+
+
+def attribute_text(value: str) -> str:
+    """Decode the character references of an attribute value.
+
+    A name without its semicolon counts only as a whole and not before ``=``,
+    so the parameters in ``?a=1&region=5&copy=1`` stay as written.
+    """
+    return _REFERENCE.sub(_decode_reference, value) if "&" in value else value
+
+
 def parse_attrs(text: str) -> dict:
     """Attribute text of a start tag to a dict (names lower-cased, values
-    with character references decoded; the last of repeated names wins)."""
+    with character references decoded; the first of repeated names wins)."""
     out = {}
     if not text:
         return out
     for m in _ATTR.finditer(text):
-        value = m.group(2)
+        name, value = m.group(1).lower(), m.group(2)
+        if name in out:
+            continue
         if value is None:
-            out[m.group(1).lower()] = None
+            out[name] = None
             continue
         if value[:1] in ("'", '"'):
             value = value[1:-1]
-        out[m.group(1).lower()] = unescape(value) if "&" in value else value
+        out[name] = attribute_text(value)
     return out
 
 
@@ -316,7 +345,8 @@ class PageScanner:
                 self._raw_depth -= 1
             return
         else:
-            i = self._find_open((tag,), stop=("table",) if tag in ("td", "th", "tr") else ())
+            # A stray end tag in a cell must not close what is around the table.
+            i = self._find_open((tag,), stop=_END_TAG_STOPS.get(tag, ("td", "th", "table")))
         if i >= 0:
             if self._pending_cells:
                 self._pending_cells = [c for c in self._pending_cells if c[1]]

@@ -112,8 +112,6 @@ def _decode_message(data: bytes):
 
 def _restore_utf8(value: str) -> str:
     """``email`` reads header bytes as ASCII with surrogate escapes; turn
-    them back into the UTF-8 text that was written."""
-    try:
-        return value.encode("ascii", "surrogateescape").decode("utf-8")
-    except (UnicodeEncodeError, UnicodeDecodeError):
-        return value
+    them back into the UTF-8 text that was written.  Bytes that aren't UTF-8
+    become replacement characters."""
+    return value.encode("utf-8", "surrogateescape").decode("utf-8", "replace")

@@ -113,7 +113,6 @@ def staging_reload(
     staged = records.fields_to_columns(rows, keep=("page_id", "listing_no", "snapshot_date"))
     path = staging or f"{folder}/staging"
     reload_staging(staged, path)
-    reload_staging(staged, path)  # a second load leaves the same content
     loaded = spark.read.parquet(path)
     return records.columns_to_fields(loaded, keep=("page_id", "listing_no", "snapshot_date", "ml_num")).select(
         *SNAPSHOT_OUTPUT
@@ -135,8 +134,7 @@ def snapshot_partition_rerun(spark: SparkSession, tables_dir: str, run_date=None
     if run_date is None:
         run_date = default_run_date()
     new_rows = records.fields_to_columns(_run_rows(recs, run_date))
-    overwrite_partitions(new_rows, table)
-    overwrite_partitions(new_rows, table)  # rerunning changes nothing
+    overwrite_partitions(new_rows, table, run_date)
     return records.columns_to_fields(read_snapshot_table(spark, table))
 
 
@@ -160,12 +158,9 @@ def listing_current_upsert(spark: SparkSession, tables_dir: str, run_date=None)
     source = records.fields_to_columns(
         first.select(F.col("r.snapshot_date").alias("snapshot_date"), F.col("r.fields").alias("fields"))
     )
-    version = f"{folder}/current/v0"
-    for step in (1, 2):  # the second merge of the same source is a no-op
-        merged = merge_current(spark.read.parquet(version), source)
-        version = f"{folder}/current/v{step}"
-        merged.write.parquet(version)
-    return records.columns_to_fields(spark.read.parquet(version), keep=("ml_num", "snapshot_date"))
+    merged = f"{folder}/current/v1"
+    merge_current(spark.read.parquet(f"{folder}/current/v0"), source).write.parquet(merged)
+    return records.columns_to_fields(spark.read.parquet(merged), keep=("ml_num", "snapshot_date"))
 
 
 def snapshot_run_diff(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:

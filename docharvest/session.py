@@ -29,8 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, checkpoints and streaming state below it, so the
-    data survives the loss of any executor.  Falls back to a folder below
-    ``spark.sql.warehouse.dir``; raises when neither is set.
+    data survives the loss of any executor.  Raises when it isn't set, as a
+    folder of the machine that runs the driver would not do.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -38,11 +38,6 @@ def shared_dir(spark: SparkSession) -> str:
             value = spark.sparkContext.getCheckpointDir()
         except Exception:
             value = None
-    if not value:
-        # The warehouse folder is shared storage too; keep job output apart.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if warehouse:
-            value = warehouse.rstrip("/") + "/_docharvest_work"
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

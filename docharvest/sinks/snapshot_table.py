@@ -73,9 +73,10 @@ def append_snapshot(rows: DataFrame, path: str, run_date) -> int:
     return expected
 
 
-def overwrite_partitions(rows: DataFrame, path: str) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, run_date=None) -> None:
     """Replace exactly the partitions present in ``rows`` (dynamic partition
-    overwrite); other dates stay untouched.  Rerunning gives the same table."""
+    overwrite), and that of ``run_date`` even if it has no rows any more; other
+    dates stay untouched.  Rerunning gives the same table."""
     spark = rows.sparkSession
     rows = rows.select(*SNAPSHOT_COLUMNS)
     expected = rows.groupBy("snapshot_date").count().collect()
@@ -85,6 +86,10 @@ def overwrite_partitions(rows: DataFrame, path: str) -> None:
         .partitionBy("snapshot_date")
         .parquet(path)
     )
+    if run_date is not None and str(run_date) not in {str(r["snapshot_date"]) for r in expected}:
+        # Dynamic overwrite leaves a date without new rows as it was.
+        if _partition_count(spark, path, run_date):
+            rows.limit(0).drop("snapshot_date").write.mode("overwrite").parquet(f"{path}/snapshot_date={run_date}")
     for r in expected:
         found = _partition_count(spark, path, r["snapshot_date"])
         if found != r["count"]:

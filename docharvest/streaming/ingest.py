@@ -26,15 +26,11 @@ from docharvest.operators.mail import (
     DEFAULT_SENDER,
     decode_messages,
     filter_by_sender,
+    latest_exports,
     with_token_link,
 )
 from docharvest.operators.pages import LEGACY_REPORT_URL, explode_listings, report_pages
 
-# How long a copy of a page or a re-export of a message may trail the first
-# one and still be recognised as a repeat.
-DEFAULT_REPEAT_HORIZON = "30 days"
-
-
 def _stream(spark: SparkSession, schema, source_dir: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files is not None:
@@ -59,7 +55,6 @@ def start_listing_snapshot_stream(
     output_dir: str,
     checkpoint_dir: str,
     exempt_url: str = LEGACY_REPORT_URL,
-    repeat_horizon: str = DEFAULT_REPEAT_HORIZON,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -67,14 +62,20 @@ def start_listing_snapshot_stream(
 
     Rows go to ``output_dir/rows`` (page_id, listing_no, snapshot_date and the
     70 fields as columns; snapshot_date is the UTC capture day) and listings
-    with extraction errors to ``output_dir/quarantine``.  A page id seen
-    again within ``repeat_horizon`` of arrival time is dropped.
+    with extraction errors to ``output_dir/quarantine``.  The ids of processed
+    pages are kept in ``output_dir/pages``, so a page counts once however late
+    it comes again.
     """
     pages = _stream(spark, schemas.PORTAL_PAGES, source_dir, max_files_per_trigger)
-    unique = pages.withWatermark("arrived_at", repeat_horizon).dropDuplicatesWithinWatermark(["page_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        listings = explode_listings(report_pages(batch), carry=("url", "captured_at"))
+        fresh = report_pages(batch).dropDuplicates(["page_id"])
+        if batch_id > 0:  # a replayed batch meets its own ids only in its own folder, which it replaces
+            done = batch.sparkSession.read.schema("page_id long, batch_id long").parquet(f"{output_dir}/pages")
+            fresh = fresh.join(done.where(F.col("batch_id") < batch_id), "page_id", "left_anti")
+        ids = _batch_path(f"{output_dir}/pages", batch_id)
+        fresh.select("page_id").write.mode("overwrite").parquet(ids)
+        listings = explode_listings(fresh, carry=("url", "captured_at"))
         listings = with_layout_offset(listings, exempt_url)
         recs = records.typed_records(listings, PHOTO_BASE_URL, keep=["captured_at"])
         recs = recs.persist()
@@ -86,7 +87,7 @@ def start_listing_snapshot_stream(
         )
         recs.unpersist()
 
-    writer = unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
@@ -102,36 +103,32 @@ def start_mail_token_stream(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    sender: str = DEFAULT_SENDER,
     base_url: str = DEFAULT_LOGIN_URL,
-    repeat_horizon: str = DEFAULT_REPEAT_HORIZON,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Emit the login link of each newly exported message from ``sender``.
+    """Store sender and login link of each newly exported message.
 
-    Re-exports of a (mailbox, msg_id) within ``repeat_horizon`` of export
-    time are dropped before decoding, so they never add a second row.
+    Every export is stored with its time: only ``read_mail_token_output`` can
+    tell which one is the latest, however late an export arrives.
     """
     msgs = _stream(spark, schemas.MAIL_MESSAGES, source_dir, max_files_per_trigger)
-    unique = msgs.withWatermark("exported_at", repeat_horizon).dropDuplicatesWithinWatermark(
-        ["mailbox", "msg_id"]
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch, keep=["mailbox", "msg_id", "received_at"], with_body=False)
-        kept = filter_by_sender(decoded, sender)
-        linked = with_token_link(kept, F.lit(base_url)).select(
-            "mailbox", "msg_id", "received_at", "date_header", "token", "link"
+        decoded = decode_messages(batch, keep=["mailbox", "msg_id", "received_at", "exported_at"], with_body=False)
+        linked = with_token_link(decoded, F.lit(base_url)).select(
+            "mailbox", "msg_id", "received_at", "exported_at", "decoded", "from_header", "date_header", "token", "link"
         )
         linked.write.mode("overwrite").parquet(_batch_path(output_dir, batch_id))
 
-    writer = unique.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = msgs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
-def read_mail_token_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).drop("batch_id")
+def read_mail_token_output(spark: SparkSession, output_dir: str, sender: str = DEFAULT_SENDER) -> DataFrame:
+    """Login links of the messages from ``sender``, by each message's latest export."""
+    kept = filter_by_sender(latest_exports(spark.read.parquet(output_dir).drop("batch_id")), sender)
+    return kept.select("mailbox", "msg_id", "received_at", "date_header", "token", "link")
 
 
 # -- hourly mail volume ------------------------------------------------------

@@ -145,3 +145,11 @@ def test_tokenizer_edge_cases_match_stdlib():
         ref = _stdlib_scan(html, **kw)
         assert listings_of(got) == listings_of(ref)
         assert links_of(got) == links_of(ref)
+
+
+def test_attribute_references_without_semicolon_stay():
+    from docharvest.operators.html_scan import parse_attrs
+
+    # A made-up login link whose parameters look like entity names.
+    assert parse_attrs('href="x?token=abc&region=5&copy=1&amp;z=&eacute;&#233;"') == {"href": "x?token=abc&region=5&copy=1&z=éé"}
+    assert parse_attrs('id="a" ID="b"') == {"id": "a"}
