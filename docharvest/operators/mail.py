@@ -48,21 +48,21 @@ def raw_problem(raw: Column | str = "raw") -> Column:
     return F.when(r.isNull(), F.lit("null_raw")).when(~ok, F.lit("bad_base64"))
 
 
-def decode_messages(messages: DataFrame, keep=None, with_body: bool = True) -> DataFrame:
-    """Append the decoded header, body and anchor columns to each row.
-
-    ``keep`` lists the input columns carried along (``raw`` is consumed).
-    Rows whose ``raw`` is NULL or not URL-safe base64 get ``decoded`` false
-    and NULL decoded columns.
+def decode_messages(messages: DataFrame, keep=None, columns=None, sender: str | None = None) -> DataFrame:
+    """Append decoded header, body and anchor columns to each row.
+
+    ``keep`` lists the input columns carried along (``raw`` is consumed), and
+    ``columns`` the decoded ones that are wanted (default: all).  Without
+    ``body_html`` and ``hrefs`` among them only headers are parsed; with a
+    ``sender``, other mail has neither.  Rows whose ``raw`` is NULL or not
+    URL-safe base64 get ``decoded`` false and NULL decoded columns.
     """
     if keep is None:
         keep = [c for c in messages.columns if c != "raw"]
     narrow = spread(messages.select(*keep, "raw"))
-    schema = StructType([narrow.schema[c] for c in keep] + DECODED_FIELDS)
-    decoded = narrow.mapInArrow(python_tasks.mime_batches, schema)
-    if not with_body:
-        decoded = decoded.drop("body_html")
-    return decoded
+    decoded = [f for f in DECODED_FIELDS if columns is None or f.name in columns]
+    schema = StructType([narrow.schema[c] for c in keep] + decoded)
+    return narrow.mapInArrow(python_tasks.mime_batches([f.name for f in decoded], sender), schema)
 
 
 def latest_exports(df: DataFrame, key=MESSAGE_KEY, order: str = "exported_at") -> DataFrame:

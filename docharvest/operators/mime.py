@@ -1,8 +1,9 @@
 """Decoding one exported message inside a Spark task.
 
 ``raw`` is the URL-safe base64 of an RFC 822 message, padding optional.  The
-standard library's ``email`` package parses it; the first ``text/html`` part
-is transfer-decoded and read in its charset, and the hrefs of its anchors are
+standard library's ``email`` package reads the headers.  Only where they are
+asked for, the parts are parsed too: the first ``text/html`` part is
+transfer-decoded and read in its charset, and the hrefs of its anchors are
 collected in document order so that token selection can run as a Spark
 expression.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 import base64
 import binascii
 import email
+import email.parser
 import email.policy
 import re
 
@@ -70,23 +72,27 @@ def _part_text(part) -> str | None:
         return payload.decode("utf-8", errors="replace")
 
 
-def decode_raw_message(raw: str | None):
+def decode_raw_message(raw: str | None, with_parts: bool = True, sender: str | None = None):
     """Tuple in ``MIME_ARROW_FIELDS`` order; ``decoded`` is False (and the
     rest NULL) when ``raw`` is NULL, not URL-safe base64, or not a message
-    the ``email`` package can read."""
+    the ``email`` package can read.
+
+    Body and hrefs stay NULL without ``with_parts``, and in mail whose From
+    header isn't ``sender``, if one is given.
+    """
     if raw is None:
         return _UNDECODED
     data = decode_urlsafe_base64(raw)
     if data is None:
         return _UNDECODED
     try:
-        return _decode_message(data)
+        return _decode_message(data, with_parts, sender)
     except (ValueError, TypeError, LookupError, AttributeError, IndexError, UnicodeError):
         return _UNDECODED
 
 
-def _decode_message(data: bytes):
-    msg = email.message_from_bytes(data, policy=email.policy.compat32)
+def _decode_message(data: bytes, with_parts: bool, sender: str | None):
+    msg = email.parser.BytesHeaderParser(policy=email.policy.compat32).parsebytes(data)
     headers = {}
     for key, value in msg.raw_items():
         lk = key.lower()
@@ -94,7 +100,9 @@ def _decode_message(data: bytes):
             headers[lk] = value if isinstance(value, str) else str(value)
     headers = {k: _restore_utf8(v) for k, v in headers.items()}
     ctype = msg.get_content_type().lower()
-    html_part = _first_html_part(msg)
+    html_part = None
+    if with_parts and sender in (None, headers.get("from")):
+        html_part = _first_html_part(email.message_from_bytes(data, policy=email.policy.compat32))
     body = _part_text(html_part) if html_part is not None else None
     hrefs = None
     if body is not None:

@@ -70,20 +70,20 @@ def link_batches(schema: pa.Schema, extra_class):
     return run
 
 
-def mime_batches(batches):
-    """Arrow batches of ``raw`` messages to decoded header/body columns."""
-    names = [f[0] for f in MIME_ARROW_FIELDS]
-    schema = pa.schema([pa.field(n, t) for n, t in MIME_ARROW_FIELDS])
-    for batch in batches:
-        cols = {n: batch.column(n).to_pylist() for n in batch.schema.names}
-        raws = cols.pop("raw")
-        decoded = [decode_raw_message(r) for r in raws]
-        out = {}
-        for n in batch.schema.names:
-            if n != "raw":
-                out[n] = cols[n]
-        for i, n in enumerate(names):
-            out[n] = [d[i] for d in decoded]
-        fields = [batch.schema.field(n) for n in batch.schema.names if n != "raw"]
-        full = pa.schema(fields + list(schema))
-        yield pa.RecordBatch.from_pydict(out, schema=full)
+def mime_batches(columns, sender=None):
+    """A ``mapInArrow`` function: ``raw`` messages to the decoded ``columns``.
+
+    Bodies and anchors are read only if a column needs them, and only in mail
+    from ``sender`` if that is given.
+    """
+    wanted = [(i, name, kind) for i, (name, kind) in enumerate(MIME_ARROW_FIELDS) if name in columns]
+    with_parts = "body_html" in columns or "hrefs" in columns
+
+    def run(batches):
+        for batch in batches:
+            decoded = [decode_raw_message(r.as_py(), with_parts, sender) for r in batch.column("raw")]
+            carried = batch.drop_columns(["raw"])
+            new = [pa.array([d[i] for d in decoded], kind) for i, _, kind in wanted]
+            yield pa.RecordBatch.from_arrays(carried.columns + new, carried.schema.names + [name for _, name, _ in wanted])
+
+    return run

@@ -26,37 +26,31 @@ from docharvest.operators.mail import (
 )
 from docharvest.operators.partitioning import keep_one_per_key_in_scan
 from docharvest.session import ensure_checkpoint_dir
-from docharvest.sources.tables import read_agent_senders, read_mail_messages, table_path
+from docharvest.sources.tables import read_agent_senders, scan_messages, table_path
 
-# An agent table larger than this is joined with a shuffle instead of broadcast.
-MAX_BROADCAST_AGENTS = 100_000
 
-
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_mail_messages(spark, table_path(tables_dir, "mail_messages"))
+def _messages(spark: SparkSession, tables_dir: str, mailbox: str | None = None) -> DataFrame:
+    return scan_messages(spark, table_path(tables_dir, "mail_messages"), mailbox)
 
 
 def _agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_agent_senders(spark, table_path(tables_dir, "agent_senders"))
 
 
-def _small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_AGENTS) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-# Decoded columns the token and volume jobs read; narrowing to them keeps
-# the de-duplication shuffle small.
+# Decoded columns the token jobs read, and those of jobs about senders, which
+# parse no bodies.  Narrowing to them keeps the de-duplication shuffle small.
 TOKEN_COLUMNS = ["decoded", "from_header", "date_header", "hrefs"]
+SENDER_COLUMNS = ["decoded", "from_header"]
 
 
 def decoded_latest(
     spark: SparkSession,
     tables_dir: str,
-    with_body: bool = False,
     keep=None,
     columns=TOKEN_COLUMNS,
     in_scan: bool = False,
+    mailbox: str | None = None,
+    sender: str | None = None,
 ) -> DataFrame:
     """Each message once (its latest export), with decoded headers and hrefs.
 
@@ -66,17 +60,18 @@ def decoded_latest(
     the latest export is picked in the scan instead (a bounded, broadcast
     list of re-exported keys), so only those rows are decoded and nothing is
     shuffled; worth it when the decoded rows are wide (message bodies).
+
+    ``mailbox`` narrows the scan.  With a ``sender``, all messages come back,
+    but only the sender's have hrefs.
     """
     if keep is None:
         keep = ["mailbox", "msg_id", "received_at", "exported_at"]
-    messages = _messages(spark, tables_dir)
+    messages = _messages(spark, tables_dir, mailbox)
     if in_scan:
         latest, unique = keep_one_per_key_in_scan(messages, MESSAGE_KEY, order="exported_at")
     else:
         latest, unique = messages, False
-    decoded = decode_messages(latest, keep=keep, with_body=with_body)
-    if columns is not None:
-        decoded = decoded.select(*keep, *columns)
+    decoded = decode_messages(latest, keep=keep, columns=columns, sender=sender)
     return decoded if unique else latest_exports(decoded)
 
 
@@ -85,32 +80,38 @@ def token_links(
     tables_dir: str,
     sender: str = DEFAULT_SENDER,
     base_url: str = DEFAULT_LOGIN_URL,
+    mailbox: str | None = None,
 ) -> DataFrame:
-    """Numbered messages from ``sender`` with their token and login link."""
-    ensure_checkpoint_dir(spark)
-    latest = decoded_latest(spark, tables_dir)
-    numbered = number_messages(latest)
-    kept = filter_by_sender(numbered, sender)
-    return with_token_link(kept, F.lit(base_url))
+    """Numbered messages from ``sender`` with their token and login link.
+
+    Numbers count all messages of a mailbox, so they are given to the keys
+    alone; bodies are parsed only in the sender's mail.
+    """
+    kept = filter_by_sender(decoded_latest(spark, tables_dir, mailbox=mailbox, sender=sender), sender)
+    numbers = mailbox_message_numbers(spark, tables_dir, mailbox).toDF("_mailbox", "_msg_id", "msg_no")
+    same = F.col("mailbox").eqNullSafe(F.col("_mailbox")) & F.col("msg_id").eqNullSafe(F.col("_msg_id"))
+    return with_token_link(kept.join(numbers, same).drop("_mailbox", "_msg_id"), F.lit(base_url))
 
 
 def mail_token_links(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER,
-                     base_url: str = DEFAULT_LOGIN_URL) -> DataFrame:
-    """One dated login link per message from ``sender``."""
-    links = token_links(spark, tables_dir, sender, base_url)
+                     base_url: str = DEFAULT_LOGIN_URL, mailbox: str | None = None) -> DataFrame:
+    """One dated login link per message from ``sender``, in one ``mailbox`` or all."""
+    links = token_links(spark, tables_dir, sender, base_url, mailbox)
     return links.select("mailbox", "msg_id", "msg_no", "date_header", "token", "link")
 
 
-def agent_mail_missing_token(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER) -> DataFrame:
+def agent_mail_missing_token(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER,
+                             mailbox: str | None = None) -> DataFrame:
     """Mail from ``sender`` that carries no login token."""
-    links = token_links(spark, tables_dir, sender)
+    links = filter_by_sender(decoded_latest(spark, tables_dir, mailbox=mailbox, sender=sender), sender)
+    links = with_token_link(links, F.lit(""))
     return links.where(F.col("token").isNull()).select("mailbox", "msg_id", "received_at", "date_header")
 
 
 def latest_token_per_mailbox(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER,
-                             base_url: str = DEFAULT_LOGIN_URL) -> DataFrame:
+                             base_url: str = DEFAULT_LOGIN_URL, mailbox: str | None = None) -> DataFrame:
     """Each mailbox's newest usable login link from ``sender``."""
-    links = token_links(spark, tables_dir, sender, base_url).where(F.col("token").isNotNull())
+    links = token_links(spark, tables_dir, sender, base_url, mailbox).where(F.col("token").isNotNull())
     best = links.groupBy("mailbox").agg(
         F.min_by(F.struct("msg_id", "received_at", "token", "link"), F.col("msg_no")).alias("b")
     )
@@ -124,7 +125,7 @@ def agent_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_header = agents.groupBy("from_header").agg(
         F.min_by(F.struct("agent_id", "login_base_url"), F.col("agent_id")).alias("a")
     )
-    joined = latest.join(_small_side(per_header), "from_header")
+    joined = latest.join(per_header, "from_header")
     base = F.concat(F.col("a.login_base_url"), F.lit("?token="))
     linked = with_token_link(joined, base)
     return linked.select(
@@ -135,7 +136,7 @@ def agent_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message once, with its decoded headers and HTML body."""
     keep = ["mailbox", "msg_id", "received_at", "exported_at", "snippet"]
-    latest = decoded_latest(spark, tables_dir, with_body=True, keep=keep, columns=None, in_scan=True)
+    latest = decoded_latest(spark, tables_dir, keep=keep, columns=None, in_scan=True)
     return latest.select(
         "mailbox", "msg_id", "received_at", "decoded", "from_header", "subject",
         "date_header", "content_type", "body_html", "snippet",
@@ -165,10 +166,10 @@ def message_export_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select(*msgs.columns) if unique else latest_exports(msgs).select(*msgs.columns)
 
 
-def mailbox_message_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mailbox_message_numbers(spark: SparkSession, tables_dir: str, mailbox: str | None = None) -> DataFrame:
     """Position of each message in its mailbox, newest first."""
     ensure_checkpoint_dir(spark)
-    latest = latest_exports(_messages(spark, tables_dir).select(*MESSAGE_KEY, "received_at", "exported_at"))
+    latest = latest_exports(_messages(spark, tables_dir, mailbox).select(*MESSAGE_KEY, "received_at", "exported_at"))
     return number_messages(latest).select("mailbox", "msg_id", "msg_no")
 
 
@@ -181,14 +182,14 @@ def undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sender_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable messages per sender address and UTC day."""
-    latest = decoded_latest(spark, tables_dir).where(F.col("decoded"))
+    latest = decoded_latest(spark, tables_dir, columns=SENDER_COLUMNS).where(F.col("decoded"))
     keyed = latest.select(sender_address("from_header").alias("sender"), utc_date("received_at").alias("day"))
     return keyed.groupBy("sender", "day").agg(F.count("*").alias("message_count"))
 
 
 def duplicate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Login tokens found in more than one message, from any sender."""
-    latest = decoded_latest(spark, tables_dir).where(F.col("decoded"))
+    latest = decoded_latest(spark, tables_dir, columns=["decoded", "hrefs"]).where(F.col("decoded"))
     tokens = latest.select(first_token("hrefs").alias("token"), "received_at").where(F.col("token").isNotNull())
     grouped = tokens.groupBy("token").agg(
         F.count("*").alias("message_count"),
@@ -201,15 +202,15 @@ def duplicate_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agent_sender_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mail whose From header misses an agent's exact header only by case or
     display name: same address, different header text."""
-    latest = decoded_latest(spark, tables_dir).where(F.col("decoded"))
+    latest = decoded_latest(spark, tables_dir, columns=SENDER_COLUMNS).where(F.col("decoded"))
     agents = _agents(spark, tables_dir)
     exact = agents.select(F.col("from_header").alias("exact_header")).distinct()
     by_address = agents.select(angle_address("from_header").alias("address"), "agent_id").groupBy(
         "address"
     ).agg(F.min("agent_id").alias("agent_id"))
     msgs = latest.select("mailbox", "msg_id", "from_header", angle_address("from_header").alias("address"))
-    not_exact = msgs.join(_small_side(exact), msgs.from_header == exact.exact_header, "left_anti")
-    return not_exact.join(_small_side(by_address), "address").select(
+    not_exact = msgs.join(exact, msgs.from_header == exact.exact_header, "left_anti")
+    return not_exact.join(by_address, "address").select(
         "mailbox", "msg_id", "agent_id", "from_header"
     )
 
@@ -220,6 +221,6 @@ def distinct_senders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     A two-stage aggregation (distinct pairs, then counts): exact, and the
     shuffle carries one row per distinct (mailbox, header).
     """
-    latest = decoded_latest(spark, tables_dir).where(F.col("decoded"))
+    latest = decoded_latest(spark, tables_dir, columns=SENDER_COLUMNS).where(F.col("decoded"))
     pairs = latest.select("mailbox", "from_header").distinct()
     return pairs.groupBy("mailbox").agg(F.count("from_header").cast("double").alias("approx_senders"))
