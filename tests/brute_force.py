@@ -115,23 +115,21 @@ def listing_record(listing, url):
 
     rec = {}
 
-    def group(ht, vt, hfix):
-        h, v = table(ht), table(vt)
-        if h is None or v is None:
-            return []
-        heads = [x for x in h["text"].replace(*hfix).split("\n\t") if x != "\n"]
-        vals = [x for x in v["text"].replace("#\n\n", "#").replace(NB, "empty").split("\n\t") if x != "\n"]
-        return list(zip(heads, vals))
-
-    a = group(15, 16, ("#\n\n", "#"))
-    b = group(17, 18, ("Sub-Style\n\n", "Sub-Style"))
+    def entries(ordinal, closed):
+        """Entries of a one-row table: a tab at the start of a line begins one.
+        Blank lines after the text ``closed`` aren't part of it."""
+        row = table(ordinal)
+        text = "" if row is None else re.sub(f"(?<={closed})\n\n", "", row["text"])
+        return [] if row is None else [e for e in re.split("\n\t", text) if not re.fullmatch("\n", e)]
+
+    def titled(titles, closed):
+        return [(t, e.replace(NB, "empty")) for t, e in zip(entries(titles, closed), entries(titles + 1, "#"))]
+
+    a = titled(15, "#")
+    b = titled(17, "Sub-Style")
     for i, n in enumerate(["bedrooms", "full_baths", "half_baths", "master_bath", "for_lease"]):
         rec[n] = a[i][1] if i < len(a) else None
-    named = {}
-    for pairs in (a, b):
-        for k, v in pairs:
-            named.setdefault(id(pairs), {})[k] = v
-    a_named, b_named = named.get(id(a), {}), named.get(id(b), {})
+    a_named, b_named = dict(a), dict(b)
     rec["tax_condo_num"] = a_named["Tax Condo #"].replace("\n\n", "") if "Tax Condo #" in a_named else "empty"
     rec["taxes"] = b_named["Taxes"].replace("$", "").replace(",", "") if "Taxes" in b_named else "empty"
     for i, n in ((1, "approx_lot_dimensions"), (2, "sewer"), (3, "water_source"), (4, "style")):
@@ -151,16 +149,11 @@ def listing_record(listing, url):
                 v = "empty"
             rec[n] = v
 
-    box = listing["box_text"]
-    box = None if box is None else box.strip().replace("\t", "")
+    lines = (listing["box_text"] or "").strip().replace("\t", "").split("\n")
     for n, label in BOX:
-        v = None
-        if box is not None:
-            if label == "LP:":
-                m = re.search(r"(?<!Orig )LP:\n([^\n]*)", box)
-                v = m.group(1) if m else None
-            elif label + "\n" in box:
-                v = box.split(label + "\n", 1)[1].split("\n")[0]
+        # A value stands on the line below its label.
+        below = (v for k, v in zip(lines, lines[1:]) if k.endswith(label) and (n == "original_lp" or not k.endswith("Orig LP:")))
+        v = next(below, None)
         if v is not None:
             if n in ("last_price", "original_lp"):
                 v = _int(v.replace("$", "").replace(",", ""))
