@@ -36,19 +36,15 @@ def latest_rows(history: DataFrame) -> DataFrame:
     """One row per ml_num: among its rows with the greatest snapshot_date,
     the smallest when all columns are compared as text in stored order.
 
-    A single ``min`` over a struct keyed by the negated day: a partial
-    aggregate on the map side, so a listing with very many rows still sends
-    one row per task into the shuffle.
+    The latest day of each listing comes from two narrow columns; only rows of
+    that day are compared as a whole, which needs a sort of wide rows.
     """
-    key = F.struct(
-        (-F.unix_date("snapshot_date")).alias("neg_day"),
-        *[F.col(c) for c in SNAPSHOT_FIELDS],
-    )
-    picked = history.groupBy("ml_num").agg(F.min(key).alias("r"))
-    return picked.select(
-        F.date_from_unix_date(-F.col("r.neg_day")).alias("snapshot_date"),
-        *[F.col("r").getField(c).alias(c) for c in SNAPSHOT_FIELDS],
-    )
+    latest = history.groupBy("ml_num").agg(F.max("snapshot_date").alias("_day")).withColumnRenamed("ml_num", "_ml_num")
+    same = F.col("ml_num").eqNullSafe(F.col("_ml_num")) & F.col("snapshot_date").eqNullSafe(F.col("_day"))
+    newest = history.join(latest.hint("shuffle_hash"), same, "left_semi")
+    key = F.struct(*[F.col(c) for c in SNAPSHOT_FIELDS])
+    picked = newest.groupBy("ml_num", "snapshot_date").agg(F.min(key).alias("r"))
+    return picked.select("snapshot_date", *[F.col("r").getField(c).alias(c) for c in SNAPSHOT_FIELDS])
 
 
 def fields_array(df: DataFrame) -> Column:

@@ -56,6 +56,11 @@ LISTING_SCHEMA = StructType(
         StructField("tables", ArrayType(TABLE_TYPE)),
     ]
 )
+# What some jobs read of a listing: no cells, and no text but that of its divs.
+BARE_TABLES = StructField("tables", ArrayType(StructType([StructField("first_div_id", StringType())])))
+SPAN_SCHEMA = StructType([LISTING_SCHEMA["listing_no"], BARE_TABLES])
+PHOTO_SCHEMA = StructType([*(LISTING_SCHEMA[c] for c in ("listing_no", "first_img_src", "divs")), BARE_TABLES])
+TEXT_SCHEMA = StructType([LISTING_SCHEMA["listing_no"], LISTING_SCHEMA["text"]])
 LINK_TYPE = StructType(
     [
         StructField("order", IntegerType()),
@@ -123,9 +128,12 @@ def count_listings(pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_listings(pages: DataFrame, carry=("url",), spread: bool = True) -> DataFrame:
+def explode_listings(
+    pages: DataFrame, carry=("url",), spread: bool = True, schema: StructType = LISTING_SCHEMA
+) -> DataFrame:
     """One row per listing span of each page: ``page_id``, the ``carry``
-    columns of its page, then the fields of ``LISTING_SCHEMA``.
+    columns of its page, then the fields of ``schema``, which may be a part of
+    ``LISTING_SCHEMA``.
 
     ``tables`` lists the listing's table elements in start-tag order, nested
     ones included; each has its text, the id of its first div and the first
@@ -136,7 +144,7 @@ def explode_listings(pages: DataFrame, carry=("url",), spread: bool = True) -> D
     narrow = pages.select(*keep, normalize_newlines("html").alias("html"))
     if spread:
         narrow = _spread(narrow)
-    out_schema = StructType([narrow.schema[c] for c in keep] + list(LISTING_SCHEMA.fields))
+    out_schema = StructType([narrow.schema[c] for c in keep] + list(schema.fields))
     return narrow.mapInArrow(python_tasks.listing_batches(arrow_schema(out_schema)), out_schema)
 
 

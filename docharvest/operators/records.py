@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docharvest.operators import fields
-from docharvest.operators.pages import LEGACY_REPORT_URL, REPORT_TITLE, explode_listings, report_pages
+from docharvest.operators.pages import LEGACY_REPORT_URL, LISTING_SCHEMA, REPORT_TITLE, explode_listings, report_pages
 from docharvest.schemas import (
     BOX_FIELDS,
     BUILDING_FIELDS,
@@ -34,11 +34,12 @@ def listing_frame(
     exempt_url: str = LEGACY_REPORT_URL,
     title: str = REPORT_TITLE,
     carry=("url",),
+    schema=LISTING_SCHEMA,
 ) -> DataFrame:
-    """Exploded listings of every report page, with ``layout_offset``."""
+    """Exploded listings of every report page, with ``layout_offset`` if their text is in ``schema``."""
     carry = tuple(dict.fromkeys(("url", *carry)))
-    listings = explode_listings(report_pages(pages, title), carry=carry)
-    return fields.with_layout_offset(listings, exempt_url)
+    listings = explode_listings(report_pages(pages, title), carry=carry, schema=schema)
+    return fields.with_layout_offset(listings, exempt_url) if "text" in schema.names else listings
 
 
 def dedupe_listings(df: DataFrame) -> DataFrame:

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from docharvest.functions.rows import utc_date
 from docharvest.operators import fields, records
-from docharvest.operators.pages import LEGACY_REPORT_URL, count_listings, drop_page_copies, report_pages
+from docharvest.operators.pages import (
+    LEGACY_REPORT_URL,
+    LISTING_SCHEMA,
+    PHOTO_SCHEMA,
+    SPAN_SCHEMA,
+    TEXT_SCHEMA,
+    count_listings,
+    drop_page_copies,
+    report_pages,
+)
 from docharvest.schemas import BUILDING_FIELDS, FEATURE_FIELDS, HEADER_FIELDS, ROOM_FIELDS
 from docharvest.operators.partitioning import spread
 from docharvest.sources.tables import read_portal_pages, table_path
@@ -30,11 +39,15 @@ def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bool]:
 
 
 class _Listings:
-    """Exploded listings plus whether page copies still need removing."""
+    """Exploded listings plus whether page copies still need removing.
 
-    def __init__(self, spark, tables_dir, exempt_url=LEGACY_REPORT_URL, carry=("url",)):
-        pages, self.unique = _pages(spark, tables_dir)
-        self.df = records.listing_frame(pages, exempt_url=exempt_url, carry=carry)
+    ``pages`` replaces the page archive in ``tables_dir``; ``schema`` is what
+    the job reads of a listing.
+    """
+
+    def __init__(self, spark, tables_dir, exempt_url=LEGACY_REPORT_URL, carry=("url",), schema=LISTING_SCHEMA, pages=None):
+        pages, self.unique = _pages(spark, tables_dir) if pages is None else (pages, False)
+        self.df = records.listing_frame(pages, exempt_url=exempt_url, carry=carry, schema=schema)
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Remove copies on the final rows unless the scan already did."""
@@ -43,19 +56,19 @@ class _Listings:
 
 def listing_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listing span with the number of tables inside it."""
-    ls = _Listings(spark, tables_dir)
+    ls = _Listings(spark, tables_dir, schema=SPAN_SCHEMA)
     return ls.finish(ls.df.select(*KEY, F.size("tables").cast("int").alias("table_count")))
 
 
 def listing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's portal id: the id of the first div in its photo table."""
-    ls = _Listings(spark, tables_dir)
+    ls = _Listings(spark, tables_dir, schema=SPAN_SCHEMA)
     return ls.finish(ls.df.select(*KEY, fields.listing_id().alias("listing_id")))
 
 
 def listing_photo_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's photo count, read from its ``CountDiv<id>`` label."""
-    ls = _Listings(spark, tables_dir)
+    ls = _Listings(spark, tables_dir, schema=PHOTO_SCHEMA)
     return ls.finish(ls.df.select(*KEY, fields.photo_count().alias("photo_count")))
 
 
@@ -63,7 +76,7 @@ def listing_photo_urls(
     spark: SparkSession, tables_dir: str, img_base: str = fields.PHOTO_BASE_URL
 ) -> DataFrame:
     """One row per full-size photo URL of each listing (1-based ``photo_no``)."""
-    ls = _Listings(spark, tables_dir)
+    ls = _Listings(spark, tables_dir, schema=PHOTO_SCHEMA)
     if ls.unique:
         return fields.expand_image_urls(ls.df, img_base)
     per_listing = ls.finish(ls.df.select(*KEY, fields.listing_photo_url_list(img_base).alias("urls")))
@@ -74,7 +87,7 @@ def listing_layout_offsets(
     spark: SparkSession, tables_dir: str, exempt_url: str = LEGACY_REPORT_URL
 ) -> DataFrame:
     """Whether a virtual-tour table shifts each listing's field tables."""
-    ls = _Listings(spark, tables_dir, exempt_url)
+    ls = _Listings(spark, tables_dir, exempt_url, schema=TEXT_SCHEMA)
     return ls.finish(ls.df.select(*KEY, F.col("layout_offset").cast("int")))
 
 
@@ -130,9 +143,10 @@ def typed_listing_records(
     exempt_url: str = LEGACY_REPORT_URL,
     img_base: str = fields.PHOTO_BASE_URL,
     carry=("url",),
+    pages: DataFrame | None = None,
 ) -> DataFrame:
     """Every listing as a typed 70-field record with ``errors`` (copies removed)."""
-    ls = _Listings(spark, tables_dir, exempt_url, carry=carry)
+    ls = _Listings(spark, tables_dir, exempt_url, carry=carry, pages=pages)
     keep = [c for c in carry if c != "url"]
     return ls.finish(records.typed_records(ls.df, img_base, keep=keep))
 

@@ -43,11 +43,11 @@ SNAPSHOT_OUTPUT = ["page_id", "listing_no", "snapshot_date", "ml_num", "fields"]
 
 
 def extract_run_records(
-    spark: SparkSession, tables_dir: str, folder: str, exempt_url: str = LEGACY_REPORT_URL
+    spark: SparkSession, tables_dir: str, folder: str, exempt_url: str = LEGACY_REPORT_URL, pages: DataFrame | None = None
 ) -> DataFrame:
     """Typed records of every report-page listing, written to ``folder`` once
     and read back, with each page's ``captured_at``."""
-    rec = typed_listing_records(spark, tables_dir, exempt_url=exempt_url, carry=("url", "captured_at"))
+    rec = typed_listing_records(spark, tables_dir, exempt_url=exempt_url, carry=("url", "captured_at"), pages=pages)
     path = f"{folder}/records"
     rec.write.parquet(path)
     return spark.read.parquet(path)
@@ -69,17 +69,19 @@ def listing_snapshot(
     table: str | None = None,
     exempt_url: str = LEGACY_REPORT_URL,
     quarantine: str | None = None,
+    pages: DataFrame | None = None,
 ) -> DataFrame:
     """Report pages to one dated 70-field row per listing, appended to the
     run date's partition of the snapshot table.
 
     ``table`` defaults to a fresh folder of this run; listings with
     extraction errors are appended to ``quarantine`` (default
-    ``<run folder>/quarantine``).  Returns the appended rows with their page
-    and listing numbers.
+    ``<run folder>/quarantine``).  ``pages``, such as saved files read with
+    ``scan_pages``, replaces the archive in ``tables_dir``.  Returns the
+    appended rows with their page and listing numbers.
     """
     folder = run_folder(spark, "listing_snapshot")
-    recs = extract_run_records(spark, tables_dir, folder, exempt_url)
+    recs = extract_run_records(spark, tables_dir, folder, exempt_url, pages)
     if run_date is None:
         run_date = default_run_date()
     rows = _run_rows(recs, run_date)

@@ -40,23 +40,27 @@ def read_agent_senders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Page archive as ``page_id, url, html``.
+    """Page archive with the columns of a portal-page table.
 
-    ``fmt='parquet'`` reads a portal-page table; ``fmt='html'`` reads a folder
-    of saved ``.html`` files, one page per file, using the file path as URL
-    and a hash of it as page id.
+    ``fmt='parquet'`` reads such a table; ``fmt='html'`` reads a folder of
+    saved ``.html`` files, one page per file: its path is the URL, a hash of
+    that the page id, and the file's time the time of capture.
     """
     from pyspark.sql import functions as F
 
     if fmt == "parquet":
         return read_portal_pages(spark, path)
     if fmt == "html":
-        df = spark.read.option("wholetext", True).text(path)
-        return df.select(
-            F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
-            F.col("_metadata.file_path").alias("url"),
-            F.col("value").alias("html"),
-        )
+        df = spark.read.text(path, wholetext=True)
+        known = {
+            "page_id": F.xxhash64("_metadata.file_path"),
+            "url": F.col("_metadata.file_path"),
+            "captured_at": F.col("_metadata.file_modification_time"),
+            "arrived_at": F.col("_metadata.file_modification_time"),
+            "http_status": F.lit(200),
+            "html": F.col("value"),
+        }
+        return df.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.PORTAL_PAGES])
     raise ValueError(f"unknown page format: {fmt}")
 
 

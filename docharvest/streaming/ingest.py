@@ -115,7 +115,9 @@ def start_mail_token_stream(
     msgs = _stream(spark, schemas.MAIL_MESSAGES, source_dir, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch, keep=["mailbox", "msg_id", "received_at", "exported_at"], with_body=False)
+        decoded = decode_messages(
+            batch, keep=["mailbox", "msg_id", "received_at", "exported_at"], columns=["decoded", "from_header", "date_header", "hrefs"]
+        )
         linked = with_token_link(decoded, F.lit(base_url)).select(
             "mailbox", "msg_id", "received_at", "exported_at", "decoded", "from_header", "date_header", "token", "link"
         )
@@ -145,20 +147,23 @@ def start_mail_volume_stream(
 
     Window state is kept until the watermark on ``received_at`` passes the
     window end plus ``lateness``, so rows exported that late still count.
-    Each window keeps the set of its message ids, which makes re-exports
-    count once.  Output is in update mode: every micro-batch writes the
+    Re-exports are removed before the count, with one small state row per
+    message, so a busy mailbox's state is spread over all tasks.  Output is in update mode: every micro-batch writes the
     windows it changed, and the newest batch holds a window's final count.
     """
     msgs = _stream(spark, schemas.MAIL_MESSAGES, source_dir, max_files_per_trigger)
     counted = (
         msgs.withWatermark("received_at", lateness)
+        .select("mailbox", "msg_id", "received_at")
+        .where("msg_id is not null")
+        .dropDuplicates(["mailbox", "msg_id", "received_at"])
         .groupBy("mailbox", F.window("received_at", "1 hour").alias("w"))
-        .agg(F.collect_set("msg_id").alias("ids"))
+        .agg(F.count("*").alias("message_count"))
         .select(
             "mailbox",
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
-            F.size("ids").cast("long").alias("message_count"),
+            "message_count",
         )
     )
 

@@ -5,6 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from docharvest.operators.history import latest_rows
+from docharvest.operators.pages import LEGACY_REPORT_URL, report_pages
+from docharvest.plans import snapshot_jobs
+from docharvest.schemas import SNAPSHOT_FIELDS
+from docharvest.sources.tables import read_portal_pages
 from docharvest.plans import listing_jobs, mail_jobs
 from docharvest.sources.tables import scan_messages, scan_pages
 
@@ -129,3 +134,24 @@ def test_command_line_parameters_follow_the_job_signature():
         _params(available["listing_snapshot"], ["no_such_parameter=1"])
     with pytest.raises(SystemExit):
         _params(available["listing_snapshot"], ["run_date"])
+
+
+def test_saved_pages_give_the_same_snapshot_as_the_archive(spark, data_root):
+    archive = read_portal_pages(spark, os.path.join(data_root, "sf0.001", "portal_pages.parquet"))
+    page = report_pages(archive).where(F.col("url") != LEGACY_REPORT_URL).orderBy("page_id").first()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "page.html"), "w", newline="") as fh:
+        fh.write(page.html)
+    saved = snapshot_jobs.listing_snapshot(spark, folder, "2026-01-05", pages=scan_pages(spark, folder, fmt="html"))
+    known = snapshot_jobs.listing_snapshot(spark, folder, "2026-01-05", pages=archive.where(F.col("page_id") == page.page_id))
+    columns = ["listing_no", "snapshot_date", "ml_num", "fields"]
+    got = sorted(map(tuple, saved.select(columns).collect()))
+    assert got == sorted(map(tuple, known.select(columns).collect())) and got
+
+
+def test_latest_row_of_a_listing(spark):
+    rows = [("1", "2026-01-01", "z"), ("1", "2026-01-02", "b"), ("1", "2026-01-02", "a"), (None, "2026-01-01", "c"), ("2", None, "d")]
+    history = spark.createDataFrame(rows, "ml_num string, day string, town string").withColumn("snapshot_date", F.to_date("day"))
+    history = history.select("snapshot_date", *[F.col(c) if c in ("ml_num", "town") else F.lit("").alias(c) for c in SNAPSHOT_FIELDS])
+    got = {(r.ml_num, r.town) for r in latest_rows(history).collect()}
+    assert got == {("1", "a"), (None, "c"), ("2", "d")}
