@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,15 @@ DICTIONARY_DOCS = 1_000
 DICTIONARY_SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 64 * 1024
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: Characters of texts that are encoded together.
+TOGETHER = 1 << 18
 
 # A blank between two characters that no Unicode version counts as white space.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~¡-ᙿ]) (?=[!-~¡-ᙿ])")
 # Characters beside which a blank may belong to the text before it.
 _UNUSUAL = re.compile(r"[^\n -~¡-ᙿ]")
+_UNBROKEN = re.compile(r"\n?[!-~¡-ᙿ]+")
 _MARKED_WORD = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
 
 
@@ -57,8 +61,12 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # For words of ASCII letters, which need no word pattern and no change of bytes.
+        self.letters = Tokenizer.from_file(tokenizer_file)
+        self.letters.pre_tokenizer = CharDelimiterSplit(" ")
         self.by_word = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in str(self.tokenizer.pre_tokenizer)
         self.known: dict[str, bytes] = {}  # ids by piece, with the blank or line end before it
         self.marks: dict[str, bytes] = {}
@@ -68,28 +76,34 @@ class TextEncoder:
             first[i] = token[0]
         self.begins = {" ": first == "Ġ", "\n": first == "Ċ"}  # the tokenizer's signs for blanks and line ends
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _ids(self, text: str, tokenizer=None) -> np.ndarray:
+        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
-        if not text:
-            return b""
+        return next(self.each([text]))
+
+    def each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; texts of ``TOGETHER`` characters learn their new words at once."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= TOGETHER:
+                yield from self._encode(group)
+                group, size = [], 0
+        yield from self._encode(group)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_word:
-            return self._ids(text).tobytes()
-        first, *pieces = self._pieces(text)
-        if len(self.known) >= REMEMBERED:
-            # Frequent words came early: forget the half that came last.
-            for _ in range(len(self.known) // 2):
-                self.known.popitem()
-        added = self._learn(set(pieces).difference(self.known))
-        ids = self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, pieces))
-        for piece in added:
-            slot = hash(piece) & 0x3FFFFF
-            if not self.met[slot]:
-                self.met[slot] = 1
-                del self.known[piece]
-        return ids
+            yield from (self._ids(t).tobytes() if t else b"" for t in texts)
+            return
+        split = [self._pieces(t) if t else [""] for t in texts]
+        starts = [pieces.pop(0) for pieces in split]
+        found = [list(map(self.known.get, pieces)) for pieces in split]
+        new = self._learn({p for pieces, ids in zip(split, found) for p, i in zip(pieces, ids) if i is None})
+        for start, pieces, ids in zip(starts, split, found):
+            yield (self._ids(start).tobytes() if start else b"") + b"".join([new[p] if i is None else i for p, i in zip(pieces, ids)])
 
     def _pieces(self, text: str) -> list[str]:
         """The text cut before single blanks and line ends; a piece lacks its blank but keeps its line end."""
@@ -97,32 +111,56 @@ class TextEncoder:
             return _BETWEEN_WORDS.split(text)
         return text.replace("\n", " \n").split(" ")
 
-    def _learn(self, new: set[str]) -> set[str]:
-        """Put the ids of new pieces, and of the words in them, into ``known``; returns all that it added."""
-        known = self.known
-        marked = {p: m for p in new if (m := _MARKED_WORD.fullmatch(p))}
-        words = {m[1] for m in marked.values()}.difference(known)
-        lines = {w for w in words if w[0] == "\n"}
-        for before, part in ((" ", list(words - lines)), ("\n", list(lines))):
-            # Encoding new words together takes half the time of single calls.
-            for first in range(0, len(part), 100):
-                some = part[first : first + 100]
-                ids = self._ids("".join(some) if before == "\n" else " " + " ".join(some))
-                raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.begins[before][ids])).tolist()
-                known.update(zip(some, (raw[s:e] for s, e in zip(starts, [*starts[1:], len(raw)]))))
-        for piece in new:
+    def _together(self, words: set[str], begin: str, sign: str, tokenizer) -> Iterator[tuple[str, bytes]]:
+        """Words and their ids, encoded many at a time; the first token of each word begins with ``begin``."""
+        words, between = list(words), " Ġ" if sign == "Ġ" else sign
+        for first in range(0, len(words), 1000):
+            some = words[first : first + 1000]
+            ids = self._ids(sign + between.join(some), tokenizer)
+            raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.begins[begin][ids])).tolist()
+            yield from zip(some, (raw[s:e] for s, e in zip(starts, [*starts[1:], len(raw)])))
+
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """Ids of new pieces and of the words in them; those met before are put into ``known``."""
+        known, found = self.known, {}
+        marked = {p: m.groups() for p in new if (m := _MARKED_WORD.fullmatch(p))}
+        whole = {w for w, _ in marked.values() if w not in known}
+        whole.update(p for p in new if p not in marked and _UNBROKEN.fullmatch(p))
+        lines = {w for w in whole if w[0] == "\n"}
+        letters = {w for w in whole if w.isascii() and w.isalpha()}
+        found.update(self._together(lines, "\n", "", self.tokenizer))
+        found.update(self._together(letters, " ", "Ġ", self.letters))
+        found.update(self._together(whole - lines - letters, " ", " ", self.tokenizer))
+        for piece in new.difference(found):
             if piece not in marked:
-                known[piece] = self._ids(piece if piece[:1] == "\n" else " " + piece).tobytes()
-            elif marks := marked[piece][2]:
-                if marks not in self.marks:
-                    self.marks[marks] = self._ids(marks).tobytes()
-                known[piece] = known[marked[piece][1]] + self.marks[marks]
-        return new | words
+                found[piece] = self._ids(piece if piece[:1] == "\n" else " " + piece).tobytes()
+                continue
+            word, marks = marked[piece]
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks).tobytes()
+            found[piece] = (found.get(word) or known[word]) + self.marks[marks]
+        if len(known) >= REMEMBERED:
+            # Frequent words came early: forget the half that came last.
+            for _ in range(len(known) // 2):
+                known.popitem()
+        for piece, ids in found.items():
+            slot = hash(piece) & 0x3FFFFF
+            if self.met[slot]:
+                known[piece] = ids
+            self.met[slot] = 1
+        return found
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> TextEncoder:
-    return TextEncoder(tokenizer_file)
+    """The encoder of this process, with the words it remembers.
+
+    Spark may send this module anew with each task, so a variable in it would
+    not outlast the task; the table of loaded modules does.
+    """
+    kept = sys.modules.setdefault("docharvest_encoders", ModuleType("docharvest_encoders"))
+    if getattr(kept, "tokenizer_file", None) != tokenizer_file:
+        kept.encoder, kept.tokenizer_file = TextEncoder(tokenizer_file), tokenizer_file
+    return kept.encoder
 
 
 def train_dictionary(texts: DataFrame, tokenizer_file: str) -> bytes:
@@ -177,8 +215,8 @@ def write_token_shards(
         with new_file(folder, "tokens.bin") as (out, uri):
             out.write(MAGIC + digest)
             while first is not None:
-                for doc, text in zip(first.column("id").to_pylist(), first.column("text")):
-                    tokens = encode(text.as_py()) + end
+                for doc, tokens in zip(first.column("id").to_pylist(), encode.each(t.as_py() for t in first.column("text"))):
+                    tokens += end
                     frame = compress(tokens)
                     out.write(frame)
                     ids.append(np.iinfo(np.int64).min if doc is None else doc)
