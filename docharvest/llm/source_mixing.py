@@ -5,25 +5,26 @@ counts are raked: scaled in turn so that their sums over each dimension meet
 the targets, until all three hold at once.  The raked count over the counted
 one is a cell's rate: the probability with which its documents are sampled.
 
+Every value of a dimension has a target of its own, however rare it is.  The
+cells stay in a table; as many as fit are raked in memory.
+
 Topics are clusters of hashed words, fit on a bounded sample of documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.llm.batches import in_small_batches
 from docharvest.llm.word_hashes import word_hashes
+from docharvest.session import run_folder
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Values of a dimension with a smaller share of the tokens are pooled as one,
-#: so a dimension has at most 201 values and the cells fit in the driver.
-MIN_SHARE = 0.005
+#: More cells than this are raked as a table, which takes a few jobs a round.
+RAKE_IN_MEMORY = 200_000
 #: Without targets of its own, a dimension's shares are damped by this power.
 DAMPING = 0.7
 TOPICS = 12
@@ -31,7 +32,8 @@ TOPICS = 12
 KEEP_TOKENS = 0.8
 TOPIC_SAMPLE = 2_000
 _SLOTS = 512
-POOLED = "(others)"
+#: In targets, the joint share of all values that they leave out.
+OTHERS = "(others)"
 
 
 def _word_profile(text: str | None) -> np.ndarray:
@@ -98,49 +100,89 @@ def rake(counts: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep:
     return weights
 
 
-@dataclass(frozen=True)
-class Mix:
-    """Sampling rates by cell, and the values of each dimension that aren't pooled."""
-
-    named: dict[str, list[str]]
-    rates: DataFrame  # one column per dimension, and rate
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _cell(column: str, named: list[str]) -> F.Column:
-    value = F.coalesce(F.col(column).cast("string"), F.lit("(none)"))
-    return F.when(value.isin(named), value).otherwise(POOLED) if named else F.lit(POOLED)
+def rake_table(cells: DataFrame, keep: float = 1.0, rounds: int = 500, tolerance: float = 1e-9) -> DataFrame:
+    """``rake`` for any number of cells, as ``cells`` with a column ``weight``.
 
+    ``cells`` has one column per dimension, ``tokens`` above 0, and for each
+    dimension the target share of the cell's value, such as ``source_share``;
+    the shares of a dimension's values add up to 1.
+    """
+    spark = cells.sparkSession
+    folder = run_folder(spark, "raking")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    cells = cells.withColumn("weight", F.col("tokens") * F.lit(float(keep)))
+    written = None
+    for step in range(rounds):
+        cells = cells.withColumn("before", F.col("weight"))
+        for c in DIMENSIONS:
+            now = cells.groupBy(c).agg(F.sum("weight").alias("now"))
+            scaled = F.when(F.col("now") > 0, F.col("weight") * F.col(f"{c}_share") * F.lit(float(total * keep)) / F.col("now")).otherwise(0.0)
+            if c == DIMENSIONS[-1]:
+                scaled = F.least(scaled, F.col("tokens").cast("double"))
+            cells.join(now, c).withColumn("weight", scaled).drop("now").write.parquet(f"{folder}/{step}-{c}")
+            cells = spark.read.parquet(f"{folder}/{step}-{c}")
+            if written:
+                _remove(spark, written)
+            written = f"{folder}/{step}-{c}"
+        if (cells.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0) < tolerance * total:
+            break
+    return cells.drop("before")
 
-def fit_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEEP_TOKENS) -> Mix:
-    """Rates for ``docs`` with columns ``source, lang, topic, tokens``.
 
-    ``targets`` may give shares by value for any dimension; values that it
-    leaves out, and small ones, are pooled as ``(others)``.  Null values count
-    as the value ``(none)``.
+def _with_shares(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """``cells`` with the target share of each dimension's value."""
+    spark = cells.sparkSession
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    out = cells
+    for c in DIMENSIONS:
+        own = {v: float(share) for v, share in targets.get(c, {}).items() if v != OTHERS}
+        others = targets[c].get(OTHERS, max(0.0, 1 - sum(own.values()))) if c in targets else 1.0
+        values = cells.groupBy(c).agg(F.pow(F.sum("tokens") / F.lit(float(total)), F.lit(DAMPING)).alias("damped"))
+        values = values.join(spark.createDataFrame(list(own.items()), f"{c} string, own double"), c, "left")
+        left_out = values.where("own is null").agg(F.sum("damped")).first()[0] or 1.0
+        values = values.select(c, F.coalesce("own", F.col("damped") * F.lit(others / left_out)).alias("share"))
+        whole = values.agg(F.sum("share")).first()[0] or 1.0
+        out = out.join(values.select(c, (F.col("share") / F.lit(whole)).alias(f"{c}_share")), c)
+    return out
+
+
+def fit_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEEP_TOKENS) -> DataFrame:
+    """Sampling rates ``(source, lang, topic, rate)`` for ``docs`` with columns ``source, lang, topic, tokens``.
+
+    ``targets`` may give shares by value for any dimension.  The values that it
+    leaves out split what is missing to 1, or the share of ``(others)``, by
+    their damped counts.  Null values count as the value ``(none)``.  Cells
+    without tokens have no rate.
     """
     spark = docs.sparkSession
-    value = {c: F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in DIMENSIONS}
-    cells = docs.groupBy(*[v.alias(c) for c, v in value.items()]).agg(F.sum("tokens").alias("tokens")).persist()
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    named, shares = {}, []
-    for c in DIMENSIONS:
-        rows = cells.groupBy(c).agg(F.sum("tokens").alias("n")).where(F.col("n") >= MIN_SHARE * total).orderBy(c).collect()
-        named[c] = [r[0] for r in rows if r["n"]]
-        if targets and c in targets:
-            named[c] = [v for v in named[c] if v in targets[c]]
-            own = np.array([targets[c][v] for v in named[c]] + [targets[c].get(POOLED, 0.0)], float)
-        else:
-            counted = [r["n"] / total for r in rows if r["n"]]
-            own = np.array(counted + [max(1 - sum(counted), 0)]) ** DAMPING
-        shares.append(own)
-    pooled = cells.groupBy(*[_cell(c, named[c]).alias(c) for c in DIMENSIONS]).agg(F.sum("tokens").alias("tokens")).toPandas()
-    cells.unpersist()
-    place = [{v: k for k, v in enumerate([*named[c], POOLED])} for c in DIMENSIONS]
-    codes = np.array([[place[d][v] for d, v in enumerate(row)] for row in pooled[list(DIMENSIONS)].itertuples(index=False)], int).reshape(-1, len(DIMENSIONS))
-    counts = pooled["tokens"].to_numpy(float)
-    rates = np.divide(rake(counts, codes, shares, keep), counts, out=np.ones(len(counts)), where=counts > 0)
-    rows = [(*key, float(r)) for key, r in zip(pooled[list(DIMENSIONS)].itertuples(index=False, name=None), rates)]
-    return Mix(named, spark.createDataFrame(rows, "source string, lang string, topic string, rate double"))
+    folder = run_folder(spark, "source-mix")
+    counted = docs.groupBy(*[_value(c).alias(c) for c in DIMENSIONS]).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    counted.write.parquet(f"{folder}/counted")
+    _with_shares(spark.read.parquet(f"{folder}/counted"), targets or {}).write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
+    if cells.count() > RAKE_IN_MEMORY:
+        raked = rake_table(cells, keep)
+    else:
+        table = cells.toArrow().sort_by([(c, "ascending") for c in DIMENSIONS])
+        codes, shares = [], []
+        for c in DIMENSIONS:
+            _, first, code = np.unique(table[c].to_numpy().astype(str), return_index=True, return_inverse=True)
+            codes.append(code)
+            shares.append(table[f"{c}_share"].to_numpy()[first])
+        weights = rake(table["tokens"].to_numpy().astype(float), np.stack(codes, axis=1), shares, keep)
+        raked = spark.createDataFrame(table.append_column("weight", pa.array(weights, pa.float64())))
+    # As a table, so that Spark knows its size when it chooses a join.
+    raked.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("rate")).write.parquet(f"{folder}/rates")
+    return spark.read.parquet(f"{folder}/rates")
+
+
+def _value(column: str) -> F.Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit("(none)"))
 
 
 def mix_sources(
@@ -161,9 +203,7 @@ def mix_sources(
     measured = docs.select(
         F.struct("*").alias("row"), "source", "lang", nearest(text).alias("topic"), tokens.cast("long").alias("tokens"), drawn.alias("drawn")
     )
-    mix = fit_mix(measured.select(*DIMENSIONS, "tokens"), targets, keep)
-    same = [_cell(c, mix.named[c]) == F.col(f"_{c}") for c in DIMENSIONS]
-    rates = mix.rates.select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], "rate")
-    # The rates have at most 201 values to a dimension, and mostly far fewer cells.
-    rated = measured.join(F.broadcast(rates), same[0] & same[1] & same[2], "left")
-    return rated.select("row", *DIMENSIONS, "tokens", "rate", (F.col("drawn") < F.coalesce("rate", F.lit(1.0))).alias("sampled"))
+    rates = fit_mix(measured.select(*DIMENSIONS, "tokens"), targets, keep).select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], "rate")
+    same = [_value(c) == F.col(f"_{c}") for c in DIMENSIONS]
+    rated = measured.join(rates, same[0] & same[1] & same[2], "left").withColumn("rate", F.coalesce("rate", F.lit(1.0)))
+    return rated.select("row", *DIMENSIONS, "tokens", "rate", (F.col("drawn") < F.col("rate")).alias("sampled"))

@@ -147,6 +147,22 @@ def test_raked_counts_meet_targets():
         assert np.bincount(codes[:, d], kept) / kept.sum() == pytest.approx(target, abs=1e-6)
 
 
+@pytest.mark.parametrize("in_memory", [200_000, 0])
+def test_rare_sources_meet_their_own_targets(spark, monkeypatch, in_memory):
+    monkeypatch.setattr("docharvest.llm.source_mixing.RAKE_IN_MEMORY", in_memory)
+    words = {"large": 98_900, "rare": 100, **{f"tail{k}": 100 for k in range(10)}}
+    rows = [(k, " ".join(["bal"] * (n // 2)), s, lang) for k, (s, n) in enumerate(words.items()) for lang in ("en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+
+    def kept(targets, keep):
+        return {r["source"]: words[r["source"]] * r["rate"] for r in mix_sources(docs, targets, keep).collect()}
+
+    own = kept({"source": {"rare": 0.0005, "tail3": 0.001}}, 0.5)
+    assert own["rare"] == pytest.approx(25) and own["tail3"] == pytest.approx(50) and min(own.values()) > 0
+    whole = sum(n**0.7 for n in words.values())
+    assert kept(None, 0.1) == pytest.approx({s: 10_000 * n**0.7 / whole for s, n in words.items()})
+
+
 def test_mix_keeps_all_rows_and_is_repeatable(spark, docs, texts):
     mixed = mix_sources(docs)
     first = {r["row"]["doc_id"]: r["sampled"] for r in mixed.collect()}
