@@ -25,16 +25,26 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    repeated = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(_stored(repeated, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, and of its texts the one with the smallest hash."""
+    rows = near_duplicates(docs).groupBy("doc_id", "text_hash").agg(F.first("is_first").alias("is_first"), F.count("*").alias("n"))
+    listed = _stored(rows.where("not is_first or n > 1"), "near-duplicates")
+    repeated = _stored(listed.where("is_first"), "repeated-rows")
+    # Of rows that repeat both id and text, the one whose other columns come first stays.
+    others = F.to_json(F.struct(*[F.col(c) for c in docs.columns if c != "text"]))
+    one_each = (
+        _matching(docs, repeated, "inner")
+        .groupBy("doc_id", F.xxhash64("text").alias("text_hash"))
+        .agg(F.min_by(F.struct(*docs.columns), others).alias("row"))
+        .select("row.*")
+    )
+    return _matching(docs, listed, "left_anti").union(one_each)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents of which benchmark passages aren't a notable part."""
     found = find_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    contaminated = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(_stored(contaminated, "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    contaminated = found.where("contaminated").select("doc_id", "text_hash").distinct()
+    return _matching(docs, _stored(contaminated, "contaminated"), "left_anti")
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -63,6 +73,13 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with ``rows (doc_id, text_hash)``; ids may be null or shared by several texts."""
+    keys = rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(keys, same, how).select(*docs.columns)
+
+
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """Run all stages over ``documents`` in the folder ``tables``."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -192,23 +192,29 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for each row of ``docs``.
+    """``(doc_id, text_hash, fingerprint, component_id, is_first)`` for each row of ``docs``.
 
     ``component_id`` is the smallest id that can be reached over links.  Null
-    and blank texts have fingerprint 0 and are linked like any others.  Rows
-    that repeat an id count as copies of one document if their texts agree.
+    and blank texts have fingerprint 0 and are linked like any others.
+    ``text_hash`` is ``xxhash64`` of the text; with the id it tells rows apart
+    that repeat an id.  ``is_first`` marks the smallest id and hash of each
+    component, null ids last; only rows that repeat both share the mark.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "simhash")
     hashed = with_fingerprint(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), shingle_words=shingle_words)
-    hashed.select("doc_id", "fingerprint").write.parquet(f"{folder}/documents")
+    hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint").write.parquet(f"{folder}/documents")
     own = spark.read.parquet(f"{folder}/documents")
-    own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).write.parquet(f"{folder}/fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    own.groupBy("fingerprint").agg(F.min(row).alias("first")).write.parquet(f"{folder}/fingerprints")
     prints = spark.read.parquet(f"{folder}/fingerprints")
     groups = connected_components(fingerprint_links(prints.select("fingerprint")), f"{folder}/components")
     placed = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+    smallest = placed.groupBy("component").agg(F.min("first").alias("smallest"))
+    by_print = placed.join(smallest, "component").select("fingerprint", "smallest")
+    is_first = F.col("doc_id").eqNullSafe(F.col("smallest.doc_id")) & (F.col("text_hash") == F.col("smallest.text_hash"))
+    return own.join(by_print, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", F.col("smallest.doc_id").alias("component_id"), is_first.alias("is_first")
     )
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = placed.join(smallest, "component").select("fingerprint", "component_id")
-    return own.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")

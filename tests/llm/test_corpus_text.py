@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_contaminated, keep_one_of_each_group
 from docharvest.llm import simhash_links
 from docharvest.llm.decontamination import find_contamination
 from docharvest.llm.quality_ranking import fit_quality, text_features, train_quality_model, with_quality
@@ -94,6 +95,21 @@ def test_contamination(spark, docs, texts):
     assert empty.where("contaminated").count() == 0 and empty.count() == len(texts)
 
 
+def test_stages_decide_by_row(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 80) for _ in range(5))
+    # Rows that repeat an id, or id and text, and rows without an id.
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "w"), (2, a, "x"), (2, b, "x"), (3, c, "x"), (3, d, "x"), (4, c, "x")]
+    rows += [(None, d, "x"), (None, e, "x"), (None, e, "x"), (None, "", "x"), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()]
+    assert {r for r in kept if r[1]} == {(1, a, "w"), (2, b, "x"), (3, c, "x"), (3, d, "x"), (None, e, "x")}
+    assert len(kept) == 6  # and one of the blank texts
+    spark.createDataFrame([(1, c), (2, e)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [tuple(r) for r in drop_contaminated(spark, docs, str(tmp_path)).collect()]
+    assert sorted(clean, key=str) == sorted([r for r in rows if r[1] not in (c, e)], key=str)
+
+
 def test_equal_strings():
     rng = random.Random(6)
     texts = [bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 60))) for _ in range(50)] + [b"a" * 50] * 2
