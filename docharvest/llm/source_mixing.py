@@ -13,6 +13,8 @@ Topics are clusters of hashed words, fit on a bounded sample of documents.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,20 +33,38 @@ TOPICS = 12
 #: Share of all tokens that the sample keeps.
 KEEP_TOKENS = 0.8
 TOPIC_SAMPLE = 2_000
+#: Longer words count as several tokens.
+TOKEN_BYTES = 12
 _SLOTS = 512
+# First bytes of long characters, and ASCII symbols.
+_IS_TOKEN = np.array([b >= 0xE0 or chr(b) in string.punctuation for b in range(256)])
 #: In targets, the joint share of all values that they leave out.
 OTHERS = "(others)"
 
 
-def _word_profile(text: str | None) -> np.ndarray:
-    """Damped counts of the hashed words of a whole text, of length 1."""
-    _, _, hashes = word_hashes(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
-    counts = np.sqrt(np.bincount((hashes % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS))
-    return counts / max(np.linalg.norm(counts), 1e-9)
+_FOUND = pa.struct([("topic", pa.string()), ("tokens", pa.int64())])
+
+
+def _count_words(text: str | None) -> tuple[np.ndarray, int]:
+    """Counts of the hashed words of a whole text, and an estimate of its tokens.
+
+    A token is each symbol, each character of three or more bytes, as their
+    scripts often have no blanks, and each started ``TOKEN_BYTES`` of a word.
+    """
+    raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    starts, ends, hashes = word_hashes(raw)
+    tokens = np.count_nonzero(_IS_TOKEN[raw]) + int((-((starts - ends) // TOKEN_BYTES)).sum())
+    return np.bincount((hashes % np.uint64(_SLOTS)).astype(np.int64), minlength=_SLOTS), tokens
+
+
+def _profile(counts: np.ndarray) -> np.ndarray:
+    """Damped counts, of length 1."""
+    damped = np.sqrt(counts)
+    return damped / max(np.linalg.norm(damped), 1e-9)
 
 
 def _profiles(texts: pa.Array) -> pa.Array:
-    return pa.array([_word_profile(t.as_py()) for t in texts], pa.list_(pa.float64()))
+    return pa.array([_profile(_count_words(t.as_py())[0]) for t in texts], pa.list_(pa.float64()))
 
 
 def fit_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, sample: int = TOPIC_SAMPLE, seed: int = 5) -> np.ndarray:
@@ -67,11 +87,12 @@ def fit_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def topic_finder(centres: np.ndarray):
-    """A function over texts that names the nearest topic."""
+    """A function over texts that names the nearest topic and counts the tokens."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<topic:string,tokens:bigint>")
     def nearest(texts: pa.Array) -> pa.Array:
-        return pa.array([f"topic{int((centres @ _word_profile(t.as_py())).argmax())}" for t in texts], pa.string())
+        counted = (_count_words(t.as_py()) for t in texts)
+        return pa.array([{"topic": f"topic{int((centres @ _profile(c)).argmax())}", "tokens": n} for c, n in counted], _FOUND)
 
     return nearest
 
@@ -192,17 +213,16 @@ def mix_sources(
     """Every row of ``docs`` as a struct ``row``, with ``source, lang, topic, tokens, rate, sampled``.
 
     ``sampled`` marks the rows drawn, by a hash of id and text against the rate,
-    so a repeated run draws the same ones.  Tokens are counted as words between
-    blanks; a null or empty text has none, changes no weight and has the rate
-    of its cell.  ``docs`` is read three times, so it should be a stored table.
+    so a repeated run draws the same ones.  Tokens are estimated from the
+    whole text; a null or empty one has none, changes no weight and has the
+    rate of its cell.  ``docs`` is read three times, so it should be a stored table.
     """
     text = F.col(text_col)
-    tokens = F.when(F.length(text) > 0, F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).otherwise(0)
     nearest = topic_finder(fit_topics(in_small_batches(docs), id_col, text_col))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 40)) / F.lit(float(1 << 40))
     measured = docs.select(
-        F.struct("*").alias("row"), "source", "lang", nearest(text).alias("topic"), tokens.cast("long").alias("tokens"), drawn.alias("drawn")
-    )
+        F.struct("*").alias("row"), "source", "lang", nearest(text).alias("found"), drawn.alias("drawn")
+    ).select("row", "source", "lang", "found.*", "drawn")
     rates = fit_mix(measured.select(*DIMENSIONS, "tokens"), targets, keep).select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], "rate")
     same = [_value(c) == F.col(f"_{c}") for c in DIMENSIONS]
     rated = measured.join(rates, same[0] & same[1] & same[2], "left").withColumn("rate", F.coalesce("rate", F.lit(1.0)))

@@ -179,6 +179,13 @@ def test_rare_sources_meet_their_own_targets(spark, monkeypatch, in_memory):
     assert kept(None, 0.1) == pytest.approx({s: 10_000 * n**0.7 / whole for s, n in words.items()})
 
 
+def test_texts_without_blanks_have_their_full_weight(spark):
+    texts = {"blanks": "word " * 3000, "lines": "word\n" * 3000, "tabs": "word\t" * 3000, "chinese": "\u6f22\u5b57" * 1500, "one word": "ab" * 18_000, "marks": "!" * 3000}
+    docs = spark.createDataFrame([(0, t, s, "x") for s, t in texts.items()], "doc_id long, text string, source string, lang string")
+    tokens = {r["source"]: r["tokens"] for r in mix_sources(docs).collect()}
+    assert all(3000 <= tokens[s] <= 4000 for s in texts), tokens
+
+
 def test_mix_keeps_all_rows_and_is_repeatable(spark, docs, texts):
     mixed = mix_sources(docs)
     first = {r["row"]["doc_id"]: r["sampled"] for r in mixed.collect()}
