@@ -8,12 +8,14 @@ one is a cell's rate: the probability with which its documents are sampled.
 Every value of a dimension has a target of its own, however rare it is.  The
 cells stay in a table; as many as fit are raked in memory.
 
-Topics are clusters of hashed words, fit on a bounded sample of documents.
+Topics are clusters of hashed words.  Their centres start from a sample and are
+then moved to the means of all documents, for a few rounds.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,9 @@ DAMPING = 0.7
 TOPICS = 12
 #: Share of all tokens that the sample keeps.
 KEEP_TOKENS = 0.8
+#: Documents that the centres of topics start from, and rounds over all documents.
 TOPIC_SAMPLE = 2_000
+TOPIC_ROUNDS = 10
 #: Longer words count as several tokens.
 TOKEN_BYTES = 12
 _SLOTS = 512
@@ -58,41 +62,83 @@ def _count_words(text: str | None) -> tuple[np.ndarray, int]:
 
 
 def _profile(counts: np.ndarray) -> np.ndarray:
-    """Damped counts, of length 1."""
+    """Damped counts, of length 65535, in whole numbers whose sums don't depend on their order."""
     damped = np.sqrt(counts)
-    return damped / max(np.linalg.norm(damped), 1e-9)
+    return np.rint(damped * (65535 / max(np.linalg.norm(damped), 1e-9))).astype("<u2")
 
 
 def _profiles(texts: pa.Array) -> pa.Array:
-    return pa.array([_profile(_count_words(t.as_py())[0]) for t in texts], pa.list_(pa.float64()))
+    counted = (_count_words(t.as_py()) for t in texts)
+    return pa.array([{"profile": _profile(c).tobytes(), "tokens": n} for c, n in counted], pa.struct([("profile", pa.binary()), ("tokens", pa.int64())]))
 
 
-def fit_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, sample: int = TOPIC_SAMPLE, seed: int = 5) -> np.ndarray:
-    """Topic centres from about ``sample`` documents picked by a hash of their id."""
-    total = max(docs.count(), 1)
-    share = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(min(1.0, sample / total) * (1 << 20)) + 1
-    rows = docs.where(share).select(F.arrow_udf(_profiles, "array<double>")(F.col(text_col)).alias("p")).limit(2 * sample).toPandas()
-    if rows.empty:
+def _matrix(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), "<u2").reshape(-1, _SLOTS)
+
+
+def _unit(sums: np.ndarray) -> np.ndarray:
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+
+def _topic_sums(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each topic, the sum of the profiles nearest to it."""
+    nearest = (profiles @ centres.T).argmax(axis=1)
+    return np.stack([profiles[nearest == k].sum(axis=0, dtype=np.int64) for k in range(len(centres))])
+
+
+def _moved(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+
+
+def fit_topics(profiles: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE, rounds: int = TOPIC_ROUNDS, seed: int = 5) -> np.ndarray:
+    """Topic centres of all rows of ``profiles``, a stored table with a column ``profile``."""
+    profiles = profiles.select("profile")
+    share = F.pmod(F.xxhash64("profile"), F.lit(1 << 20)) < int(min(1.0, sample / max(profiles.count(), 1)) * (1 << 20)) + 1
+    x = _matrix(profiles.where(share).limit(2 * sample).toArrow()["profile"])
+    if not len(x):
         return np.zeros((1, _SLOTS))
-    x = np.array(rows["p"].tolist())
     x = x[np.lexsort(x.T[:8])]
-    rng = np.random.default_rng(seed)
-    centres = x[rng.choice(len(x), min(topics, len(x)), replace=False)]
+    centres = _unit(x[np.random.default_rng(seed).choice(len(x), min(topics, len(x)), replace=False)].astype(float))
     for _ in range(20):
-        nearest = (x @ centres.T).argmax(axis=1)
-        for k in np.unique(nearest):
-            mean = x[nearest == k].mean(axis=0)
-            centres[k] = mean / max(np.linalg.norm(mean), 1e-9)
+        centres = _moved(_topic_sums(x, centres), centres)
+
+    for _ in range(rounds):
+
+        def sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                total += _topic_sums(_matrix(batch.column(0)), centres)
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], ["at", "n"])
+
+        found = profiles.mapInArrow(sums, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(centres.size)
+        total[found["at"].to_numpy()] = found["n"].to_numpy()
+        before, centres = centres, _moved(total.reshape(centres.shape), centres)
+        if np.allclose(before, centres, rtol=0, atol=1e-6):
+            break
     return centres
 
 
+def _nearest(profile: np.ndarray, centres: np.ndarray) -> str:
+    return f"topic{int((centres @ profile).argmax())}"
+
+
 def topic_finder(centres: np.ndarray):
     """A function over texts that names the nearest topic and counts the tokens."""
 
     @F.arrow_udf("struct<topic:string,tokens:bigint>")
     def nearest(texts: pa.Array) -> pa.Array:
         counted = (_count_words(t.as_py()) for t in texts)
-        return pa.array([{"topic": f"topic{int((centres @ _profile(c)).argmax())}", "tokens": n} for c, n in counted], _FOUND)
+        return pa.array([{"topic": _nearest(_profile(c), centres), "tokens": n} for c, n in counted], _FOUND)
+
+    return nearest
+
+
+def _profile_topic(centres: np.ndarray):
+    @F.arrow_udf("string")
+    def nearest(profiles: pa.Array) -> pa.Array:
+        return pa.array([_nearest(p, centres) for p in _matrix(profiles)], pa.string())
 
     return nearest
 
@@ -215,15 +261,20 @@ def mix_sources(
     ``sampled`` marks the rows drawn, by a hash of id and text against the rate,
     so a repeated run draws the same ones.  Tokens are estimated from the
     whole text; a null or empty one has none, changes no weight and has the
-    rate of its cell.  ``docs`` is read three times, so it should be a stored table.
+    rate of its cell.  ``docs`` is read twice, so it should be a stored table.
     """
     text = F.col(text_col)
-    nearest = topic_finder(fit_topics(in_small_batches(docs), id_col, text_col))
+    folder = run_folder(docs.sparkSession, "topics")
+    profiled = in_small_batches(docs).select("source", "lang", F.arrow_udf(_profiles, "struct<profile:binary,tokens:bigint>")(text).alias("p"))
+    profiled.select("source", "lang", "p.*").write.option("compression", "zstd").parquet(folder)
+    profiles = docs.sparkSession.read.parquet(folder)
+    centres = fit_topics(profiles)
+    counted = profiles.select("source", "lang", _profile_topic(centres)("profile").alias("topic"), "tokens")
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 40)) / F.lit(float(1 << 40))
     measured = docs.select(
-        F.struct("*").alias("row"), "source", "lang", nearest(text).alias("found"), drawn.alias("drawn")
+        F.struct("*").alias("row"), "source", "lang", topic_finder(centres)(text).alias("found"), drawn.alias("drawn")
     ).select("row", "source", "lang", "found.*", "drawn")
-    rates = fit_mix(measured.select(*DIMENSIONS, "tokens"), targets, keep).select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], "rate")
+    rates = fit_mix(counted, targets, keep).select(*[F.col(c).alias(f"_{c}") for c in DIMENSIONS], "rate")
     same = [_value(c) == F.col(f"_{c}") for c in DIMENSIONS]
     rated = measured.join(rates, same[0] & same[1] & same[2], "left").withColumn("rate", F.coalesce("rate", F.lit(1.0)))
     return rated.select("row", *DIMENSIONS, "tokens", "rate", (F.col("drawn") < F.col("rate")).alias("sampled"))

@@ -14,7 +14,7 @@ from docharvest.llm.decontamination import find_contamination
 from docharvest.llm.quality_ranking import fit_quality, text_features, train_quality_model, with_quality
 from docharvest.llm.repeated_text import equal_strings, remove_repeats
 from docharvest.llm.simhash_links import link_group, near_duplicates
-from docharvest.llm.source_mixing import mix_sources, rake
+from docharvest.llm.source_mixing import fit_topics, mix_sources, rake
 
 WORDS = [f"{a}{b}" for a in "ba ce di fo gu".split() for b in "l n r s t".split()]
 
@@ -179,6 +179,18 @@ def test_rare_sources_meet_their_own_targets(spark, monkeypatch, in_memory):
     assert kept(None, 0.1) == pytest.approx({s: 10_000 * n**0.7 / whole for s, n in words.items()})
 
 
+def test_topics_are_the_means_of_all_documents(spark):
+    rng = np.random.default_rng(3)
+    kinds = np.repeat(np.eye(3), 200, axis=0) @ rng.integers(0, 3000, (3, 512))
+    profiles = (kinds + rng.integers(0, 900, kinds.shape)).astype("<u2")
+    table = spark.createDataFrame([(p.tobytes(),) for p in profiles], "profile binary")
+    centres = fit_topics(table, topics=3, sample=20)
+    nearest = (profiles @ centres.T).argmax(axis=1)
+    for k in set(nearest):
+        mean = profiles[nearest == k].mean(axis=0)
+        assert centres[k] == pytest.approx(mean / np.linalg.norm(mean), abs=1e-6)
+
+
 def test_texts_without_blanks_have_their_full_weight(spark):
     texts = {"blanks": "word " * 3000, "lines": "word\n" * 3000, "tabs": "word\t" * 3000, "chinese": "\u6f22\u5b57" * 1500, "one word": "ab" * 18_000, "marks": "!" * 3000}
     docs = spark.createDataFrame([(0, t, s, "x") for s, t in texts.items()], "doc_id long, text string, source string, lang string")
