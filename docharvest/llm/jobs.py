@@ -8,12 +8,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docharvest.llm.batches import in_small_batches
 from docharvest.llm.decontamination import find_contamination
+from docharvest.llm.fill_in_middle import fill_in_middle, restore_text
 from docharvest.llm.quality_ranking import KEEP_SCORE, train_quality_model, with_quality
 from docharvest.llm.repeated_text import remove_repeats
 from docharvest.llm.simhash_links import near_duplicates
 from docharvest.llm.source_mixing import mix_sources
+from docharvest.llm.periodic_runs import collapse_runs
 from docharvest.llm.token_shards import read_token_shards, write_token_shards
+from docharvest.llm.tokenizer_fertility import judge_texts
 from docharvest.llm.url_rules import judge_urls, prefix_rules
 from docharvest.llm.vector_graph import nearest_neighbours
 from docharvest.llm.web_archive import read_captures, read_records, write_archives, write_index
@@ -110,3 +114,31 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         "row.doc_id", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def text_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts, tokenizer measures and verdict of every document by the quality rules."""
+    docs = _table(spark, tables, "documents").select("doc_id", "lang", "text")
+    judged = judge_texts(docs, os.environ["TOKENIZER_DIR"])
+    return judged.select("row.doc_id", *[c for c in judged.columns if c != "row"])
+
+
+def fill_in_middle_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text restored from it."""
+    docs = in_small_batches(_table(spark, tables, "documents").select("doc_id", "text"))
+    made = docs.select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    restored = restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number and digest of each document's periodic runs, the one with most periods, and the digest of its text without repeats."""
+    found = collapse_runs(docs.select("doc_id", "text")).select("row.doc_id", "runs", "collapsed")
+    # The first run of all whose number of periods none exceeds; runs come by start and period.
+    longer = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), lambda best, run: F.when(longer(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*", F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
