@@ -17,10 +17,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-import sys
 import zlib
-from collections.abc import Iterable, Iterator
-from types import ModuleType
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docharvest.llm.batches import in_small_batches
+from docharvest.llm.batches import in_small_batches, kept_in_worker
 from docharvest.llm.shared_files import new_file, open_file, open_store
 
 MAGIC = b"TOKSHRD1"
@@ -37,139 +35,110 @@ HEAD = len(MAGIC) + 32
 DICTIONARY_DOCS = 1_000
 DICTIONARY_SAMPLE_BYTES = 8_192
 DICTIONARY_BYTES = 64 * 1024
-#: Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
-#: Characters of texts that are encoded together.
-TOGETHER = 1 << 18
+#: Pieces of text whose ids a worker remembers, and those that it looks up together.
+REMEMBERED = 300_000
+TOGETHER = 1 << 20
 
-# A blank between two characters that no Unicode version counts as white space.
-_BETWEEN_WORDS = re.compile(r"(?<=[!-~¡-ᙿ]) (?=[!-~¡-ᙿ])")
-# Characters beside which a blank may belong to the text before it.
-_UNUSUAL = re.compile(r"[^\n -~¡-ᙿ]")
-_UNBROKEN = re.compile(r"\n?[!-~¡-ᙿ]+")
-_MARKED_WORD = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+# Where texts may be cut: before a blank or line end behind a character that isn't white space.
+_CUT_BEFORE = np.zeros(256, bool)
+_CUT_BEFORE[[ord(" "), ord("\n")]] = True
+# By the last two bytes before: whether a character ends there that no Unicode version counts as white space.
+_SOLID = np.tile(np.arange(256) > 0x20, (256, 1))
+for _lead, _last in ((0xC2, (0x85, 0xA0)), (0x9A, (0x80,)), (0xA0, (0x8E,)), (0x81, (0x9F,)), (0x80, (*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF))):
+    _SOLID[_lead, _last] = False
+# A piece that begins with its only white space and can stand before any other piece.
+_PLAIN = re.compile(r"[ \n][^\s\x00-\x1f\x7f\u180e]+")
 
 
 class TextEncoder:
     """Encodes whole texts with a ``tokenizers`` file.
 
     Byte-level tokenizers with the usual word pattern never join characters
-    across a single blank or line end between words, nor across the end of a
-    word, so each distinct word is encoded once and remembered.  Other
+    across the beginning of white space.  There texts are cut into pieces,
+    mostly words, and each batch encodes its different pieces once.  Other
     tokenizers encode every text in one go.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # For words of ASCII letters, which need no word pattern and no change of bytes.
-        self.letters = Tokenizer.from_file(tokenizer_file)
-        self.letters.pre_tokenizer = CharDelimiterSplit(" ")
-        self.by_word = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in str(self.tokenizer.pre_tokenizer)
-        self.known: dict[str, bytes] = {}  # ids by piece, with the blank or line end before it
-        self.marks: dict[str, bytes] = {}
-        self.met = bytearray(1 << 22)  # by hash: pieces met before, as most are met only once
-        first = np.zeros(self.tokenizer.get_vocab_size() + 1, "U1")
-        for token, i in self.tokenizer.get_vocab().items():
-            first[i] = token[0]
-        self.begins = {" ": first == "Ġ", "\n": first == "Ċ"}  # the tokenizer's signs for blanks and line ends
-
-    def _ids(self, text: str, tokenizer=None) -> np.ndarray:
-        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        self.by_piece = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in str(self.tokenizer.pre_tokenizer)
+        self.known: dict[str, bytes] = {}
+        # Whether a token begins with a blank or a line end, by the tokenizer's signs for them.
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in "ĠĊ"]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for a null or empty text."""
-        return next(self.each([text]))
-
-    def each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; texts of ``TOGETHER`` characters learn their new words at once."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size >= TOGETHER:
-                yield from self._encode(group)
-                group, size = [], 0
-        yield from self._encode(group)
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        if not self.by_word:
-            yield from (self._ids(t).tobytes() if t else b"" for t in texts)
+        return next(self.each(pa.array([text], pa.string())))
+
+    def each(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text."""
+        if not self.by_piece:
+            yield from (self._encode(t.as_py() or "").tobytes() for t in texts)
             return
-        split = [self._pieces(t) if t else [""] for t in texts]
-        starts = [pieces.pop(0) for pieces in split]
-        found = [list(map(self.known.get, pieces)) for pieces in split]
-        new = self._learn({p for pieces, ids in zip(split, found) for p, i in zip(pieces, ids) if i is None})
-        for start, pieces, ids in zip(starts, split, found):
-            yield (self._ids(start).tobytes() if start else b"") + b"".join([new[p] if i is None else i for p, i in zip(pieces, ids)])
-
-    def _pieces(self, text: str) -> list[str]:
-        """The text cut before single blanks and line ends; a piece lacks its blank but keeps its line end."""
-        if _UNUSUAL.search(text) or "  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[0] in " \n" or text[-1] in " \n":
-            return _BETWEEN_WORDS.split(text)
-        return text.replace("\n", " \n").split(" ")
-
-    def _together(self, words: set[str], begin: str, sign: str, tokenizer) -> Iterator[tuple[str, bytes]]:
-        """Words and their ids, encoded many at a time; the first token of each word begins with ``begin``."""
-        words, between = list(words), " Ġ" if sign == "Ġ" else sign
-        for first in range(0, len(words), 1000):
-            some = words[first : first + 1000]
-            ids = self._ids(sign + between.join(some), tokenizer)
-            raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.begins[begin][ids])).tolist()
-            yield from zip(some, (raw[s:e] for s, e in zip(starts, [*starts[1:], len(raw)])))
-
-    def _learn(self, new: set[str]) -> dict[str, bytes]:
-        """Ids of new pieces and of the words in them; those met before are put into ``known``."""
-        known, found = self.known, {}
-        marked = {p: m.groups() for p in new if (m := _MARKED_WORD.fullmatch(p))}
-        whole = {w for w, _ in marked.values() if w not in known}
-        whole.update(p for p in new if p not in marked and _UNBROKEN.fullmatch(p))
-        lines = {w for w in whole if w[0] == "\n"}
-        letters = {w for w in whole if w.isascii() and w.isalpha()}
-        found.update(self._together(lines, "\n", "", self.tokenizer))
-        found.update(self._together(letters, " ", "Ġ", self.letters))
-        found.update(self._together(whole - lines - letters, " ", " ", self.tokenizer))
-        for piece in new.difference(found):
-            if piece not in marked:
-                found[piece] = self._ids(piece if piece[:1] == "\n" else " " + piece).tobytes()
-                continue
-            word, marks = marked[piece]
-            if marks not in self.marks:
-                self.marks[marks] = self._ids(marks).tobytes()
-            found[piece] = (found.get(word) or known[word]) + self.marks[marks]
-        if len(known) >= REMEMBERED:
-            # Frequent words came early: forget the half that came last.
-            for _ in range(len(known) // 2):
-                known.popitem()
-        for piece, ids in found.items():
-            slot = hash(piece) & 0x3FFFFF
-            if self.met[slot]:
-                known[piece] = ids
-            self.met[slot] = 1
+        texts = texts.fill_null("")
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if offsets else np.zeros(1, np.int32)
+        raw = np.frombuffer(data, np.uint8)[: ends[-1]] if data else np.zeros(0, np.uint8)
+        cut = np.zeros(ends[-1] + 1, bool)
+        at = np.flatnonzero(_CUT_BEFORE[raw[ends[0] :]]) + ends[0]
+        at = at[at >= ends[0] + 2]
+        cut[at] = _SOLID.ravel()[raw[at - 2].astype(np.int64) << 8 | raw[at - 1]]
+        cut[ends] = True
+        cuts = np.flatnonzero(cut).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        ids, counts = zip(*(self._pieces(pieces[k : k + TOGETHER]) for k in range(0, max(len(pieces), 1), TOGETHER)))
+        ids, before = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        bounds = before[np.searchsorted(cuts, ends)].tolist()
+        yield from (ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
+
+    def _pieces(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, and how many each has."""
+        coded = pieces.dictionary_encode()
+        distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        new = self._learn([p for p in distinct if p not in self.known])
+        own = [new[p] if p in new else self.known[p] for p in distinct]
+        ids, size = np.frombuffer(b"".join(own), "<u4"), np.fromiter(map(len, own), np.int64, len(own)) // 4
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        often = np.bincount(code, minlength=len(distinct)) > 1
+        self.known.update((distinct[k], own[k]) for k in np.flatnonzero(often).tolist())
+        first, count = (np.cumsum(size) - size)[code], size[code]
+        return ids[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())], count
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces; plain ones are encoded many at a time."""
+        plain = [p for p in pieces if _PLAIN.fullmatch(p)]
+        found = {}
+        for first in range(0, len(plain), 1000):
+            some = plain[first : first + 1000]
+            ids = self._encode("".join(some))
+            raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.begins[ids])).tolist()
+            found.update(zip(some, (raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)]))))
+        found.update((p, self._encode(p).tobytes()) for p in pieces if p not in found)
         return found
 
 
 def _encoder(tokenizer_file: str) -> TextEncoder:
-    """The encoder of this process, with the words it remembers.
-
-    Spark may send this module anew with each task, so a variable in it would
-    not outlast the task; the table of loaded modules does.
-    """
-    kept = sys.modules.setdefault("docharvest_encoders", ModuleType("docharvest_encoders"))
-    if getattr(kept, "tokenizer_file", None) != tokenizer_file:
-        kept.encoder, kept.tokenizer_file = TextEncoder(tokenizer_file), tokenizer_file
-    return kept.encoder
+    return kept_in_worker(f"encoder of {tokenizer_file}", lambda: TextEncoder(tokenizer_file))
 
 
 def train_dictionary(texts: DataFrame, tokenizer_file: str) -> bytes:
-    """A dictionary from the first ids of some documents of column ``text``; a hash picks them."""
+    """A dictionary from parts of the ids of some documents of column ``text``; hashes pick both."""
     share = min(1.0, DICTIONARY_DOCS / max(texts.count(), 1))
 
     @F.arrow_udf("binary")
     def serialized(column: pa.Array) -> pa.Array:
-        return pa.array([_encoder(tokenizer_file)((t.as_py() or "")[:DICTIONARY_SAMPLE_BYTES])[:DICTIONARY_SAMPLE_BYTES] for t in column], pa.binary())
+        parts = []
+        for ids in _encoder(tokenizer_file).each(column):
+            first = 4 * (zlib.crc32(ids) % max((len(ids) - DICTIONARY_SAMPLE_BYTES) // 4, 1))
+            parts.append(ids[first : first + DICTIONARY_SAMPLE_BYTES])
+        return pa.array(parts, pa.binary())
 
     picked = texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) <= int(share * (1 << 20)))
     samples = [bytes(r[0]) for r in picked.select(serialized("text")).limit(2 * DICTIONARY_DOCS).collect()]
@@ -215,7 +184,7 @@ def write_token_shards(
         with new_file(folder, "tokens.bin") as (out, uri):
             out.write(MAGIC + digest)
             while first is not None:
-                for doc, tokens in zip(first.column("id").to_pylist(), encode.each(t.as_py() for t in first.column("text"))):
+                for doc, tokens in zip(first.column("id").to_pylist(), encode.each(first.column("text"))):
                     tokens += end
                     frame = compress(tokens)
                     out.write(frame)
