@@ -100,47 +100,75 @@ def transform(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     The ends are ordered as the strings are and differ from each other.
     """
-    ends = np.flatnonzero(codes == 0)
-    rank = codes.astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))
-    step = 1
+    key, ended = np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+    for k in range(7):
+        byte = np.append(codes[k:], np.zeros(min(k, len(codes)), codes.dtype))
+        key = key << 8 | np.where(ended, 0, byte)
+        ended |= byte == 0
+    order = np.argsort(key, kind="stable")
+    new = np.append([True], key[order[1:]] != key[order[:-1]]) | ended[order]
+    tied, step = np.arange(len(codes)), 7
+    rank = np.empty(len(codes), np.int64)
     while True:
-        key = rank * (len(codes) + 300) + np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))[: len(rank)]
-        order = np.argsort(key, kind="stable")
-        rank[order] = np.cumsum(np.concatenate([[0], key[order[1:]] != key[order[:-1]]]))
-        if rank[order[-1]] == len(codes) - 1:
+        # Suffixes that are equal so far share the place of the first of them.
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+        tied = tied[~(new & np.append(new[1:], True))]
+        if not len(tied):
             return order, codes[order - 1]
+        suffix = order[tied]
+        key = rank[suffix] * len(codes) + rank[suffix + step]
+        by = np.argsort(key, kind="stable")
+        order[tied] = suffix[by]
+        new = np.append([True], key[by[1:]] != key[by[:-1]])
         step *= 2
 
 
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_transforms(transforms: list[np.ndarray], depth: int) -> np.ndarray:
     """Interleave transforms until all suffixes are in order by ``depth`` bytes.
 
-    Returns, for the suffixes of all transforms one after the other, their
-    place in the merged order, and for each place its interval: the number of
-    its group of suffixes with equal prefixes.
+    Returns the interval of each suffix of all transforms, one after the other:
+    the place in the merged order where suffixes with the same prefix begin.
+    A pass compares one byte more, by where the suffixes without their first
+    byte lie.  Only intervals in which the last pass has parted some of these
+    can change.  There, the suffixes of each transform are in order already, so
+    sorting merges them.
     """
-    symbols = np.concatenate(transforms)
-    kind = np.uint8 if len(transforms) < 256 else np.uint16
-    shard = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
-    ends = shard[symbols == 0]
-    interval = np.zeros(len(symbols), np.int32)
-    merged = np.empty_like(symbols)
-    for _ in range(depth):
-        if len(transforms) <= 4:
-            for k, own in enumerate(transforms):
-                merged[shard == k] = own
-        else:
-            merged[np.argsort(shard, kind="stable")] = symbols
-        # A suffix moves to where its extension by the byte before it belongs.
-        source = np.argsort(merged, kind="stable")
-        byte, interval, shard = merged[source], interval[source], shard[source]
-        shard[: len(ends)] = ends
-        new = np.ones(len(symbols), bool)
-        new[1:] = (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])
-        new[: len(ends) + 1] = True
-        interval = np.cumsum(new, dtype=np.int32)
-    return np.argsort(shard, kind="stable"), interval
+    before = np.cumsum([0, *map(len, transforms)])
+    # In a transform's order, the first bytes are its symbols in order.
+    rest = np.concatenate([first + np.argsort(own, kind="stable") for first, own in zip(before, transforms)])
+    longer = np.empty_like(rest)
+    longer[rest] = np.arange(len(rest))
+    byte = np.concatenate(transforms)[rest]
+    order = np.argsort(byte, kind="stable")
+    byte = byte[order]
+    first = np.flatnonzero(np.concatenate([[True], (byte[1:] != byte[:-1]) | (byte[1:] == 0)]))
+    size = np.zeros(len(byte), np.int64)  # by the place where an interval begins
+    size[first] = np.diff(np.append(first, len(byte)))
+    interval = np.empty(len(byte), np.int64)
+    interval[order] = np.repeat(first, size[first])
+    moved = order
+    for _ in range(depth - 1):
+        touched = np.zeros(len(byte), bool)
+        touched[interval[longer[moved]]] = True
+        starts = np.flatnonzero(touched & (size > 1))
+        if not len(starts):
+            break
+        count = size[starts]
+        ends = np.cumsum(count)
+        own = np.repeat(starts, count)
+        place = np.arange(ends[-1]) + np.repeat(starts - ends + count, count)
+        suffix = order[place]
+        key = own * len(byte) + interval[rest[suffix]]
+        by = np.argsort(key, kind="stable")
+        suffix, key = suffix[by], key[by]
+        order[place] = suffix
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        count = np.diff(np.append(first, len(key)))
+        size[place[first]] = count
+        now = np.repeat(place[first], count)
+        moved = suffix[now != own]
+        interval[suffix] = now
+    return interval
 
 
 def equal_strings(texts: list[bytes], size: int = SPAN_BYTES, shard_bytes: int = SHARD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,12 +184,12 @@ def equal_strings(texts: list[bytes], size: int = SPAN_BYTES, shard_bytes: int =
         orders.append(order + starts[first])
         shards.append(symbols)
         first = last
-    place, interval = merge_transforms(shards, size)
+    interval = merge_transforms(shards, size)
     at = np.concatenate(orders)
     text = np.searchsorted(starts, at, side="right") - 1
     offset = at - starts[text]
     whole = offset + size < lengths[text]
-    return text[whole], offset[whole], interval[place[whole]]
+    return text[whole], offset[whole], interval[whole]
 
 
 _FIRST = "doc long, place long, string binary"
