@@ -28,13 +28,15 @@ def strip_comments_and_scripts(c) -> Column:
     return F.regexp_replace(F.regexp_replace(col_(c), _COMMENT, ""), _RAW_TEXT, "")
 
 
-_NAMES = sorted(name[:-1] for name in html5 if name[-1] == ";")
+# All names that end with a semicolon and what they stand for, as one literal:
+# thousands of them would make every plan slow to build.
+_NAMED = "\x01".join(f"{name[:-1]}\x02{characters}" for name, characters in sorted(html5.items()) if name[-1] == ";")
 
 
 def decode_references(c) -> Column:
     """Decode all character references that end with a semicolon."""
     pieces = F.split(col_(c), "&")
-    named = F.map_from_arrays(F.lit(_NAMES), F.lit([html5[f"{name};"] for name in _NAMES]))
+    named = F.str_to_map(F.lit(_NAMED), F.lit("\x01"), F.lit("\x02"))
 
     def decoded(piece: Column) -> Column:
         number = F.regexp_extract(piece, r"\A#([0-9]{1,7});", 1)

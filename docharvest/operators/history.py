@@ -41,7 +41,7 @@ def latest_rows(history: DataFrame) -> DataFrame:
     """
     latest = history.groupBy("ml_num").agg(F.max("snapshot_date").alias("_day")).withColumnRenamed("ml_num", "_ml_num")
     same = F.col("ml_num").eqNullSafe(F.col("_ml_num")) & F.col("snapshot_date").eqNullSafe(F.col("_day"))
-    newest = history.join(latest.hint("shuffle_hash"), same, "left_semi")
+    newest = history.join(latest, same, "left_semi")
     key = F.struct(*[F.col(c) for c in SNAPSHOT_FIELDS])
     picked = newest.groupBy("ml_num", "snapshot_date").agg(F.min(key).alias("r"))
     return picked.select("snapshot_date", *[F.col("r").getField(c).alias(c) for c in SNAPSHOT_FIELDS])

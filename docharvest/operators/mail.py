@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from docharvest.functions.html import decode_references, strip_comments_and_scripts
+from docharvest.functions.text import collapse_ws, py_strip, remove_quotes
 from docharvest.operators import python_tasks
 from docharvest.operators.partitioning import spread
 from docharvest.operators.ranking import number_within_groups
@@ -26,6 +28,11 @@ from docharvest.operators.ranking import number_within_groups
 # written) and the portal login URL that a token is appended to.
 DEFAULT_SENDER = "<renve.dorri@brightkey-homes.example>"
 DEFAULT_LOGIN_URL = "https://members.mlsportal.example/cc2/account/tokenlogin?token="
+# The mailbox that one user's jobs read by default.
+DEFAULT_MAILBOX = "listings-desk@harborline-realty.example"
+
+# A login token wherever it stands in a body: what leads to it, and its value.
+TOKEN_VALUE = r"""(?<![A-Za-z0-9_-])((?i:token=))[^&#'"<>\s\x0B\x{85}\p{Z}]+"""
 
 MESSAGE_KEY = ["mailbox", "msg_id"]
 DECODED_FIELDS = [
@@ -110,3 +117,31 @@ def with_token_link(df: DataFrame, base_url: Column) -> DataFrame:
     return df.withColumn("token", token).withColumn(
         "link", F.when(F.col("token").isNotNull(), F.concat(base_url, F.col("token")))
     )
+
+
+_ROW = r"(?is)<tr(?:\s[^>]*)?>(.*?)(?=</tr\s*>|<tr[\s>]|</table\s*>|\z)"
+_CELL = r"(?is)<t[dh](?:\s[^>]*)?>(.*?)(?=</t[dh]\s*>|<t[dh][\s>]|\z)"
+
+
+def price_offers(html: Column | str) -> Column:
+    """Offers in the tables of a mail, as an array of ``(address, town, mailed_price)``.
+
+    An offer is a row with two cells: the address and, behind its last comma, the
+    town; and a price in dollars.  Both lose their quotes, as stored text does.
+    NULL without a body.
+    """
+    rows = F.regexp_extract_all(strip_comments_and_scripts(html), F.lit(_ROW), 1)
+
+    def text(cell: Column) -> Column:
+        return collapse_ws(decode_references(F.regexp_replace(cell, "<[^>]*>", "")))
+
+    def offer(row: Column) -> Column:
+        cells = F.transform(F.regexp_extract_all(row, F.lit(_CELL), 1), text)
+        place, price = F.get(cells, 0), F.get(cells, 1)
+        amount = F.translate(F.substring(price, 2, 1 << 30), ",", "").try_cast("bigint")
+        fits = (F.size(cells) == 2) & place.contains(",") & price.rlike(r"^\$[0-9,]*[0-9][0-9,]*\z")
+        address = remove_quotes(py_strip(F.regexp_extract(place, r"(?s)^(.*),", 1)))
+        town = remove_quotes(py_strip(F.substring_index(place, ",", -1)))
+        return F.when(fits, F.struct(address.alias("address"), town.alias("town"), amount.alias("mailed_price")))
+
+    return F.filter(F.transform(rows, offer), lambda found: found["mailed_price"].isNotNull())

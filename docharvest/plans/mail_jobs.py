@@ -12,21 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.functions.rows import angle_address, sender_address, utc_date
+from docharvest.functions.text import digits_to_long
+from docharvest.operators.as_of import join_as_of
 from docharvest.operators.mail import (
     DEFAULT_LOGIN_URL,
+    DEFAULT_MAILBOX,
     DEFAULT_SENDER,
     MESSAGE_KEY,
+    TOKEN_VALUE,
     decode_messages,
     filter_by_sender,
     first_token,
     latest_exports,
     number_messages,
+    price_offers,
     raw_problem,
     with_token_link,
 )
 from docharvest.operators.partitioning import keep_one_per_key_in_scan
-from docharvest.session import ensure_checkpoint_dir
-from docharvest.sources.tables import read_agent_senders, scan_messages, table_path
+from docharvest.session import ensure_checkpoint_dir, run_folder
+from docharvest.sources.tables import read_agent_senders, read_listing_history, scan_messages, table_path
 
 
 def _messages(spark: SparkSession, tables_dir: str, mailbox: str | None = None) -> DataFrame:
@@ -81,14 +86,15 @@ def token_links(
     sender: str = DEFAULT_SENDER,
     base_url: str = DEFAULT_LOGIN_URL,
     mailbox: str | None = None,
+    label: str | None = None,
 ) -> DataFrame:
     """Numbered messages from ``sender`` with their token and login link.
 
-    Numbers count all messages of a mailbox, so they are given to the keys
-    alone; bodies are parsed only in the sender's mail.
+    Numbers count all messages of a mailbox, or those with ``label``, so they are
+    given to the keys alone; bodies are parsed only in the sender's mail.
     """
     kept = filter_by_sender(decoded_latest(spark, tables_dir, mailbox=mailbox, sender=sender), sender)
-    numbers = mailbox_message_numbers(spark, tables_dir, mailbox).toDF("_mailbox", "_msg_id", "msg_no")
+    numbers = mailbox_message_numbers(spark, tables_dir, mailbox, label).toDF("_mailbox", "_msg_id", "msg_no")
     same = F.col("mailbox").eqNullSafe(F.col("_mailbox")) & F.col("msg_id").eqNullSafe(F.col("_msg_id"))
     return with_token_link(kept.join(numbers, same).drop("_mailbox", "_msg_id"), F.lit(base_url))
 
@@ -100,6 +106,70 @@ def mail_token_links(spark: SparkSession, tables_dir: str, sender: str = DEFAULT
     return links.select("mailbox", "msg_id", "msg_no", "date_header", "token", "link")
 
 
+def mailbox_token_links(
+    spark: SparkSession, tables_dir: str, mailbox: str = DEFAULT_MAILBOX, label: str | None = None,
+    sender: str = DEFAULT_SENDER, base_url: str = DEFAULT_LOGIN_URL,
+) -> DataFrame:
+    """The login links of one user's mailbox, of all its mail or of that with ``label``.
+
+    A message's labels are those of its latest export; numbers count only the
+    messages that are left.
+    """
+    links = token_links(spark, tables_dir, sender, base_url, mailbox, label)
+    return links.select("mailbox", "msg_id", "msg_no", "date_header", "token", "link")
+
+
+def token_link_freshness(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER) -> DataFrame:
+    """Hours since the newest earlier login link of the mailbox, for every message.
+
+    Links expire, so a message that comes long after the last one tells that
+    the stored link is of no use any more.
+    """
+    messages = latest_exports(_messages(spark, tables_dir).select(*MESSAGE_KEY, "received_at", "exported_at")).drop("exported_at")
+    found = filter_by_sender(decoded_latest(spark, tables_dir, sender=sender), sender)
+    links = found.where(first_token("hrefs").isNotNull()).groupBy("mailbox", "received_at").agg(F.min("msg_id").alias("msg_id"))
+    joined = join_as_of(messages, links, ["mailbox"], "received_at", "received_at", strictly_before=True, name="link")
+    seconds = (F.unix_micros("received_at") - F.unix_micros("link.received_at")) / 1e6
+    return joined.select(
+        *MESSAGE_KEY, "received_at", F.col("link.msg_id").alias("link_msg_id"), F.col("link.received_at").alias("link_received_at"),
+        (seconds / 3600).alias("hours_since_link"),
+    )
+
+
+def mailed_listing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices that mails quote for listings, beside the asking price stored at that time.
+
+    An offer is matched by address and town, and compared with the newest
+    snapshot up to the day the mail came.
+    """
+    keep = [*MESSAGE_KEY, "received_at", "exported_at"]
+    mails = decoded_latest(spark, tables_dir, keep=keep, columns=["decoded", "body_html"], in_scan=True).where("decoded")
+    offers = mails.select(*MESSAGE_KEY, utc_date("received_at").alias("day"), F.explode(price_offers("body_html")).alias("offer"))
+    offers = offers.select(*MESSAGE_KEY, "day", "offer.*").distinct()
+    history = read_listing_history(spark, table_path(tables_dir, "listing_history"))
+    stored = history.select("address", "town", "snapshot_date", digits_to_long("last_price").alias("price")).where("price is not null")
+    prices = stored.groupBy("address", "town", "snapshot_date").agg(F.min("price").alias("price"))
+    joined = join_as_of(offers, prices, ["address", "town"], "day", "snapshot_date", strictly_before=False, name="stored")
+    return joined.select(
+        *MESSAGE_KEY, "address", "town", "mailed_price", F.col("stored.snapshot_date").alias("stored_date"), F.col("stored.price").alias("stored_price")
+    )
+
+
+def redacted_mail_archive(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """A readable copy of the mail without login tokens, written as a table.
+
+    Every token value in a body is replaced, in links as in visible text, comments
+    and scripts.  Raw messages are left out, as they hold the tokens, too.
+    """
+    keep = [*MESSAGE_KEY, "received_at", "exported_at"]
+    mails = decoded_latest(spark, tables_dir, keep=keep, columns=["decoded", "from_header", "subject", "body_html"], in_scan=True)
+    counted = F.coalesce(F.regexp_count("body_html", F.lit(TOKEN_VALUE)), F.lit(0)).alias("tokens_removed")
+    redacted = F.regexp_replace("body_html", TOKEN_VALUE, "$1removed").alias("body_html")
+    path = table or f"{run_folder(spark, 'redacted_mail')}/messages"
+    mails.where("decoded").select(*MESSAGE_KEY, "received_at", "from_header", "subject", redacted, counted).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def agent_mail_missing_token(spark: SparkSession, tables_dir: str, sender: str = DEFAULT_SENDER,
                              mailbox: str | None = None) -> DataFrame:
     """Mail from ``sender`` that carries no login token."""
@@ -166,10 +236,13 @@ def message_export_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select(*msgs.columns) if unique else latest_exports(msgs).select(*msgs.columns)
 
 
-def mailbox_message_numbers(spark: SparkSession, tables_dir: str, mailbox: str | None = None) -> DataFrame:
-    """Position of each message in its mailbox, newest first."""
+def mailbox_message_numbers(spark: SparkSession, tables_dir: str, mailbox: str | None = None, label: str | None = None) -> DataFrame:
+    """Position of each message in its mailbox, newest first; with a ``label``, only messages that carry it."""
     ensure_checkpoint_dir(spark)
-    latest = latest_exports(_messages(spark, tables_dir, mailbox).select(*MESSAGE_KEY, "received_at", "exported_at"))
+    columns = [*MESSAGE_KEY, "received_at", "exported_at", *(["labels"] if label is not None else [])]
+    latest = latest_exports(_messages(spark, tables_dir, mailbox).select(*columns))
+    if label is not None:
+        latest = latest.where(F.array_contains("labels", label))
     return number_messages(latest).select("mailbox", "msg_id", "msg_no")
 
 
