@@ -16,11 +16,12 @@ finished work.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docharvest.functions.rows import utc_date
+from docharvest.functions.rows import row_digest, utc_date
 from docharvest.functions.text import digits_to_long
 from docharvest.operators import records
 from docharvest.operators.history import latest_rows
@@ -37,7 +38,9 @@ from docharvest.sinks.snapshot_table import (
     write_quarantine,
     write_snapshot_table,
 )
-from docharvest.sources.tables import read_listing_history, table_path
+from docharvest.sources.tables import read_listing_history, read_saved_pages, table_path
+
+log = logging.getLogger(__name__)
 
 SNAPSHOT_OUTPUT = ["page_id", "listing_no", "snapshot_date", "ml_num", "fields"]
 
@@ -196,3 +199,63 @@ def snapshot_run_diff(spark: SparkSession, tables_dir: str, run_date=None) -> Da
         .otherwise("same")
     )
     return both.select("ml_num", status.alias("status"), "previous_price", "current_price")
+
+
+#: What identifies a listing's rows of one day.
+PAIR = ["ml_num", "snapshot_date"]
+
+
+def _distinct_values(rows: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """``(ml_num, snapshot_date, field, side, value)``: each field's different values in ``rows`` of some ``pairs``."""
+    fields = [c for c in SNAPSHOT_FIELDS if c != "ml_num"]
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in fields])).alias("f")
+    return rows.join(pairs, PAIR, "left_semi").select(*PAIR, named).select(*PAIR, "f.*", F.lit(side).alias("side")).distinct()
+
+
+def compared_pairs(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Listings and days that two snapshot tables both have, and whether their rows are the ``same``.
+
+    Digests stand for whole rows, so only pairs that differ need a look at their
+    fields.
+    """
+    sides = []
+    for side, rows in (("stored", stored), ("fresh", fresh)):
+        digests = rows.select(*PAIR, row_digest(rows, SNAPSHOT_FIELDS).alias("digest")).distinct()
+        sides.append(digests.withColumn("stored", F.lit(side == "stored")))
+    each = sides[0].union(sides[1]).groupBy(*PAIR, "digest").agg(F.bool_or("stored").alias("stored"), F.bool_or(~F.col("stored")).alias("fresh"))
+    pairs = each.groupBy(*PAIR).agg(F.bool_and(F.col("stored") & F.col("fresh")).alias("same"), F.bool_or("stored").alias("stored"), F.bool_or("fresh").alias("fresh"))
+    return pairs.where("stored and fresh").select(*PAIR, "same")
+
+
+def snapshot_reextraction_audit(spark: SparkSession, tables_dir: str, report: str | None = None) -> DataFrame:
+    """Stored fields that a fresh extraction of the same day's pages reads differently.
+
+    One row per listing, day and field whose sets of values differ.  How many
+    listings and days were compared is written to ``report`` (default: a folder
+    of this run) and logged, so that an empty result can be told from a run
+    that had nothing to compare.
+    """
+    folder = run_folder(spark, "snapshot_reextraction_audit")
+    recs = extract_run_records(spark, tables_dir, folder)
+    fresh = records.fields_to_columns(records.snapshot_rows(recs, utc_date("captured_at")))
+    stored = read_listing_history(spark, table_path(tables_dir, "listing_history"))
+    compared_pairs(stored, fresh).write.parquet(f"{folder}/pairs")
+    compared = spark.read.parquet(f"{folder}/pairs")
+    counts = compared.agg(F.count("*").alias("compared_pairs"), F.count_if(~F.col("same")).alias("differing_pairs"))
+    counts.write.mode("overwrite").parquet(report or f"{folder}/report")
+    log.info("compared %d listings and days, %d of them differ", *counts.first())
+
+    differing = compared.where("not same").select(*PAIR)
+    values = _distinct_values(stored, differing, "stored").union(_distinct_values(fresh, differing, "fresh"))
+    of = lambda side: F.array_sort(F.collect_list(F.when(F.col("side") == side, F.col("value")))).alias(f"{side}_values")
+    sets = values.groupBy(*PAIR, "field").agg(of("stored"), of("fresh"))
+    return sets.where(F.col("stored_values") != F.col("fresh_values"))
+
+
+def saved_pages_snapshot(spark: SparkSession, folder: str, index: DataFrame, run_date: dt.date | str | None = None, exempt_url: str = LEGACY_REPORT_URL, **tables: str) -> DataFrame:
+    """Listing rows of a folder of saved report pages, appended to the snapshot table.
+
+    ``index (file, page_id, url)`` names each ``.html`` file's page.  ``tables`` are the
+    ``table`` and ``quarantine`` of ``listing_snapshot``.
+    """
+    return listing_snapshot(spark, folder, run_date, exempt_url=exempt_url, pages=read_saved_pages(spark, folder, index), **tables)

@@ -51,7 +51,7 @@ def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "parquet":
         return read_portal_pages(spark, path)
     if fmt == "html":
-        df = spark.read.text(path, wholetext=True)
+        df = spark.read.text(path, wholetext=True, pathGlobFilter="*.html")
         known = {
             "page_id": F.xxhash64("_metadata.file_path"),
             "url": F.col("_metadata.file_path"),
@@ -64,6 +64,19 @@ def scan_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     raise ValueError(f"unknown page format: {fmt}")
 
 
+def read_saved_pages(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:
+    """Saved ``.html`` files as captured pages; ``index (file, page_id, url)`` names the page of each.
+
+    ``file`` is a name within ``folder``.  Files that aren't in the index are no pages.
+    """
+    from pyspark.sql import functions as F
+
+    files = scan_pages(spark, folder, "html").drop("page_id").withColumnRenamed("url", "path")
+    named = files.withColumn("file", F.regexp_extract("path", r"([^/]*)\z", 1))
+    known = index.select("file", "page_id", "url")
+    return named.join(known, "file").select(*[f.name for f in schemas.PORTAL_PAGES])
+
+
 def scan_messages(
     spark: SparkSession, path: str, mailbox: str | None = None, label: str | None = None
 ) -> DataFrame:
