@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving page captures and mail exports.
 
-All three read a folder of Parquet files as a file stream with the table's
+They all read a folder of Parquet files as a file stream with the table's
 declared schema, keep their progress (offsets, de-duplication and window
 state) in a checkpoint folder, and write each micro-batch into its own
 ``batch_id=<n>`` folder with overwrite semantics.  A micro-batch that is
@@ -29,7 +29,7 @@ from docharvest.operators.mail import (
     latest_exports,
     with_token_link,
 )
-from docharvest.operators.pages import LEGACY_REPORT_URL, explode_listings, report_pages
+from docharvest.operators.pages import LANDING_TITLE, LEGACY_REPORT_URL, REPORT_TITLE, explode_listings, page_title, report_pages
 
 def _stream(spark: SparkSession, schema, source_dir: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -152,9 +152,11 @@ def start_mail_volume_stream(
     windows it changed, and the newest batch holds a window's final count.
     """
     msgs = _stream(spark, schemas.MAIL_MESSAGES, source_dir, max_files_per_trigger)
+    # Exports of a message may differ in their time of receipt: one of each hour counts.
+    hour = F.date_trunc("hour", "received_at").alias("received_at")
     counted = (
-        msgs.withWatermark("received_at", lateness)
-        .select("mailbox", "msg_id", "received_at")
+        msgs.select("mailbox", "msg_id", hour)
+        .withWatermark("received_at", lateness)
         .where("msg_id is not null")
         .dropDuplicates(["mailbox", "msg_id", "received_at"])
         .groupBy("mailbox", F.window("received_at", "1 hour").alias("w"))
@@ -185,3 +187,47 @@ def read_mail_volume_output(spark: SparkSession, output_dir: str) -> DataFrame:
         F.max_by(F.struct("window_end", "message_count"), F.col("batch_id")).alias("r")
     )
     return latest.select("mailbox", "window_start", "r.window_end", "r.message_count")
+
+
+# -- unfinished capture sessions -----------------------------------------------
+def start_capture_session_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Note when the landing and report pages of each capture session arrive.
+
+    Every micro-batch adds one small row per session that it has pages of, so
+    pages that come late or twice need no state of their own.
+    ``read_unfinished_sessions`` tells at any time which sessions are overdue.
+    """
+    pages = _stream(spark, schemas.PORTAL_PAGES, source_dir, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        title = F.when(F.col("http_status") == 200, page_title("html"))
+        narrow = batch.select("session_id", "page_id", "account", "arrived_at", title.alias("title"))
+        landing = F.when(F.col("title") == LANDING_TITLE, F.struct("arrived_at", "page_id", "account"))
+        report = F.when(F.col("title") == REPORT_TITLE, F.col("arrived_at"))
+        seen = narrow.groupBy("session_id").agg(F.min(landing).alias("landing"), F.min(report).alias("report_at"), F.max("arrived_at").alias("newest"))
+        seen.write.mode("overwrite").parquet(_batch_path(output_dir, batch_id))
+
+    writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, available_now)
+
+
+def read_unfinished_sessions(spark: SparkSession, output_dir: str, wait_hours: float = 6) -> DataFrame:
+    """Sessions whose landing page wasn't followed by a report page within ``wait_hours``.
+
+    Time is that of the newest page so far.  ``report_arrived_at`` is filled once
+    the report page comes after all; sessions still within their time are left out.
+    """
+    seen = spark.read.parquet(output_dir)
+    sessions = seen.where("session_id is not null").groupBy("session_id").agg(F.min("landing").alias("landing"), F.min("report_at").alias("report_at"))
+    due = F.timestamp_micros(F.unix_micros("landing.arrived_at") + int(wait_hours * 3_600_000_000)).alias("due_at")
+    dated = sessions.where("landing is not null").select("session_id", "landing.*", "report_at", due)
+    now = F.broadcast(seen.agg(F.max("newest").alias("now")))
+    overdue = dated.crossJoin(now).where("due_at <= now and (report_at is null or report_at > due_at)")
+    return overdue.select("session_id", F.col("page_id").alias("landing_page_id"), "account", "due_at", F.col("report_at").alias("report_arrived_at"))
