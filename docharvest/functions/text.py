@@ -17,7 +17,7 @@ NBSP = " "
 # Python's str.isspace() set: Unicode White_Space plus the ASCII separators
 # U+001C..U+001F.
 _WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
+STRIP_PATTERN = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
 
 
 def col_(c) -> Column:
@@ -27,7 +27,7 @@ def col_(c) -> Column:
 def py_strip(c) -> Column:
     """Remove leading and trailing white space the way ``str.strip()`` does
     (tabs, line breaks and NBSP included)."""
-    return F.regexp_replace(col_(c), _STRIP_PATTERN, "")
+    return F.regexp_replace(col_(c), STRIP_PATTERN, "")
 
 
 def collapse_ws(c) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docharvest.functions.text import (
     NBSP,
+    STRIP_PATTERN,
     delete_chars,
     parse_python_int,
     py_strip,
@@ -32,6 +33,8 @@ PHOTO_BASE_URL = "https://photos.mlsportal.example/M/Images"
 # most.  A label that claims more photos than fit there is quarantined with an
 # image_urls error instead of failing the run.
 MAX_PHOTOS = 20_000_000
+# Photo numbers that are listed at once.
+PHOTO_BLOCK = 10_000
 
 # Header/value table pairs: (header table, value table, positional columns).
 # Positional columns bind to the pair at their index; three columns bind by
@@ -108,34 +111,34 @@ def table_at(t: int, shifted: bool = True) -> Column:
     return F.get(F.col("tables"), index)
 
 
-def cell_at(t: int, c: int) -> Column:
-    return F.get(table_at(t).getField("cells"), F.lit(c))
+def _cell(name: str, t: int, c: int, strip: bool) -> Column:
+    """Cell ``c`` of table ``t``: '$' and ',' deleted, NBSP to 'empty'.
 
-
-def _clean_cell(raw: Column, name: str, strip: bool) -> Column:
-    value = delete_chars(raw, "$,")
+    Written as SQL text, since 46 cells of nested calls are slow to build.
+    """
+    value = f"translate(get(get(tables, layout_offset + {t}).cells, {c}), '$,', '')"
     if name not in NBSP_KEPT:
-        value = F.replace(value, F.lit(NBSP), F.lit("empty"))
+        value = f"replace({value}, '{NBSP}', 'empty')"
     if strip:
-        value = py_strip(value)
+        value = f"regexp_replace({value}, r'{STRIP_PATTERN}', '')"
     if name in EMPTY_DEFAULT:
-        value = F.coalesce(value, F.lit("empty"))
-    return value
+        value = f"coalesce({value}, 'empty')"
+    return F.expr(value).alias(name)
 
 
 def room_fields() -> list[Column]:
-    """Cells of tables 19-26: '$' and ',' deleted, NBSP to 'empty', not stripped."""
-    return [_clean_cell(cell_at(t, c), n, strip=False).alias(n) for n, t, c in ROOM_CELLS]
+    """Cells of tables 19-26, not stripped."""
+    return [_cell(n, t, c, strip=False) for n, t, c in ROOM_CELLS]
 
 
 def building_fields() -> list[Column]:
-    """Cells of tables 28-32: cleaned like room cells, then stripped."""
-    return [_clean_cell(cell_at(t, c), n, strip=True).alias(n) for n, t, c in BUILDING_CELLS]
+    """Cells of tables 28-32, stripped."""
+    return [_cell(n, t, c, strip=True) for n, t, c in BUILDING_CELLS]
 
 
 def feature_fields() -> list[Column]:
-    """Cells of tables 34-43: cleaned like room cells, then stripped."""
-    return [_clean_cell(cell_at(t, c), n, strip=True).alias(n) for n, t, c in FEATURE_CELLS]
+    """Cells of tables 34-43, stripped."""
+    return [_cell(n, t, c, strip=True) for n, t, c in FEATURE_CELLS]
 
 
 # -- header/value groups -------------------------------------------------------
@@ -255,23 +258,26 @@ def photo_urls(lid: Column, count: Column, base_url: str = PHOTO_BASE_URL) -> Co
     )
 
 
-def listing_photo_url_list(base_url: str = PHOTO_BASE_URL) -> Column:
-    """``photo_urls`` of a listing row, from its photo table and count label."""
+def photo_facts() -> list[Column]:
+    """What a listing's photo URLs are made of: its portal id, photo count and first image."""
     lid = listing_id()
-    return photo_urls(lid, photo_count(lid), base_url)
+    return [lid.alias("listing_id"), photo_count(lid).alias("photo_count"), F.col("first_img_src")]
 
 
-def explode_photo_urls(df: DataFrame, urls: str = "urls", key=("page_id", "listing_no")) -> DataFrame:
-    """One row per URL of an array column, with its 1-based ``photo_no``."""
-    return df.select(*key, F.posexplode(urls).alias("i", "url")).select(
-        *key, (F.col("i") + 1).cast("int").alias("photo_no"), "url"
-    )
+def expand_image_urls(facts: DataFrame, base_url: str = PHOTO_BASE_URL, key=("page_id", "listing_no")) -> DataFrame:
+    """One row per photo with its 1-based ``photo_no``, from ``photo_facts``.
 
-
-def expand_image_urls(listings: DataFrame, base_url: str = PHOTO_BASE_URL, key=("page_id", "listing_no")) -> DataFrame:
-    """Long form of ``photo_urls``: one row per photo with its 1-based
-    ``photo_no``; a listing with count 0 or no usable image gives no row."""
-    return explode_photo_urls(listings.select(*key, listing_photo_url_list(base_url).alias("urls")), key=key)
+    A listing with count 0 or no usable image gives no row.  Numbers come in
+    blocks, so a large count needs no large array; a count beyond what ``photo_no``
+    can hold gives none.
+    """
+    readable = F.col("listing_id").isNotNull() & F.col("photo_count").isNotNull()
+    count = F.when(readable, F.col("photo_count")).when(F.col("first_img_src").isNotNull(), 1)
+    counted = facts.select("*", readable.alias("readable"), count.alias("n")).where(F.col("n").between(1, 2**31 - 1))
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), "n", F.lit(PHOTO_BLOCK).cast("long"))))
+    each = blocks.withColumn("photo_no", F.explode(F.sequence("first", F.least("n", F.col("first") + PHOTO_BLOCK - 1))))
+    numbered = F.concat(F.lit(f"{base_url}/"), "listing_id", F.lit("."), F.col("photo_no").cast("string"), F.lit(".JPG?v=1"))
+    return each.select(*key, F.col("photo_no").cast("int").alias("photo_no"), F.when(F.col("readable"), numbered).otherwise(F.col("first_img_src")).alias("url"))
 
 
 # -- whole records ---------------------------------------------------------------
@@ -286,8 +292,8 @@ def typed_record_columns(base_url: str = PHOTO_BASE_URL) -> list[Column]:
 
 def errors_column(names: list[str] = SNAPSHOT_FIELDS) -> Column:
     """Names (in stored order) of the fields that are NULL."""
-    flags = F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in names])
-    return F.filter(flags, lambda x: x.isNotNull())
+    flags = ", ".join(f"if({n} is null, '{n}', null)" for n in names)
+    return F.expr(f"array_compact(array({flags}))")
 
 
 def stored_text(name: str) -> Column:

@@ -225,8 +225,9 @@ class PageScanner:
             if i >= 0:
                 self._pop_to(i)
         elif tag == "a":
-            i = self._find_open(("a",), stop=())
-            if i >= 0:
+            # A link ends the one before it, but an unclosed one around a cell or a listing ends neither.
+            i = self._find_open(("a",), stop=() if self.want_links else ("td", "th", "table"))
+            if i >= 0 and (self.want_links or self._stack[i][3] == len(self._open_listings)):
                 self._pop_to(i)
 
         attr = _NO_ATTRS
@@ -280,7 +281,8 @@ class PageScanner:
             if span_id is not None:
                 m = LISTING_ID.fullmatch(span_id)
                 if m is not None:
-                    number = int(m.group(1))
+                    digits = m.group(1).lstrip("0") or "0"
+                    number = int(digits) if len(digits) <= 10 else MAX_LISTING_NO + 1
                     if number <= MAX_LISTING_NO and number not in self._seen_numbers:
                         self._seen_numbers.add(number)
                         listing = _Listing(number)

@@ -27,7 +27,6 @@ from pyspark.sql.types import (
 from docharvest.functions.html import html_title, listing_span_ids, normalize_newlines
 from docharvest.operators import python_tasks
 from docharvest.operators.partitioning import keep_one_per_key_in_scan
-from docharvest.operators.partitioning import spread as _spread
 
 # Page titles that tell report pages and landing pages apart, and the class
 # of the print icon that links a landing page to its report.
@@ -129,7 +128,7 @@ def count_listings(pages: DataFrame) -> DataFrame:
 
 
 def explode_listings(
-    pages: DataFrame, carry=("url",), spread: bool = True, schema: StructType = LISTING_SCHEMA
+    pages: DataFrame, carry=("url",), schema: StructType = LISTING_SCHEMA
 ) -> DataFrame:
     """One row per listing span of each page: ``page_id``, the ``carry``
     columns of its page, then the fields of ``schema``, which may be a part of
@@ -142,14 +141,12 @@ def explode_listings(
     """
     keep = ["page_id", *carry]
     narrow = pages.select(*keep, normalize_newlines("html").alias("html"))
-    if spread:
-        narrow = _spread(narrow)
     out_schema = StructType([narrow.schema[c] for c in keep] + list(schema.fields))
     return narrow.mapInArrow(python_tasks.listing_batches(arrow_schema(out_schema)), out_schema)
 
 
 def extract_links(
-    pages: DataFrame, extra_class: str | None = None, carry=(), spread: bool = True
+    pages: DataFrame, extra_class: str | None = None, carry=()
 ) -> DataFrame:
     """One row per page: ``page_id``, the ``carry`` columns and ``links``.
 
@@ -161,8 +158,6 @@ def extract_links(
     """
     keep = ["page_id", *carry]
     narrow = pages.select(*keep, normalize_newlines("html").alias("html"))
-    if spread:
-        narrow = _spread(narrow)
     out_schema = StructType([narrow.schema[c] for c in keep] + PAGE_LINKS_FIELDS)
     fn = python_tasks.link_batches(arrow_schema(out_schema), extra_class)
     return narrow.mapInArrow(fn, out_schema)

@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 MAX_REPEATED_KEYS = 2_000_000
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give a Python step enough tasks when its input has few partitions.
 
     Large inputs arrive in many file splits and are left alone (no shuffle);
     a small input that lands in fewer splits than the cluster has cores is
-    spread round-robin so that several Python workers share the work.
+    spread round-robin so that several Python workers share the work.  ``scan`` is
+    the bare scan that ``df`` comes from: counting the partitions of a plan with
+    joins would run some of its stages.
     """
-    try:
-        spark = df.sparkSession
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
-            return df.repartition(parallelism)
-    except Exception:
-        pass
-    return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    splits = (df if scan is None else scan).rdd.getNumPartitions()
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def keep_one_per_key_in_scan(

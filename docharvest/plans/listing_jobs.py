@@ -34,8 +34,9 @@ KEY = records.LISTING_KEY
 
 def _pages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bool]:
     """Page archive with copies removed at the scan when that is cheap."""
-    pages, unique = drop_page_copies(read_portal_pages(spark, table_path(tables_dir, "portal_pages")))
-    return spread(pages), unique
+    scan = read_portal_pages(spark, table_path(tables_dir, "portal_pages"))
+    pages, unique = drop_page_copies(scan)
+    return spread(pages, scan), unique
 
 
 class _Listings:
@@ -77,10 +78,7 @@ def listing_photo_urls(
 ) -> DataFrame:
     """One row per full-size photo URL of each listing (1-based ``photo_no``)."""
     ls = _Listings(spark, tables_dir, schema=PHOTO_SCHEMA)
-    if ls.unique:
-        return fields.expand_image_urls(ls.df, img_base)
-    per_listing = ls.finish(ls.df.select(*KEY, fields.listing_photo_url_list(img_base).alias("urls")))
-    return fields.explode_photo_urls(per_listing)
+    return fields.expand_image_urls(ls.finish(ls.df.select(*KEY, *fields.photo_facts())), img_base)
 
 
 def listing_layout_offsets(

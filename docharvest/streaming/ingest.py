@@ -29,6 +29,7 @@ from docharvest.operators.mail import (
     latest_exports,
     with_token_link,
 )
+from docharvest.operators.partitioning import spread
 from docharvest.operators.pages import LANDING_TITLE, LEGACY_REPORT_URL, REPORT_TITLE, explode_listings, page_title, report_pages
 
 def _stream(spark: SparkSession, schema, source_dir: str, max_files: int | None) -> DataFrame:
@@ -69,7 +70,7 @@ def start_listing_snapshot_stream(
     pages = _stream(spark, schemas.PORTAL_PAGES, source_dir, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = report_pages(batch).dropDuplicates(["page_id"])
+        fresh = report_pages(spread(batch)).dropDuplicates(["page_id"])
         if batch_id > 0:  # a replayed batch meets its own ids only in its own folder, which it replaces
             done = batch.sparkSession.read.schema("page_id long, batch_id long").parquet(f"{output_dir}/pages")
             fresh = fresh.join(done.where(F.col("batch_id") < batch_id), "page_id", "left_anti")
@@ -116,7 +117,7 @@ def start_mail_token_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(
-            batch, keep=["mailbox", "msg_id", "received_at", "exported_at"], columns=["decoded", "from_header", "date_header", "hrefs"]
+            spread(batch), keep=["mailbox", "msg_id", "received_at", "exported_at"], columns=["decoded", "from_header", "date_header", "hrefs"]
         )
         linked = with_token_link(decoded, F.lit(base_url)).select(
             "mailbox", "msg_id", "received_at", "exported_at", "decoded", "from_header", "date_header", "token", "link"

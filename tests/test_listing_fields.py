@@ -61,7 +61,7 @@ def make_page(spark, listings, url="https://portal/report/1", page_id=1):
 
 
 def typed(spark, pages):
-    listings = fields.with_layout_offset(explode_listings(pages, spread=False))
+    listings = fields.with_layout_offset(explode_listings(pages))
     return records.typed_records(listings).orderBy("listing_no").collect()
 
 
@@ -143,7 +143,7 @@ def test_truncated_listing_reports_errors(spark):
 
 
 def test_snapshot_rows_remove_quotes_and_keep_order(spark):
-    listings = fields.with_layout_offset(explode_listings(make_page(spark, [make_listing(0)]), spread=False))
+    listings = fields.with_layout_offset(explode_listings(make_page(spark, [make_listing(0)])))
     rows = records.snapshot_rows(records.typed_records(listings), F.lit("2024-01-01")).collect()
     (r,) = rows
     assert len(r.fields) == 70
@@ -178,7 +178,7 @@ def test_empty_inputs_give_empty_results_with_full_schema(spark):
     from docharvest.schemas import MAIL_MESSAGES
 
     no_pages = spark.createDataFrame([], PORTAL_PAGES)
-    listings = fields.with_layout_offset(explode_listings(no_pages, spread=False))
+    listings = fields.with_layout_offset(explode_listings(no_pages))
     rec = records.typed_records(listings)
     assert rec.count() == 0 and len(rec.columns) == 2 + 70 + 1
     no_mail = spark.createDataFrame([], MAIL_MESSAGES)
