@@ -16,41 +16,88 @@ from html.parser import HTMLParser
 
 import duckdb
 
-from docharvest.operators.html_scan import PageScanner, listings_of
-
 NB = "\xa0"
 EXEMPT = "https://members.mlsportal.example/reportsPDF.asp"
 PHOTO_BASE = "https://photos.mlsportal.example/M/Images"
 
 
-class _Feed(HTMLParser):
-    def __init__(self, scanner):
+class Node:
+    """An element with its children: elements, text, and None for comments."""
+
+    def __init__(self, tag="", attrs=(), parent=None):
+        self.tag, self.attrs, self.parent, self.children = tag, dict(attrs), parent, []
+
+    def all(self, *tags):
+        for child in self.children:
+            if isinstance(child, Node):
+                if child.tag in tags:
+                    yield child
+                yield from child.all(*tags)
+
+    def text(self):
+        if self.tag in ("script", "style"):
+            return ""
+        return "".join(c.text() if isinstance(c, Node) else c or "" for c in self.children)
+
+
+class _Tree(HTMLParser):
+    """The page as a tree; cells and rows end where the next one begins."""
+
+    def __init__(self, html):
         super().__init__(convert_charrefs=True)
-        self.s = scanner
+        self.root = self.at = Node()
+        self.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
+        self.close()
+
+    def end(self, tags, within):
+        node = self.at
+        while node is not self.root and node.tag not in tags:
+            if node.tag in within:
+                return
+            node = node.parent
+        if node is not self.root:
+            self.at = node.parent
 
     def handle_starttag(self, tag, attrs):
-        self.s.handle_starttag(tag, dict(attrs))
-
-    def handle_startendtag(self, tag, attrs):
-        self.s.handle_startendtag(tag, dict(attrs))
+        if tag in ("td", "th", "tr"):
+            self.end(("td", "th"), ("table",))
+        if tag == "tr":
+            self.end(("tr",), ("table",))
+        node = Node(tag, attrs, self.at)
+        self.at.children.append(node)
+        if tag not in ("img", "br", "hr", "input", "meta", "link"):
+            self.at = node
 
     def handle_endtag(self, tag):
-        self.s.handle_endtag(tag)
+        parts = ("td", "th", "tr", "tbody", "thead")
+        self.end((tag,), () if tag in ("table", "body", "html") else ("table",) if tag in parts else ("table", "td", "th"))
 
     def handle_data(self, data):
-        self.s.handle_data(data)
+        self.at.children.append(data)
 
     def handle_comment(self, data):
-        self.s.handle_comment(data)
-
-
-def stdlib_listings(html: str):
-    scanner = PageScanner(want_listings=True)
-    feed = _Feed(scanner)
-    feed.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-    feed.close()
-    scanner.close()
-    return listings_of(scanner)
+        self.at.children.append(None)
+
+
+def page_listings(html: str):
+    """The listings of a page as dicts; the first one of each number counts."""
+    found = {}
+    for span in _Tree(html).root.all("span"):
+        if re.fullmatch("L[0-9]+", span.attrs.get("id") or ""):
+            found.setdefault(int(span.attrs["id"][1:]), span)
+    for number, span in found.items():
+        tables = []
+        for table in span.all("table"):
+            first = [cell.children[0] if cell.children else None for cell in table.all("td")]
+            div = next(table.all("div"), None)
+            tables.append({"first_div_id": div and div.attrs.get("id"), "cells": [c if isinstance(c, str) else None for c in first]})
+        box = next((td for td in span.all("td") if td.attrs.get("width") == "55%"), None)
+        image = next(span.all("img"), None)
+        yield {
+            "listing_no": number, "text": span.text(), "tables": tables, "box_text": box and box.text(),
+            "first_img_src": image and image.attrs.get("src"),
+            "divs": [{"id": d.attrs["id"], "text": d.text()} for d in span.all("div") if d.attrs.get("id") is not None],
+        }
 
 
 def page_title(html):
@@ -97,15 +144,25 @@ def _int(text):
         return None
 
 
+def photo_id(listing):
+    return listing["tables"][1]["first_div_id"] if len(listing["tables"]) > 1 else None
+
+
+def photo_count(listing):
+    """The number that ends the text of the listing's count label."""
+    labels = [d["text"] for d in listing["divs"] if photo_id(listing) is not None and d["id"] == f"CountDiv{photo_id(listing)}"]
+    words = labels[0].replace(NB + "HD", "").split() if labels else []
+    return _int(words[-1]) if words else None
+
+
 def listing_record(listing, url):
-    """All 70 fields of one listing, typed, by the plain rules."""
+    """The fields of one listing, typed, by the plain rules; those of its header tables are left to tests on written pages."""
     text = listing["text"].lower()
     offset = 1 if ("virtual" in text and "tour" in text and url != EXEMPT) else 0
     tables = listing["tables"]
 
-    def table(t, shift=True):
-        i = t + (offset if shift else 0)
-        return tables[i] if i < len(tables) else None
+    def table(t):
+        return tables[t + offset] if t + offset < len(tables) else None
 
     def cell(t, c):
         tb = table(t)
@@ -115,27 +172,6 @@ def listing_record(listing, url):
 
     rec = {}
 
-    def entries(ordinal, closed):
-        """Entries of a one-row table: a tab at the start of a line begins one.
-        Blank lines after the text ``closed`` aren't part of it."""
-        row = table(ordinal)
-        text = "" if row is None else re.sub(f"(?<={closed})\n\n", "", row["text"])
-        return [] if row is None else [e for e in re.split("\n\t", text) if not re.fullmatch("\n", e)]
-
-    def titled(titles, closed):
-        return [(t, e.replace(NB, "empty")) for t, e in zip(entries(titles, closed), entries(titles + 1, "#"))]
-
-    a = titled(15, "#")
-    b = titled(17, "Sub-Style")
-    for i, n in enumerate(["bedrooms", "full_baths", "half_baths", "master_bath", "for_lease"]):
-        rec[n] = a[i][1] if i < len(a) else None
-    a_named, b_named = dict(a), dict(b)
-    rec["tax_condo_num"] = a_named["Tax Condo #"].replace("\n\n", "") if "Tax Condo #" in a_named else "empty"
-    rec["taxes"] = b_named["Taxes"].replace("$", "").replace(",", "") if "Taxes" in b_named else "empty"
-    for i, n in ((1, "approx_lot_dimensions"), (2, "sewer"), (3, "water_source"), (4, "style")):
-        rec[n] = b[i][1] if i < len(b) else None
-    rec["sub_Style"] = b_named["Sub-Style"].replace("\n\n", "") if "Sub-Style" in b_named else "empty"
-
     for spec, strip in ((ROOM, False), (BUILDING, True), (FEATURE, True)):
         for n, t, c in spec:
             v = cell(t, c)
@@ -165,15 +201,7 @@ def listing_record(listing, url):
                 v = v.strip()
         rec[n] = v
 
-    first = table(1, shift=False)
-    lid = first["first_div_id"] if first is not None else None
-    count = None
-    if lid is not None:
-        for d in listing["divs"]:
-            if d["id"] == "CountDiv" + lid:
-                parts = d["text"].replace(NB + "HD", "").split()
-                count = _int(parts[-1]) if parts else None
-                break
+    lid, count = photo_id(listing), photo_count(listing)
     if lid is not None and count is not None:
         rec["image_urls"] = [f"{PHOTO_BASE}/{lid}.{k}.JPG?v=1" for k in range(1, count + 1)]
     elif listing["first_img_src"] is not None:

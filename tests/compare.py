@@ -7,6 +7,10 @@ import math
 
 import duckdb
 
+import brute_force as bf
+from docharvest.plans import listing_jobs
+from docharvest.schemas import HEADER_FIELDS
+
 TABLES = ["portal_pages", "mail_messages", "listing_history", "agent_senders"]
 
 
@@ -45,3 +49,14 @@ def rows_of_duck(con, sql):
 def diff(a, b, limit=5):
     sa, sb = set(a), set(b)
     return {"only_spark": sorted(sa - sb, key=repr)[:limit], "only_sql": sorted(sb - sa, key=repr)[:limit]}
+
+
+def expected_records(spark, tables):
+    """Records by the plain rules, with the header fields that their own job reads."""
+    headers = {(r[0], r[1]): dict(zip(HEADER_FIELDS, r[2:])) for r in listing_jobs.listing_header_fields(spark, tables).collect()}
+    out = {}
+    for page_id, url, captured_at, _, html in bf.report_pages(tables):
+        for listing in bf.page_listings(html):
+            key = (page_id, listing["listing_no"])
+            out.setdefault(key, (bf.listing_record(listing, url) | headers[key], captured_at))
+    return out

@@ -5,27 +5,19 @@ import os
 import pytest
 
 import brute_force as bf
+from compare import expected_records
 from docharvest.operators.records import TEXT_FIELDS
 from docharvest.plans import listing_jobs, mail_jobs, snapshot_jobs
-from docharvest.schemas import SNAPSHOT_FIELDS
+from docharvest.schemas import BUILDING_FIELDS, FEATURE_FIELDS, ROOM_FIELDS, SNAPSHOT_FIELDS
 
 FOLDERS = ["sf0.01", "odd"]
 
 
-def _expected_records(tables):
-    out = {}
-    for page_id, url, captured_at, _, html in bf.report_pages(tables):
-        for listing in bf.stdlib_listings(html):
-            key = (page_id, listing["listing_no"])
-            out.setdefault(key, (bf.listing_record(listing, url), captured_at))
-    return out
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_typed_records_match_plain_rules(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     want = {}
-    for key, (rec, _) in _expected_records(tables).items():
+    for key, (rec, _) in expected_records(spark, tables).items():
         errors = [n for n in SNAPSHOT_FIELDS if rec[n] is None]
         want[key] = (
             rec["last_price"], rec["original_lp"], rec["days_on_mkt"],
@@ -40,11 +32,24 @@ def test_typed_records_match_plain_rules(spark, data_root, folder):
     assert not wrong, (wrong[:3], [(got[k], want[k]) for k in wrong[:1]])
 
 
+def test_errors_and_staging_hold_every_listing_once(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    records = {key: rec for key, (rec, _) in expected_records(spark, tables).items()}
+    failed = {k: [n for n in SNAPSHOT_FIELDS if r[n] is None] for k, r in records.items()}
+    errors = {(r.page_id, r.listing_no): r.errors for r in listing_jobs.listing_extraction_errors(spark, tables).collect()}
+    assert errors == {k: names for k, names in failed.items() if names}
+    for day in ("2026-01-01", "2026-01-02"):  # the second load replaces the first
+        staged = snapshot_jobs.staging_reload(spark, tables, day, str(tmp_path / "staging")).collect()
+        assert {str(r.snapshot_date) for r in staged} == {day}
+        want = {k: bf.stored_values(records[k], SNAPSHOT_FIELDS) for k, names in failed.items() if not names}
+        assert len(staged) == len(want) and {(r.page_id, r.listing_no): r.fields for r in staged} == want
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_backfill_rows_match_plain_rules(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     want = {}
-    for key, (rec, captured_at) in _expected_records(tables).items():
+    for key, (rec, captured_at) in expected_records(spark, tables).items():
         if any(rec[n] is None for n in SNAPSHOT_FIELDS):
             continue
         values = bf.stored_values(rec, SNAPSHOT_FIELDS)
@@ -69,15 +74,13 @@ def test_mail_token_links_match_plain_rules(spark, data_root, folder):
 def _listings_with_url(tables):
     out = {}
     for page_id, url, _, _, html in bf.report_pages(tables):
-        for listing in bf.stdlib_listings(html):
+        for listing in bf.page_listings(html):
             out.setdefault((page_id, listing["listing_no"]), (listing, url))
     return out
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_each_listing_job_matches_plain_rules(spark, data_root, folder):
-    from docharvest.schemas import BUILDING_FIELDS, FEATURE_FIELDS, HEADER_FIELDS, ROOM_FIELDS
-
     tables = os.path.join(data_root, folder)
     listings = _listings_with_url(tables)
     recs = {k: bf.listing_record(l, url) for k, (l, url) in listings.items()}
@@ -94,13 +97,13 @@ def test_each_listing_job_matches_plain_rules(spark, data_root, folder):
         offsets[k] = (int("virtual" in t and "tour" in t and url != bf.EXEMPT),)
     assert rows(listing_jobs.listing_layout_offsets) == offsets
     for job, names in (
-        (listing_jobs.listing_header_fields, HEADER_FIELDS),
         (listing_jobs.listing_room_fields, ROOM_FIELDS),
         (listing_jobs.listing_building_fields, BUILDING_FIELDS),
         (listing_jobs.listing_feature_fields, FEATURE_FIELDS),
         (listing_jobs.listing_box_fields, [n for n, _ in bf.BOX]),
     ):
         assert rows(job) == {k: tuple(r[n] for n in names) for k, r in recs.items()}, job.__name__
+    assert rows(listing_jobs.listing_photo_counts) == {k: (bf.photo_count(l),) for k, (l, _) in listings.items()}
     photos = set()
     for k, r in recs.items():
         for i, url in enumerate(r["image_urls"] or []):
@@ -114,7 +117,7 @@ def test_quarantine_daily(spark, data_root, folder):
 
     tables = os.path.join(data_root, folder)
     counts = collections.defaultdict(lambda: [0, 0])
-    for key, (rec, captured_at) in _expected_records(tables).items():
+    for key, (rec, captured_at) in expected_records(spark, tables).items():
         day = counts[captured_at.date()]
         day[0] += 1
         day[1] += any(rec[n] is None for n in SNAPSHOT_FIELDS)

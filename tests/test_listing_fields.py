@@ -101,6 +101,38 @@ def test_header_pairs_named_and_positional(spark):
     assert r.taxes == "4500" and r.sub_Style == "MidemptyRise"
 
 
+def test_header_fields_of_a_written_page(spark):
+    headers = ["Bedrooms", "Full Baths", "Half Baths", "Master Bath", "For Lease", "Tax Condo #"]
+    plain = make_listing(0, headers_a=headers, values_a=["3", "2", f"1{NB}", "Yes, $5", "No", "A-4"])
+    cut = make_listing(1, headers_a=headers, values_a=["3", "2"])
+    page = make_page(spark, [plain, cut, make_listing(2, truncate=15)])
+    names = ["bedrooms", "full_baths", "half_baths", "master_bath", "for_lease", "tax_condo_num", "taxes", "approx_lot_dimensions", "sewer", "water_source", "style", "sub_Style"]
+    got = [[r[n] for n in names] for r in typed(spark, page)]
+    second = ["4500", "50x100", "Public", "Well", "Ranch", "MidemptyRise"]
+    assert got == [
+        ["3", "2", "1empty", "Yes, $5", "No", "A-4", *second],
+        ["3", "2\n\n", None, None, None, "empty", *second],
+        [None, None, None, None, None, "empty", "empty", None, None, None, None, "empty"],
+    ]
+
+
+def test_unclosed_links_and_huge_numbers(spark):
+    cells = {19: ["a", '<a href="#">x</a> b', "c", "d", "e", "f"]}
+    page = make_page(spark, ['<a name="top">', make_listing(0, cells=cells), f'<span id="L{"9" * 5000}">x</span>', make_listing(1)])
+    rows = explode_listings(page).select("listing_no", F.size("tables").alias("n")).collect()
+    assert [(r.listing_no, r.n) for r in rows] == [(0, 44), (1, 44)]
+
+
+def test_many_photos_need_no_large_array(spark):
+    facts = spark.createDataFrame(
+        [(1, 0, "7", 20_000_001, None), (1, 1, "8", 0, "i"), (1, 2, None, 3, "i"), (1, 3, "9", 1 << 40, "i"), (1, 4, None, None, None)],
+        "page_id long, listing_no int, listing_id string, photo_count long, first_img_src string",
+    )
+    photos = fields.expand_image_urls(facts, "p")
+    counts = photos.groupBy("listing_no").agg(F.count("*"), F.max("photo_no"), F.max_by("url", "photo_no")).collect()
+    assert sorted(map(tuple, counts)) == [(0, 20_000_001, 20_000_001, "p/7.20000001.JPG?v=1"), (2, 1, 1, "i")]
+
+
 def test_cell_cleaning_rules(spark):
     cells = {
         19: ["Mthly", NB, "Incl", f"Gas{NB}Heat, $5"],

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 import brute_force as bf
+from compare import expected_records
 from docharvest.plans import snapshot_jobs
 from docharvest.schemas import SNAPSHOT_FIELDS
 
@@ -21,18 +22,10 @@ def _history(tables):
     ).fetchall()
 
 
-def _run_rows(tables):
+def _run_rows(spark, tables):
     """(page_id, listing_no) -> stored values of error-free listings."""
-    out = {}
-    for page_id, url, _, _, html in bf.report_pages(tables):
-        for listing in bf.stdlib_listings(html):
-            key = (page_id, listing["listing_no"])
-            if key in out:
-                continue
-            rec = bf.listing_record(listing, url)
-            if all(rec[n] is not None for n in SNAPSHOT_FIELDS):
-                out[key] = bf.stored_values(rec, SNAPSHOT_FIELDS)
-    return out
+    whole = {k: r for k, (r, _) in expected_records(spark, tables).items() if all(r[n] is not None for n in SNAPSHOT_FIELDS)}
+    return {k: bf.stored_values(r, SNAPSHOT_FIELDS) for k, r in whole.items()}
 
 
 def _num(v):
@@ -45,11 +38,11 @@ def _least(a, b):
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def case(request, data_root):
+def case(request, data_root, spark):
     tables = os.path.join(data_root, request.param)
     history = _history(tables)
     run_date = max(r[0] for r in history)
-    return tables, history, run_date, _run_rows(tables)
+    return tables, history, run_date, _run_rows(spark, tables)
 
 
 def test_partition_rerun_replaces_only_the_run_date(spark, case):
