@@ -165,10 +165,17 @@ def _usable(vector: str) -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``(id, v)`` of the rows that take part; components keep their precision."""
+    precision = "float" if rows.schema[vector_col].dataType.simpleString() == "array<float>" else "double"
+    usable = rows.where(F.col(id_col).isNotNull() & _usable(vector_col))
+    return usable.select(F.col(id_col).alias("id"), F.col(vector_col).cast(f"array<{precision}>").alias("v"))
+
+
 def build_index(vectors: DataFrame, folder: str, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Index every usable row of ``vectors``; one stored row ``(shard, graph)`` per shard."""
     spark = vectors.sparkSession
-    usable = vectors.where(_usable(vector_col)).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("v"))
+    usable = _vectors(vectors, id_col, vector_col)
     shards = max(1, -(-usable.count() // SHARD_ROWS))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
@@ -194,12 +201,13 @@ def nearest_neighbours(
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query, without the query's own.
 
     ``score`` is the Euclidean distance in double precision; ties go to the
-    smaller id.  All vectors have the same number of components.
+    smaller id.  All vectors have the same number of components.  Rows without an
+    id and vectors that are null, zero or not finite take no part.
     """
     spark = vectors.sparkSession
     graphs = build_index(vectors, run_folder(spark, "vectors"), id_col, vector_col)
     shards = [r[0] for r in graphs.select("shard").collect()]
-    asked = queries.where(_usable(vector_col)).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("v"))
+    asked = _vectors(queries, id_col, vector_col)
     blocks = max(1, -(-asked.count() // BLOCK))
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:

@@ -75,7 +75,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """Archive every row of ``pages (page_id, url, html)``; returns the captures, one row each.
 
     A null html counts as empty.  ``date`` is the capture time of all records.
-    Rows that repeat an id and payload are responses if that id is the smallest.
+    Rows that repeat an id and payload are responses if that id is the smallest,
+    and so is every row without an id.
     """
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit(""))
@@ -108,7 +109,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                 found.append((row["url_key"], row["page_id"], kind, own, uri, offset, length))
                 row = next(rows, None)
         for first in range(0, len(found), 10_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found[first : first + 10_000])], _names(_CAPTURE))
+            yield _captures(found[first : first + 10_000])
 
     marked.mapInArrow(write, _CAPTURE).write.parquet(f"{folder}/captures")
     return spark.read.parquet(f"{folder}/captures")
@@ -118,6 +119,12 @@ def _names(schema: str) -> list[str]:
     return [part.split()[0] for part in schema.split(", ")]
 
 
+def _captures(rows: list) -> pa.RecordBatch:
+    """Captures as a batch; a column of nulls alone keeps its type."""
+    kinds = [pa.int64() if part.endswith(" long") else pa.string() for part in _CAPTURE.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], _names(_CAPTURE))
+
+
 def write_index(captures: DataFrame, folder: str) -> None:
     """Sort captures into index files below ``folder``, listed in ``folder/index``."""
 
@@ -188,7 +195,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (f for b in batches for f in b.column("file").to_pylist()):
             for _, offset, length in _directory(file):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*_block(file, offset, length))], _names(_CAPTURE))
+                yield _captures(_block(file, offset, length))
 
     files = spark.read.parquet(f"{folder}/index").select("file")
     return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file").mapInArrow(read, _CAPTURE)

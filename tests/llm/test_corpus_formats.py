@@ -120,3 +120,20 @@ def test_vector_search(spark):
         hits += len({v for v, _ in got[query]} & set(best.tolist()))
     assert len(got) == 30 and hits >= 0.9 * 300
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    rows = [(None, "http://a.example/", "same " * 300), (None, None, ""), (4, "http://b.example/", "same " * 300), (4, None, None)]
+    folder = str(tmp_path)
+    write_index(write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder), folder)
+    got = [(r["page_id"], r["payload_bytes"], r["record_type"]) for r in read_records(read_captures(spark, folder)).collect()]
+    assert sorted(got, key=str) == sorted([(None, 1500, "response"), (None, 0, "response"), (4, 1500, "response"), (4, 0, "response")], key=str)
+    write_index(write_archives(spark.createDataFrame(rows[:2], "page_id long, url string, html string"), f"{folder}/no-ids"), f"{folder}/no-ids")
+    assert read_captures(spark, f"{folder}/no-ids").where("page_id is null").count() == 2
+
+
+def test_vectors_keep_their_precision_and_need_an_id(spark):
+    rows = [(1, [0.1, 0.0]), (2, [0.3, 0.0]), (None, [0.1, 0.0]), (3, None), (4, [0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors).collect()
+    assert {(r["query_id"], r["vec_id"], r["score"]) for r in found} == {(1, 2, 0.3 - 0.1), (2, 1, 0.3 - 0.1)}
