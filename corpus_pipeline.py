@@ -75,9 +75,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     """``docs`` joined with ``rows (doc_id, text_hash)``; ids may be null or shared by several texts."""
-    keys = rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(keys, same, how).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return whole.join(rows.select("doc_id", "text_hash"), same, how).select("row.*")
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
