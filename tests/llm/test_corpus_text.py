@@ -101,7 +101,7 @@ def test_stages_decide_by_row(spark, tmp_path):
     # Rows that repeat an id, or id and text, and rows without an id.
     rows = [(1, a, "x"), (1, a, "x"), (1, a, "w"), (2, a, "x"), (2, b, "x"), (3, c, "x"), (3, d, "x"), (4, c, "x")]
     rows += [(None, d, "x"), (None, e, "x"), (None, e, "x"), (None, "", "x"), (None, None, "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash string")
     kept = [tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()]
     assert {r for r in kept if r[1]} == {(1, a, "w"), (2, b, "x"), (3, c, "x"), (3, d, "x"), (None, e, "x")}
     assert len(kept) == 6  # and one of the blank texts
