@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from docharvest.plans import history_jobs, listing_jobs, mail_jobs, page_jobs, snapshot_jobs
+from docharvest.plans import history_jobs, listing_jobs, mail_jobs, market_jobs, page_jobs, property_jobs, snapshot_jobs
 
-MODULES = (listing_jobs, snapshot_jobs, page_jobs, history_jobs, mail_jobs)
+MODULES = (listing_jobs, snapshot_jobs, page_jobs, history_jobs, market_jobs, property_jobs, mail_jobs)
 
 
 def jobs() -> dict:
