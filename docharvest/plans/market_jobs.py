@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docharvest.operators.history import latest_rows, numeric
+from docharvest.operators.history import daily_prices, latest_rows, numeric
 from docharvest.operators.ranking import number_within_groups
 from docharvest.session import ensure_checkpoint_dir, run_folder
 from docharvest.sinks.snapshot_table import reload_staging
@@ -185,3 +185,47 @@ def time_on_market_curves(spark: SparkSession, tables_dir: str, gap_days: int =
     last_day = history.agg(F.max("snapshot_date").alias("last_day"))
     ages = listings.where("days is not null").crossJoin(F.broadcast(last_day))
     return survival_curve(ages.withColumn("is_delisted", F.datediff("last_day", "seen") > gap_days), "town")
+
+
+# -- price cuts -------------------------------------------------------------------
+#: Days that a forecast looks ahead, days between the moments it learns from, and how many of these there are.
+AHEAD, STEP, MOMENTS = 30, 10, 12
+#: Sellers cut prices at habitual intervals: listings are grouped by how many spans of so many days have passed.
+SPAN, MOST_SPANS = 10, 15
+#: Listings of the overall average that each group is mixed with, so that small groups don't give certainties.
+MIXED_IN = 5
+
+
+def price_cut_forecast(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """How likely each listing's price falls within the 30 days after ``as_of``.
+
+    The chance depends on the days since its last price cut or, without one,
+    since it was listed.  It is the share of price cuts that followed at earlier
+    moments, all at least 30 days before ``as_of``, so later rows play no part.
+    ``as_of`` defaults to 30 days before the newest snapshot.
+    """
+    history = _history(spark, tables_dir)
+    newest = history.agg(F.max("snapshot_date")).first()[0]
+    day = F.lit(as_of).cast("date") if as_of is not None else F.date_sub(F.lit(newest).cast("date"), AHEAD)
+    daily = daily_prices(history.where(F.col("snapshot_date") <= day)).where("price is not null")
+    own = Window.partitionBy("ml_num").orderBy("snapshot_date")
+    steps = daily.select("ml_num", "snapshot_date", "price", "days_on_mkt", (F.col("price") < F.lag("price").over(own)).alias("is_cut"))
+
+    moments = F.array(day, *[F.date_sub(day, AHEAD + STEP * k) for k in range(MOMENTS)])
+    seen = F.col("snapshot_date") <= F.col("moment")
+    soon = ~seen & (F.col("snapshot_date") <= F.date_add("moment", AHEAD))
+    date = F.when(seen, F.col("snapshot_date"))
+    states = steps.withColumn("moment", F.explode(moments)).groupBy("ml_num", "moment").agg(
+        F.max_by(F.struct("price", "snapshot_date", "days_on_mkt"), date).alias("last"),
+        F.min(date).alias("first_seen"), F.max(F.when(F.col("is_cut"), date)).alias("last_cut"), F.min(F.when(soon, F.col("price"))).alias("next_price"),
+    )
+    listed = F.coalesce(F.col("last.days_on_mkt") + F.datediff("moment", "last.snapshot_date"), F.datediff("moment", "first_seen"))
+    waited = F.coalesce(F.datediff("moment", "last_cut"), listed)
+    group = F.struct(F.col("last_cut").isNull().alias("uncut"), F.least(F.floor(waited / SPAN), F.lit(MOST_SPANS)).alias("spans")).alias("group")
+    states = _stored(states.where("last is not null").select("ml_num", "moment", F.col("last.price").alias("last_price"), "next_price", group), "price_cut_forecast")
+
+    known = states.where((F.col("moment") < day) & F.col("next_price").isNotNull()).withColumn("fell", (F.col("next_price") < F.col("last_price")).cast("int"))
+    average = F.broadcast(known.agg(F.coalesce(F.avg("fell"), F.lit(0.5)).alias("average")))
+    groups = F.broadcast(known.groupBy("group").agg(F.sum("fell").alias("fell"), F.count("*").alias("n")))  # two times MOST_SPANS + 1 rows at most
+    chance = (F.coalesce("fell", F.lit(0)) + MIXED_IN * F.col("average")) / (F.coalesce("n", F.lit(0)) + MIXED_IN)
+    return states.where(F.col("moment") == day).join(groups, "group", "left").crossJoin(average).select("ml_num", "last_price", chance.alias("cut_probability"))

@@ -185,3 +185,24 @@ def test_survival_curve(spark):
     got = market_jobs.survival_curve(spark.createDataFrame(ages, "town string, days long, is_delisted boolean"), "town")
     assert sorted(map(tuple, got.collect())) == [("x", 5, 3, 1, pytest.approx(2 / 3)), ("x", 9, 1, 1, 0.0), ("z", 1, 1, 1, 0.0)]
     assert got.select(F.max("share_left")).first()[0] <= 1
+
+
+def test_price_cut_forecast_learns_from_the_past_alone(spark, tmp_path):
+    rng = random.Random(8)
+    rows = []
+    for k in range(120):
+        listed, price, habit = rng.randrange(100), 500_000, 60 if k % 2 else 10**6  # half of the sellers cut every 60 days
+        for day in range(listed, 180, 6):
+            asked = price - 5_000 * ((day - listed) // habit)
+            rows.append({"ml_num": str(k), "last_price": str(asked), "days_on_mkt": str(day - listed), "day": str(dt.date(2026, 1, 1) + dt.timedelta(day))})
+    forecast = lambda rows, name: {r["ml_num"]: tuple(r) for r in market_jobs.price_cut_forecast(spark, history(spark, tmp_path / name, [dict(r) for r in rows]), "2026-05-29").collect()}
+    whole = forecast(rows, "whole")
+    assert whole == forecast([r for r in rows if r["day"] <= "2026-05-29"], "past")
+    assert len(whole) == 120 and all(0 <= chance <= 1 for _, _, chance in whole.values())
+    error = base = 0.0
+    later = {m: [int(r["last_price"]) for r in rows if r["ml_num"] == m and "2026-05-29" < r["day"] <= "2026-06-28"] for m in whole}
+    fell = {m: float(min(prices) < whole[m][1]) for m, prices in later.items() if prices}
+    share = sum(fell.values()) / len(fell)
+    for m, outcome in fell.items():
+        error, base = error + (whole[m][2] - outcome) ** 2, base + (share - outcome) ** 2
+    assert error < 0.9 * base
