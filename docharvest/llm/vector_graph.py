@@ -18,13 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docharvest.llm.shared_files import open_store
 from docharvest.session import run_folder
 
-#: Vectors in a shard, about; edges of a node; width of the beam; slack of the pruning.
-SHARD_ROWS = 4_000
+#: Vectors in a shard, about: few at first, then more, as each shard costs every query a walk.
+SHARD_ROWS, MAX_SHARD_ROWS = 4_000, 25_000
+#: Shards that a table has before they reach their greatest size.
+SHARDS = 24
+#: Edges of a node; width of the beam; slack of the pruning.
 DEGREE = 24
 BEAM = 64
 RELAX = 1.2
@@ -125,7 +130,9 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, width: int = BEAM, see
         back = np.full((len(nodes), min(int(counts.max()), 4 * degree)), -1)
         fits = slot < back.shape[1]
         back[np.repeat(np.arange(len(nodes)), counts)[fits], slot[fits]] = source[fits]
-        edges[nodes] = prune(points, nodes, np.hstack([edges[nodes], back]), degree)
+        proposed = np.hstack([edges[nodes], back])
+        for at in range(0, len(nodes), BLOCK):
+            edges[nodes[at : at + BLOCK]] = prune(points, nodes[at : at + BLOCK], proposed[at : at + BLOCK], degree)
     return _reach_all(points, edges, starts, width), starts
 
 
@@ -172,11 +179,16 @@ def _vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.select(F.col(id_col).alias("id"), F.col(vector_col).cast(f"array<{precision}>").alias("v"))
 
 
+def shard_count(rows: int) -> int:
+    size = min(max(SHARD_ROWS, rows // SHARDS), MAX_SHARD_ROWS)
+    return max(1, -(-rows // size))
+
+
 def build_index(vectors: DataFrame, folder: str, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Index every usable row of ``vectors``; one stored row ``(shard, graph)`` per shard."""
     spark = vectors.sparkSession
     usable = _vectors(vectors, id_col, vector_col)
-    shards = max(1, -(-usable.count() // SHARD_ROWS))
+    shards = shard_count(usable.count())
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -190,7 +202,8 @@ def build_index(vectors: DataFrame, folder: str, id_col: str = "vec_id", vector_
         graph = _pack(points=points, edges=edges.astype(np.int32), starts=starts, ids=ids[order][members], ends=ends)
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int64()), "graph": [graph]})
 
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    # More partitions than shards, so that few tasks build two graphs.
+    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).repartition(4 * shards, "shard")
     dealt.groupBy("shard").applyInArrow(build, "shard long, graph binary").write.parquet(f"{folder}/graphs")
     return spark.read.parquet(f"{folder}/graphs")
 
@@ -204,37 +217,34 @@ def nearest_neighbours(
     smaller id.  All vectors have the same number of components.  Rows without an
     id and vectors that are null, zero or not finite take no part.
     """
-    spark = vectors.sparkSession
-    graphs = build_index(vectors, run_folder(spark, "vectors"), id_col, vector_col)
-    shards = [r[0] for r in graphs.select("shard").collect()]
+    folder = run_folder(vectors.sparkSession, "vectors")
+    graphs = build_index(vectors, folder, id_col, vector_col)
     asked = _vectors(queries, id_col, vector_col)
-    blocks = max(1, -(-asked.count() // BLOCK))
-
-    def pack(key: tuple, table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        block = _pack(ids=ids, v=table.column("v").combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "queries": [block]})
-
-    packed = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("block").applyInArrow(pack, "block long, queries binary")
-    # Every block of queries visits every shard.
-    visits = packed.withColumn("shard", F.explode(F.lit(shards) if shards else F.array().cast("array<bigint>"))).join(graphs, "shard")
+    asked.repartition(max(1, -(-asked.count() // BLOCK))).write.parquet(f"{folder}/queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
-            graph, block = np.load(io.BytesIO(row["graph"])), np.load(io.BytesIO(row["queries"]))
+        """Each graph is loaded once and meets the queries block by block, read from their files."""
+        store, path = open_store(f"{folder}/queries")
+        for packed in (g for b in batches for g in b.column("graph")):
+            graph = np.load(io.BytesIO(packed.as_py()))
             points, ids, ends, edges = (graph[n] for n in ("points", "ids", "ends", "edges"))
             starts = np.concatenate([[0], ends[:-1]])
-            found, _ = beam_search(points, edges, graph["starts"], block["v"], width)
-            out = []
-            for query, vector, nodes in zip(block["ids"].tolist(), block["v"].astype(float), found):
-                nodes = nodes[nodes >= 0]
-                exact = np.sqrt(((points[nodes].astype(float) - vector) ** 2).sum(axis=1))
-                # Of equal vectors only the k + 1 smallest ids can be among the nearest.
-                near = [(d, i) for d, n in zip(exact.tolist(), nodes) for i in ids[starts[n] : min(ends[n], starts[n] + k + 1)].tolist() if i != query]
-                out += [(query, i, d) for d, i in sorted(near)[:k]]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["query_id", "vec_id", "score"])
-
-    found = visits.repartition(max(1, len(shards) * blocks)).mapInArrow(search, "query_id long, vec_id long, score double")
+            entries = graph["starts"]
+            for block in dataset.dataset(path, filesystem=store, format="parquet").to_batches(batch_size=BLOCK):
+                if not len(block):
+                    continue
+                asking = block.column("v").flatten().to_numpy().reshape(len(block), -1)
+                found, _ = beam_search(points, edges, entries, asking, width)
+                out = []
+                for query, vector, nodes in zip(block.column("id").to_pylist(), asking.astype(float), found):
+                    nodes = nodes[nodes >= 0]
+                    exact = np.sqrt(((points[nodes].astype(float) - vector) ** 2).sum(axis=1))
+                    # Of equal vectors only the k + 1 smallest ids can be among the nearest.
+                    near = [(d, i) for d, n in zip(exact.tolist(), nodes) for i in ids[starts[n] : min(ends[n], starts[n] + k + 1)].tolist() if i != query]
+                    out += [(query, i, d) for d, i in sorted(near)[:k]]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["query_id", "vec_id", "score"])
+
+    found = graphs.select("graph").mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -11,6 +11,7 @@ from docharvest.llm.chat_windows import conversation_digests, format_conversatio
 from docharvest.llm.jobs import PAGE_RULES, tokenizer_file
 from docharvest.llm.token_shards import TextEncoder, TokenShard, read_token_shards, write_token_shards
 from docharvest.llm.url_rules import judge_urls, prefix_rules
+from docharvest.llm import vector_graph
 from docharvest.llm.vector_graph import nearest_neighbours
 from docharvest.llm.web_archive import find_captures, parse_record, payload_digest, read_captures, read_records, write_archives, write_index
 from docharvest.llm.shared_files import read_range
@@ -137,3 +138,23 @@ def test_vectors_keep_their_precision_and_need_an_id(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_neighbours(vectors, vectors).collect()
     assert {(r["query_id"], r["vec_id"], r["score"]) for r in found} == {(1, 2, 0.3 - 0.1), (2, 1, 0.3 - 0.1)}
+
+
+def test_vector_graphs_are_loaded_once_and_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 300)
+    monkeypatch.setattr(vector_graph, "BLOCK", 64)
+    vectors = np.random.default_rng(5).normal(size=(1000, 8))
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, df.where("vec_id % 5 = 0"), k=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "RoundRobin" not in plan
+    got = {(r["query_id"], r["vec_id"]) for r in found.collect()}
+    distance = np.sqrt(((vectors[::5, None] - vectors[None]) ** 2).sum(axis=2))
+    distance[np.arange(200), np.arange(0, 1000, 5)] = np.inf
+    best = {(5 * q, int(v)) for q, row in enumerate(np.argsort(distance, axis=1)[:, :3]) for v in row}
+    assert len(got) == 600 and len(got & best) >= 0.9 * 600
+
+
+def test_vector_shards_grow_before_their_number_does():
+    assert vector_graph.shard_count(0) == 1 and vector_graph.shard_count(96_000) == 24
+    assert vector_graph.shard_count(600_000) == 24 and vector_graph.shard_count(6_000_000) == 240
