@@ -29,7 +29,7 @@ from docharvest.operators.mail import (
     raw_problem,
     with_token_link,
 )
-from docharvest.operators.partitioning import keep_one_per_key_in_scan, spread
+from docharvest.operators.partitioning import MESSAGES_PER_TASK, keep_one_per_key_in_scan, spread
 from docharvest.session import ensure_checkpoint_dir, run_folder
 from docharvest.sources.tables import read_agent_senders, read_listing_history, scan_messages, table_path
 
@@ -76,7 +76,7 @@ def decoded_latest(
         latest, unique = keep_one_per_key_in_scan(messages, MESSAGE_KEY, order="exported_at")
     else:
         latest, unique = messages, False
-    decoded = decode_messages(spread(latest, messages), keep=keep, columns=columns, sender=sender)
+    decoded = decode_messages(spread(latest, messages, MESSAGES_PER_TASK), keep=keep, columns=columns, sender=sender)
     return decoded if unique else latest_exports(decoded)
 
 

@@ -29,7 +29,7 @@ from docharvest.operators.mail import (
     latest_exports,
     with_token_link,
 )
-from docharvest.operators.partitioning import spread
+from docharvest.operators.partitioning import MESSAGES_PER_TASK, spread
 from docharvest.operators.pages import LANDING_TITLE, LEGACY_REPORT_URL, REPORT_TITLE, explode_listings, page_title, report_pages
 
 def _stream(spark: SparkSession, schema, source_dir: str, max_files: int | None) -> DataFrame:
@@ -117,7 +117,7 @@ def start_mail_token_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(
-            spread(batch), keep=["mailbox", "msg_id", "received_at", "exported_at"], columns=["decoded", "from_header", "date_header", "hrefs"]
+            spread(batch, rows_per_task=MESSAGES_PER_TASK), keep=["mailbox", "msg_id", "received_at", "exported_at"], columns=["decoded", "from_header", "date_header", "hrefs"]
         )
         linked = with_token_link(decoded, F.lit(base_url)).select(
             "mailbox", "msg_id", "received_at", "exported_at", "decoded", "from_header", "date_header", "token", "link"

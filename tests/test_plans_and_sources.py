@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docharvest.operators.history import latest_rows
 from docharvest.operators.pages import LEGACY_REPORT_URL, report_pages
+from docharvest.operators.partitioning import spread
 from docharvest.plans import snapshot_jobs
 from docharvest.schemas import SNAPSHOT_FIELDS
 from docharvest.sources.tables import read_portal_pages
@@ -155,3 +156,18 @@ def test_latest_row_of_a_listing(spark):
     history = history.select("snapshot_date", *[F.col(c) if c in ("ml_num", "town") else F.lit("").alias(c) for c in SNAPSHOT_FIELDS])
     got = {(r.ml_num, r.town) for r in latest_rows(history).collect()}
     assert got == {("1", "a"), (None, "c"), ("2", "d")}
+
+
+def test_rows_of_one_row_group_are_dealt_to_all_tasks(spark, tmp_path):
+    path = str(tmp_path / "one_group")
+    text = F.concat_ws("", *[F.sha2(F.concat("id", F.lit(k)).cast("string"), 512) for k in range(8)])
+    spark.range(0, 3000, 1, 1).select("id", text.alias("text")).write.parquet(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        rows = spark.read.parquet(path)
+        assert rows.rdd.getNumPartitions() > 8  # many splits, but one holds all rows
+        sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(sizes) == 3000 and len(sizes) == 12 and max(sizes) <= 300
