@@ -7,21 +7,11 @@ from collections.abc import Callable
 from types import ModuleType
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
-
-T = TypeVar("T")
-
-BATCH_BYTES = 8 << 20
+from docharvest.operators.partitioning import in_small_batches
 
+__all__ = ["in_small_batches", "kept_in_worker"]
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, with its session set to send at most ``BATCH_BYTES`` at a time.
-
-    Spark's own bound of 64 MB holds for each of a task's batches on both
-    sides, which long texts fill; small executors have no room for that.
-    """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return docs
+T = TypeVar("T")
 
 
 def kept_in_worker(key: str, make: Callable[[], T]) -> T:

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 from docharvest.functions.html import decode_references, strip_comments_and_scripts
 from docharvest.functions.text import collapse_ws, py_strip, remove_quotes
 from docharvest.operators import python_tasks
+from docharvest.operators.partitioning import in_small_batches
 from docharvest.operators.ranking import number_within_groups
 
 # The agent sender followed by default (the whole From header, exactly as
@@ -65,7 +66,7 @@ def decode_messages(messages: DataFrame, keep=None, columns=None, sender: str |
     """
     if keep is None:
         keep = [c for c in messages.columns if c != "raw"]
-    narrow = messages.select(*keep, "raw")
+    narrow = in_small_batches(messages).select(*keep, "raw")
     decoded = [f for f in DECODED_FIELDS if columns is None or f.name in columns]
     schema = StructType([narrow.schema[c] for c in keep] + decoded)
     return narrow.mapInArrow(python_tasks.mime_batches([f.name for f in decoded], sender), schema)

@@ -3,11 +3,13 @@
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from docharvest.operators.history import latest_rows
-from docharvest.operators.pages import LEGACY_REPORT_URL, report_pages
+from docharvest.operators.pages import LEGACY_REPORT_URL, explode_listings, report_pages
 from docharvest.operators.partitioning import spread
+from docharvest.operators.python_tasks import listing_batches
 from docharvest.plans import snapshot_jobs
 from docharvest.schemas import SNAPSHOT_FIELDS
 from docharvest.sources.tables import read_portal_pages
@@ -171,3 +173,14 @@ def test_rows_of_one_row_group_are_dealt_to_all_tasks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sum(sizes) == 3000 and len(sizes) == 12 and max(sizes) <= 300
+
+
+def test_page_parsers_hold_few_bytes_at_a_time(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
+    pages = spark.createDataFrame([(1, "u", "<span id='L1'>a</span>")], "page_id long, url string, html string")
+    explode_listings(pages)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 8 << 20
+    schema = pa.schema([("page_id", pa.int64()), ("listing_no", pa.int32())])
+    html = "".join(f"<span id='L{k}'>a</span>" for k in range(1, 1001))
+    batch = pa.RecordBatch.from_pydict({"page_id": [1], "html": [html]})
+    assert [len(b) for b in listing_batches(schema)([batch])] == [256, 256, 256, 232]
