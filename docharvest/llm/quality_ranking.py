@@ -2,7 +2,8 @@
 
 A document's strength is a linear function of features of its whole text.  The
 model sees pairs of labelled documents, one preferred to the other, and is fit
-by logistic loss on the difference of their features.  Strengths only rank, so
+by logistic loss on the difference of their features.  Every labelled document
+takes part in the fit: tasks sum up its gradients, and only sums meet.  Strengths only rank, so
 the cut between keeping and rejecting is a quantile of the labelled strengths:
 the share of rejected documents among the labels.
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -23,12 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docharvest.llm.batches import in_small_batches
+from docharvest.session import run_folder
 
 #: A document is kept from this score on.
 KEEP_SCORE = 0.3
-#: At most so many labelled rows are used for fitting, and so many pairs.
-MAX_FIT_ROWS = 6_000
-MAX_PAIRS = 30_000
+#: Every labelled row is compared with so many rows of the other kind, out of at most so many.
+PAIRS_PER_ROW = 2
+OPPONENTS = 5_000
+#: Bins of all strengths, for the cut and the scale; tasks that sum up a step of the fit.
+STRENGTH_BINS = 20_000
+FIT_TASKS = 24
 
 _LINE = re.compile(r"[^\n]+")
 # Classes of UTF-8 bytes: 0 other letters, 1 capitals, 2 digits, 3 white space,
@@ -92,72 +98,131 @@ def _one_hot(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return out
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 25) -> np.ndarray:
-    """Newton's method for logistic loss with an L2 penalty."""
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        grad = x.T @ (p - y) + penalty * w
-        hess = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
-        step = np.linalg.solve(hess, grad)
+def _pair_sums(features: np.ndarray, preferred: np.ndarray, keys: np.ndarray, opponents: tuple[np.ndarray, np.ndarray], edges: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Gradient and Hessian of the pairs' logistic loss, one above the other; ``keys`` pick the opponents."""
+    sums = np.zeros((len(w) + 1, len(w)))
+    own = _one_hot(features, edges)
+    for kind, others in ((1, opponents[0]), (-1, opponents[1])):
+        rows = (preferred == 1) == (kind == 1)
+        for k in range(PAIRS_PER_ROW):
+            other = others[(keys[rows] // len(others) ** k) % len(others)]
+            x = kind * (own[rows] - _one_hot(other, edges))
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            sums[0] += x.T @ (p - 1)
+            sums[1:] += (x * (p * (1 - p))[:, None]).T @ x
+    return sums
+
+
+def _slope(x: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """Logistic regression of one value on counts of both kinds, by Newton's method."""
+    w = 0.0
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x * w, -30, 30)))
+        step = (x @ (p * (good + bad) - good) + 1e-3 * w) / (x**2 @ (p * (1 - p) * (good + bad)) + 1e-3)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if abs(step) < 1e-6:
             break
     return w
 
 
-def fit_quality(features: np.ndarray, preferred: np.ndarray, bins: int = 10, penalty: float = 3.0, seed: int = 7) -> QualityModel:
-    """Fit strengths on pairs of a preferred and a rejected row.
+#: Sums a function of ``(features, preferred, keys)`` over all labelled rows.
+Total = Callable[[Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
+
+
+def _fit(total: Total, edges: np.ndarray, opponents: tuple[np.ndarray, np.ndarray], n_bad: int, penalty: float) -> QualityModel:
+    """``opponents`` are those of preferred rows and those of rejected ones."""
+    w = np.zeros(edges.shape[0] * (edges.shape[1] + 1))
+    for _ in range(25):
+        sums = total(lambda features, preferred, keys: _pair_sums(features, preferred, keys, opponents, edges, w))
+        step = np.linalg.solve(sums[1:] + penalty * np.eye(len(w)), sums[0] + penalty * w)
+        w = w - step
+        if np.abs(step).max() < 1e-3:
+            break
+    weights = w.reshape(len(edges), -1)
+    borders = np.linspace(weights.min(axis=1).sum() - 1e-6, weights.max(axis=1).sum() + 1e-6, STRENGTH_BINS + 1)
+
+    def strengths(features: np.ndarray, preferred: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        found = _one_hot(features, edges) @ w
+        return np.array([np.histogram(found[(preferred == 1) == kind], borders)[0] for kind in (True, False)])
+
+    good, bad = total(strengths)
+    filled = np.flatnonzero(good + bad)
+    last = np.searchsorted(np.cumsum((good + bad)[filled]), n_bad)  # the bin of the last one to reject
+    cut = float(borders[filled[last] + 1] + borders[filled[min(last + 1, len(filled) - 1)]]) / 2
+    middles = (borders[1:] + borders[:-1]) / 2
+    return QualityModel(edges, weights, cut, max(_slope(middles - cut, good, bad), 1e-3))
+
+
+def _one_kind(width: int, bins: int, rejected: bool) -> QualityModel:
+    return QualityModel(np.zeros((width, bins - 1)), np.zeros((width, bins)), float(rejected), 1.0)
+
+
+def _edges(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Bin edges from the quantiles of both kinds alike, so that rare junk has bins of its own."""
+    return np.sort(np.hstack([good, bad]), axis=1)
+
+
+def fit_quality(features: np.ndarray, preferred: np.ndarray, bins: int = 10, penalty: float = 0.75) -> QualityModel:
+    """Fit strengths on rows in memory, each paired with rows of the other kind.
 
     With one kind of label only there are no pairs: all rows then get the same
     score, which is on the side of the labels that there are.
     """
-    good, bad = np.flatnonzero(preferred == 1), np.flatnonzero(preferred != 1)
-    quantiles = np.linspace(0, 1, bins + 1)[1:-1]
+    good, bad = features[preferred == 1], features[preferred != 1]
     if not len(good) or not len(bad):
-        width = features.shape[1]
-        return QualityModel(np.zeros((width, bins - 1)), np.zeros((width, bins)), 0.0 if len(good) or not len(bad) else 1.0, 1.0)
-    # Edges from both kinds alike, so that rare junk has bins of its own.
-    edges = np.sort(np.hstack([np.quantile(features[rows], quantiles, axis=0).T for rows in (good, bad)]), axis=1)
-    x = _one_hot(features, edges)
-    rng = np.random.default_rng(seed)
-    n_pairs = min(MAX_PAIRS, 8 * (len(good) + len(bad)))
-    weights = np.zeros(x.shape[1])
-    a, b = rng.choice(good, n_pairs), rng.choice(bad, n_pairs)
-    sign = np.where(np.arange(n_pairs) % 2 == 0, 1.0, -1.0)
-    weights = _logistic((x[a] - x[b]) * sign[:, None], (sign > 0).astype(float), penalty)
-    strengths = x @ weights
-    cut = float(np.quantile(strengths, len(bad) / len(features)))
-    slope = _logistic((strengths - cut)[:, None], preferred.astype(float), 1e-3)[0]
-    return QualityModel(edges, weights.reshape(len(edges), -1), cut, float(max(slope, 1e-3)))
+        return _one_kind(features.shape[1], bins, rejected=len(bad) > 0)
+    quantiles = np.linspace(0, 1, bins + 1)[1:-1]
+    edges = _edges(*(np.quantile(rows, quantiles, axis=0).T for rows in (good, bad)))
+    keys = np.random.default_rng(7).integers(0, 1 << 62, len(features))
+    return _fit(lambda f: f(features, preferred, keys), edges, (bad, good), len(bad), penalty)
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", text_col: str = "text", max_rows: int = MAX_FIT_ROWS
+    docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", text_col: str = "text", bins: int = 10, penalty: float = 0.75
 ) -> QualityModel:
-    """Fit on at most ``max_rows`` labelled documents, picked by a hash of their id.
+    """Fit on all labelled documents.
 
+    Their features are stored once; each step of the fit is a pass over them.
     Rows with a null id or label are no examples.  Without any example every
     document gets one and the same score.
     """
     examples = (
         labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(id_col).alias("_id"))
-        .agg(F.max(label).alias("_label"))
-        .orderBy(F.xxhash64("_id"), "_id")
-        .limit(max_rows)
+        .agg((F.max(label) == 1).alias("preferred"))
     )
-    measured = F.arrow_udf(_features, "array<double>")(F.col("text")).alias("features")
-    rows = (
-        in_small_batches(docs)
-        .select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(examples), "_id")  # max_rows ids at most
-        .select("_label", measured)
-        .toPandas()
+    # Measured before the join, which then moves numbers instead of texts.
+    measured = F.arrow_udf(_features, "array<double>")(F.col(text_col)).alias("features")
+    folder = f"{run_folder(docs.sparkSession, 'quality')}/examples"
+    rows = in_small_batches(docs).select(F.col(id_col).alias("_id"), measured).join(examples, "_id")
+    key = F.xxhash64("_id").bitwiseAND(F.lit((1 << 62) - 1)).alias("key")
+    rows.select("preferred", "features", key).write.parquet(folder)
+    stored = docs.sparkSession.read.parquet(folder)
+
+    width = len(text_features(""))
+    quantiles = F.array(*[F.percentile_approx(F.col("features")[k], [q / bins for q in range(1, bins)], 10_000) for k in range(width)])
+    kinds = {r["preferred"]: r for r in stored.groupBy("preferred").agg(F.count("*").alias("n"), quantiles.alias("edges")).collect()}
+    if len(kinds) < 2:
+        return _one_kind(width, bins, rejected=False in kinds)
+    opponents = tuple(
+        np.array([r["features"] for r in stored.where(F.col("preferred") == kind).orderBy("key", "features").limit(OPPONENTS).collect()])
+        for kind in (False, True)
     )
-    if rows.empty:
-        return fit_quality(np.zeros((0, len(text_features("")))), np.zeros(0))
-    return fit_quality(np.array(rows["features"].tolist(), float), rows["_label"].to_numpy())
+
+    def total(part: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = None
+            for batch in (b.slice(at, 2_000) for b in batches for at in range(0, len(b), 2_000)):
+                features = batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
+                new = part(features, batch.column("preferred").to_numpy(zero_copy_only=False), batch.column("key").to_numpy())
+                found = new if found is None else found + new
+            if found is not None:
+                yield pa.RecordBatch.from_pydict({"shape": [list(found.shape)], "sums": [found.astype(float).tobytes()]})
+
+        parts = stored.coalesce(FIT_TASKS).mapInArrow(sums, "shape array<bigint>, sums binary").collect()
+        return sum(np.frombuffer(r["sums"]).reshape(r["shape"]) for r in parts)
+
+    return _fit(total, _edges(*(np.array(kinds[kind]["edges"]) for kind in (True, False))), opponents, kinds[False]["n"], penalty)
 
 
 def _features(texts: pa.Array) -> pa.Array:

@@ -7,6 +7,8 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_contaminated, keep_one_of_each_group
 from docharvest.llm import simhash_links
@@ -146,6 +148,17 @@ def test_quality_ranks_held_out_prose_above_junk(spark):
     assert all((scores[r[0]] >= 0.3) == bool(r[2]) for r in rows if r[0] >= 160)
 
 
+def test_quality_is_learned_from_all_labels(spark):
+    # One kind of junk only has high hashes: a fit on part of the rows never meets it.
+    rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.xxhash64("id"), "id")).alias("n"))
+    text = F.when(F.col("n") > 8000, "7 | 7 | 7 | 7").when(F.col("n") % 4 == 0, "AAAA AAAA AAAA").otherwise("the river runs past the old mill")
+    docs = rows.select("doc_id", text.alias("text"))
+    labels = rows.select("doc_id", F.when((F.col("n") > 8000) | (F.col("n") % 4 == 0), 0).otherwise(1).alias("quality"))
+    model = train_quality_model(docs, labels)
+    scores = model.scores(np.array([text_features(x) for x in ("7 | 7 | 7 | 7", "AAAA AAAA AAAA", "the river runs past the old mill")]))
+    assert scores[0] < 0.05 and scores[1] < 0.05 and scores[2] > 0.5
+
+
 def test_quality_without_both_labels():
     features = np.array([text_features("a b c"), text_features("")])
     assert (fit_quality(features, np.ones(2)).scores(features) >= 0.3).all()
