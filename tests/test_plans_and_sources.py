@@ -5,9 +5,10 @@ import tempfile
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from docharvest.operators.history import latest_rows
-from docharvest.operators.pages import LEGACY_REPORT_URL, explode_listings, report_pages
+from docharvest.operators.pages import LEGACY_REPORT_URL, LISTING_SCHEMA, arrow_schema, explode_listings, report_pages
 from docharvest.operators.partitioning import spread
 from docharvest.operators.python_tasks import listing_batches
 from docharvest.plans import snapshot_jobs
@@ -184,3 +185,13 @@ def test_page_parsers_hold_few_bytes_at_a_time(spark):
     html = "".join(f"<span id='L{k}'>a</span>" for k in range(1, 1001))
     batch = pa.RecordBatch.from_pydict({"page_id": [1], "html": [html]})
     assert [len(b) for b in listing_batches(schema)([batch])] == [256, 256, 256, 232]
+
+
+def test_long_listings_are_sent_back_in_small_batches():
+    cell = "remark " * 30_000  # 210 kB, which the listing and both tables hold
+    html = f"<span id='L1'><table><tr><td><table><tr><td>{cell}</td></tr></table></td></tr></table></span>"
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(40)), "html": [html] * 40})
+    schema = arrow_schema(StructType([StructField("page_id", LongType()), *LISTING_SCHEMA]))
+    batches = list(listing_batches(schema)([pages]))
+    assert [i for b in batches for i in b.column("page_id").to_pylist()] == list(range(40))
+    assert max(b.nbytes for b in batches) <= 16 << 20
